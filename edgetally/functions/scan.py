@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 # exp(-745) is below the smallest positive double.
 _UNDERFLOW = 745.0
+_MAX_CARRIES = 4
 
 
 def ewma(dense: DataFrame, keys: Sequence[str], index: str, x: str, alpha: float,
@@ -38,8 +39,9 @@ def ewma(dense: DataFrame, keys: Sequence[str], index: str, x: str, alpha: float
     if not 0.0 < alpha < 1.0:
         raise ValueError("alpha must lie in (0, 1)")
     lam = -math.log1p(-alpha)  # q = exp(-lam)
-    # Keep q^-(block-1) times any count finite: block * lam well below 700.
-    block = max(1, min(block, int(300.0 / lam)))
+    # Keep q^-(block-1) times any count finite (block * lam well below 700),
+    # and blocks long enough that a few carried block ends reach underflow.
+    block = min(max(block, math.ceil(_UNDERFLOW / (lam * _MAX_CARRIES))), int(300.0 / lam))
     carries = max(1, math.ceil(_UNDERFLOW / (lam * block)))
 
     df = (dense.withColumn("_blk", F.floor(F.col(index) / block))
