@@ -86,7 +86,9 @@ def to_long(text: Column) -> Column:
     range give null.  Two casts: a direct cast to BIGINT would refuse
     ``"12.9"``, and a cast to an integral decimal would round it.
     """
-    return text.try_cast("decimal(38,18)").try_cast("bigint")
+    # Integers take the direct cast; only fractional or exponent text needs
+    # the slower decimal route.
+    return F.coalesce(text.try_cast("bigint"), text.try_cast("decimal(38,18)").try_cast("bigint"))
 
 
 def has_key(value: Column, key: str) -> Column:

@@ -59,13 +59,14 @@ def route_logs(logs: DataFrame, type_needle: str = ROUTE_TYPE,
 
 
 def with_event_time(parsed: DataFrame) -> DataFrame:
-    """Add ``event_ms``, ``event_time`` and ``time_source`` to parsed messages."""
+    """Add ``event_ms``, ``event_time`` and ``time_source`` to parsed messages.
+
+    Like the fields, the time leaves through a one-element generator, so a
+    filter on it is not re-evaluated below (and the time computed twice).
+    """
     ms, source = FF.event_ms(F.col("value"), F.col("cqtq"), F.col("at_timestamp"))
-    return (
-        parsed.withColumn("event_ms", ms)
-        .withColumn("time_source", source)
-        .withColumn("event_time", F.timestamp_millis(F.col("event_ms")))
-    )
+    once = F.inline(F.array(F.struct(ms.alias("event_ms"), source.alias("time_source"))))
+    return parsed.select("*", once).withColumn("event_time", F.timestamp_millis(F.col("event_ms")))
 
 
 def timed_records(logs: DataFrame, fields: Iterable[str] = ()) -> DataFrame:

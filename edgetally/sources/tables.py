@@ -24,9 +24,25 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def spread(df: DataFrame, per_core: int = 2) -> DataFrame:
+    """Round-robin the rows when the scan yields fewer splits than cores.
+
+    A few large or unsplittable files (one row group, gzip text) otherwise
+    leave the JSON parse, the costliest step, on a handful of tasks.  A
+    large input of many files already has enough splits and is left as is,
+    with no shuffle added.
+    """
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    return df.repartition(cores * per_core) if splits < cores else df
+
+
 def edge_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw log messages: ``topic_partition, msg_offset, broker_time, value``."""
-    return read_table(spark, tables_dir, "edge_logs").select(*LOG_COLUMNS)
+    return spread(read_table(spark, tables_dir, "edge_logs").select(*LOG_COLUMNS))
 
 
 def metric_updates(spark: SparkSession, tables_dir: str) -> DataFrame:

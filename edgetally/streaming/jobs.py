@@ -290,3 +290,33 @@ def stream_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     table = CL.read_metric_changelog(spark, f"{root}/changelogs")
     return table.select("window_start", F.col("tags")[0]["value"].alias("phn"),
                         F.col("tags")[1]["value"].alias("shn"), "n", "total")
+
+
+# -- periodic publication -----------------------------------------------------------
+
+def start_publisher(spark: SparkSession, tables_dir: str, points_folder: str, documents_folder: str,
+                    checkpoint: str, every: str = "60 seconds", lookback_ms: int = 10 * 60_000):
+    """Every ``every``, republish the recent windows with ``now`` the trigger time.
+
+    A rate source provides the ticks; each micro-batch re-reads both
+    changelogs, so corrections and new lookup values are picked up.  A tick
+    with nothing new still fires, which ``foreachBatch`` over the changelog
+    files alone would not.
+    """
+    from edgetally.plans import publish as PUB
+    from edgetally.sinks.stores import DocumentStore, PointStore
+
+    use_utc(spark)
+    metrics, lookups = TB.metric_specs(spark, tables_dir), TB.lookup_specs(spark, tables_dir)
+    points, documents = PointStore(points_folder), DocumentStore(documents_folder)
+    ticks = spark.readStream.format("rate").option("rowsPerSecond", 1).load()
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        row = batch.agg(F.max(F.unix_millis("timestamp")).alias("now")).first()
+        if row is None or row.now is None:
+            return
+        PUB.publish_recent(spark, TB.metric_updates(spark, tables_dir), TB.lookup_updates(spark, tables_dir),
+                           metrics, lookups, row.now, points, documents, lookback_ms)
+
+    writer = ticks.writeStream.foreachBatch(publish)
+    return _run(writer, checkpoint, available_now=False, processing_time=every)

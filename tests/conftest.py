@@ -9,7 +9,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-sys.path.insert(0, str(Path(__file__).resolve().parent))
+TESTS = Path(__file__).resolve().parent
+sys.path.insert(0, str(TESTS))
+# Python workers import the library and test helpers shipped in closures.
+os.environ["PYTHONPATH"] = os.pathsep.join(
+    p for p in (str(TESTS.parent), str(TESTS), os.environ.get("PYTHONPATH", "")) if p)
 
 LOG_SCHEMA = "topic_partition int, msg_offset bigint, broker_time timestamp, msg_key string, value string"
 T0 = datetime(2024, 1, 1, tzinfo=timezone.utc)

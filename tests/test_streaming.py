@@ -87,3 +87,17 @@ def test_stream_equals_batch_on_odd_rows(spark, tmp_path, odd):
     exp = {(r.measurement, tuple((t.key, t.value) for t in r.tags), r.window_start, r.n, r.total)
            for r in M.multi_metric(timed, metrics).collect()}
     assert got == exp and len(exp) > 1000
+
+
+def test_publisher_fires_on_its_schedule(spark, tmp_path, sf001):
+    import time
+
+    query = SJ.start_publisher(spark, sf001, str(tmp_path / "points"), str(tmp_path / "docs"),
+                               str(tmp_path / "checkpoint"), every="1 second")
+    try:
+        deadline = time.time() + 60
+        while time.time() < deadline and len(list((tmp_path / "points").glob("batch=*"))) < 2:
+            time.sleep(0.5)
+    finally:
+        query.stop()
+    assert len(list((tmp_path / "points").glob("batch=*"))) >= 2
