@@ -228,8 +228,11 @@ def latest_lookup(pairs: DataFrame) -> DataFrame:
     Order is ``(broker_time, topic_partition, msg_offset)``, which is total up
     to repeated deliveries of one message, and those carry the same value.
     ``max_by`` aggregates partially before the shuffle, so a hot key costs one
-    row per task.
+    row per task.  The name is returned from an aggregate output: a filter on
+    it (one lookup per enrichment hop) then stays above the aggregation, and
+    every hop reuses the same exchange instead of learning the lookups again.
     """
     order = F.struct("broker_time", "topic_partition", "msg_offset")
-    return pairs.groupBy("lookup_name", "lookup_key").agg(
-        F.max_by("lookup_value", order).alias("lookup_value"))
+    agg = pairs.groupBy("lookup_name", "lookup_key").agg(
+        F.max_by("lookup_value", order).alias("lookup_value"), F.max("lookup_name").alias("_name"))
+    return agg.select(F.col("_name").alias("lookup_name"), "lookup_key", "lookup_value")
