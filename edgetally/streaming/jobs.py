@@ -55,24 +55,34 @@ SEAL_DELAY = "73 hours"
 
 # -- sources ------------------------------------------------------------------
 
-def file_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Log messages from Parquet files appearing under ``path`` (a folder or glob)."""
+def file_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
+                    min_partitions: int | None = None) -> DataFrame:
+    """Log messages from Parquet files appearing under ``path`` (a folder or glob).
+
+    With ``min_partitions``, each micro-batch is spread round-robin over that
+    many tasks before parsing, for sources of a few large files.
+    """
     reader = spark.readStream.schema(LOG_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path).select(*TB.LOG_COLUMNS)
+    logs = reader.parquet(path).select(*TB.LOG_COLUMNS)
+    return logs.repartition(min_partitions) if min_partitions else logs
 
 
 def kafka_log_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
-                     starting_offsets: str = "latest", max_offsets_per_trigger: int | None = None) -> DataFrame:
+                     starting_offsets: str = "latest", max_offsets_per_trigger: int | None = None,
+                     min_partitions: int | None = None) -> DataFrame:
     """Log messages from a Kafka topic; a new job starts at the latest offset.
 
-    Needs the Kafka connector on the classpath.
+    ``min_partitions`` splits large topic partitions into more tasks without
+    a shuffle.  Needs the Kafka connector on the classpath.
     """
     reader = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
               .option("subscribe", topic).option("startingOffsets", starting_offsets))
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
+    if min_partitions:
+        reader = reader.option("minPartitions", min_partitions)
     return reader.load().select(
         F.col("partition").alias("topic_partition"), F.col("offset").alias("msg_offset"),
         F.col("timestamp").alias("broker_time"), F.col("value").cast("string").alias("value"))
@@ -83,7 +93,8 @@ def table_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = TB.table_path(tables_dir, "edge_logs")
     # A glob rather than the file itself: a file stream source wants a
     # folder or a pattern as its base.
-    return file_log_stream(spark, path[:-1] + "[" + path[-1] + "]")
+    cores = spark.sparkContext.defaultParallelism
+    return file_log_stream(spark, path[:-1] + "[" + path[-1] + "]", min_partitions=2 * cores)
 
 
 def _run(writer, checkpoint: str, available_now: bool = True, processing_time: str | None = None):
