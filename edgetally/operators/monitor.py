@@ -78,6 +78,35 @@ def stall_detect(heartbeats: DataFrame) -> DataFrame:
     return reports.select("hostname", "reported_at", "message_count", stalled.alias("stalled"))
 
 
+def restart_detect(heartbeats: DataFrame) -> DataFrame:
+    """Reports where a host's cumulative count fell below its previous report: a process restart.
+
+    ``lost`` is the previous count, the messages counted before the restart
+    that the new process no longer reports.
+    """
+    reports = heartbeats.groupBy("hostname", "reported_at").agg(F.max("message_count").alias("message_count"))
+    w = Window.partitionBy("hostname").orderBy("reported_at")
+    prev = F.lag("message_count").over(w)
+    prev_at = F.lag("reported_at").over(w)
+    out = reports.select("hostname", "reported_at", "message_count", prev.alias("previous_count"),
+                         prev_at.alias("previous_at"))
+    return out.filter(F.col("message_count") < F.col("previous_count"))
+
+
+def duplicate_deliveries(logs: DataFrame) -> DataFrame:
+    """Messages delivered more than once, per partition and hour of first arrival.
+
+    A copy has the partition and offset of the original and arrives later;
+    every copy counts again in the metrics, so this reports how much
+    at-least-once delivery inflates them.
+    """
+    per_msg = logs.groupBy("topic_partition", "msg_offset").agg(
+        F.count(F.lit(1)).alias("deliveries"), F.min("broker_time").alias("first_at"))
+    dup = per_msg.filter(F.col("deliveries") > 1)
+    return dup.groupBy("topic_partition", F.date_trunc("hour", "first_at").alias("hour")).agg(
+        F.count(F.lit(1)).alias("messages"), F.sum(F.col("deliveries") - 1).alias("extra_deliveries"))
+
+
 def tick_grid(bounds: DataFrame, tick_ms: int, block: int = 4096) -> DataFrame:
     """All ticks from ``lo_ms`` to ``hi_ms`` of a one-row bounds frame, as ``(idx, tick_ms)``.
 

@@ -171,6 +171,16 @@ def stall_detect(spark: SparkSession, tables_dir: str) -> DataFrame:
     return MON.stall_detect(TB.host_heartbeats(spark, tables_dir))
 
 
+def restart_detect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    use_utc(spark)
+    return MON.restart_detect(TB.host_heartbeats(spark, tables_dir))
+
+
+def duplicate_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    use_utc(spark)
+    return MON.duplicate_deliveries(TB.edge_logs(spark, tables_dir))
+
+
 def route_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     logs = _logs(spark, tables_dir)
     routed = P.with_fields(logs, ["type", "cachegroup"]).select(

@@ -101,3 +101,22 @@ def test_publisher_fires_on_its_schedule(spark, tmp_path, sf001):
     finally:
         query.stop()
     assert len(list((tmp_path / "points").glob("batch=*"))) >= 2
+
+
+def test_lookup_learner_equals_batch(spark, tmp_path, odd):
+    from edgetally.operators import metrics as M2
+
+    lookups = S.load_lookups(spark, f"{odd}/lookup_specs.parquet")
+    src = f"{tmp_path}/src"
+    logs = spark.read.parquet(f"{odd}/edge_logs.parquet")
+    ordered = logs.withColumn("_part", F.ntile(4).over(Window.orderBy("broker_time", "topic_partition", "msg_offset")))
+    for p in (1, 2, 3, 4):
+        ordered.filter(F.col("_part") == p).drop("_part").coalesce(1).write.parquet(f"{src}/part={p}")
+    root = f"{tmp_path}/lk"
+    SJ.start_lookup_learner(SJ.file_log_stream(spark, src, max_files_per_trigger=1), lookups, f"{root}/cl",
+                            f"{root}/checkpoint")
+    got = {tuple(r) for r in CL.read_lookup_changelog(spark, f"{root}/cl").collect()}
+    batch_logs = logs.select("topic_partition", "msg_offset", "broker_time", "value")
+    timed = SJ.routed_timed(batch_logs, M2.lookup_fields(lookups))
+    exp = {tuple(r) for r in M2.latest_lookup(M2.lookup_pairs(timed, lookups)).collect()}
+    assert got == exp and len(exp) > 10
