@@ -192,3 +192,53 @@ def close(a, b, rel=1e-9):
     if isinstance(a, float) or isinstance(b, float):
         return math.isclose(a, b, rel_tol=rel, abs_tol=1e-300)
     return a == b
+
+
+def current_by_offset(rows, key_cols):
+    """Row with the highest ``msg_offset`` per key."""
+    cur = {}
+    for r in rows:
+        k = tuple(r[c] for c in key_cols)
+        if k not in cur or r["msg_offset"] > cur[k]["msg_offset"]:
+            cur[k] = r
+    return cur
+
+
+def parse_series(series, specs):
+    """(measurement, [(tag, value)] or None, known metric)."""
+    meas = series.split(",", 1)[0]
+    spec = specs.get(meas)
+    if spec is None:
+        return meas, None, False
+    tags = spec["tags"]
+    pat = "^" + re.escape(meas) + "".join(
+        "," + re.escape(t) + "=" + ("(.*?)" if i < len(tags) - 1 else "(.*)") for i, t in enumerate(tags)) + ",$"
+    m = re.match(pat, series, re.S)
+    return meas, (None if m is None else [(t, m.group(i + 1)) for i, t in enumerate(tags)]), True
+
+
+def enrich(tags, group_by, lookup_specs, current):
+    """(appended pairs, [(lookup, key)]) for one row's tags."""
+    appended, used = [], []
+    if tags is None:
+        return appended, used
+    pairs = list(tags)
+    for name in group_by:
+        spec = lookup_specs[name]
+        names = [t for t, _ in pairs]
+        if spec["key_field"] in names and spec["value_field"] not in names:
+            key = dict(pairs)[spec["key_field"]]
+            value = None if key is None else current.get((name, key))
+            appended.append((spec["value_field"], value))
+            used.append((name, key))
+            pairs.append((spec["value_field"], value))
+    return appended, used
+
+
+def escape(s, chars):
+    return "".join("\\" + c if c in chars else c for c in s)
+
+
+def series_key(measurement, tags):
+    return escape(measurement, ", ") + "".join(
+        "," + escape(k, ",= ") + "=" + escape(v, ",= ") for k, v in tags if v is not None and v != "")
