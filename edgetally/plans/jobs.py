@@ -378,7 +378,7 @@ def recompute_metrics_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     CL.write_metric_changelog(table, root, version)
     CL.write_lookup_changelog(pairs, root, version)
     rejects = Q.rejected_records(logs, metrics, lookups, routed_only=True)
-    rejects.write.mode("overwrite").parquet(f"{root}/quarantine")
+    rejects.write.parquet(f"{root}/quarantine")
     current = pairs.select("lookup_name", "lookup_key", "lookup_value")
     enriched = enrich_tags(table, metrics, {lk.name: lk for lk in lookups}, current)
     return enriched.select("measurement", "window_start", "tags", "n", "total", "value")

@@ -1,9 +1,10 @@
 """Versioned metric and lookup changelogs on Parquet.
 
-One changelog per metric and per lookup: the tables are partitioned by name
-and by write version, so a reader can prune to one metric, and writing a
-version again (a micro-batch replayed after a restart) overwrites exactly its
-own partition.  Readers keep the highest version per key.
+One changelog per metric and per lookup: every version is its own folder,
+partitioned by name inside (``version=<v>/measurement=<name>``), so a reader
+can prune to one metric and a version is written once (a micro-batch
+replayed after a restart finds it complete and skips it; see
+``sinks.files``).  Readers keep the highest version per key.
 """
 
 from __future__ import annotations
@@ -12,14 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgetally.functions.numeric import exact_total
+from edgetally.sinks.files import write_once
 
 METRIC_COLUMNS = ("measurement", "action", "tags", "window_start", "n", "total", "value")
 
 
 def _write(df: DataFrame, path: str, name_col: str, version: int) -> None:
-    (df.withColumn("version", F.lit(int(version)).cast("bigint"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(name_col, "version").parquet(path))
+    target = f"{path}/version={int(version)}"
+    write_once(df.sparkSession, target, lambda w: w.parquet(target), df.write.partitionBy(name_col))
 
 
 def write_metric_changelog(metrics: DataFrame, root: str, version: int) -> None:

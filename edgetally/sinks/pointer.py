@@ -1,18 +1,21 @@
-"""A table location that readers resolve through a pointer file.
+"""A table location that readers resolve through pointer files.
 
 A rewrite (such as compacting a changelog) goes to a new folder; only when
-the write has finished is the pointer replaced, by writing a new pointer file
-and renaming it over the old one.  Readers that resolve the pointer see the
-old table or the new one, never a half-written one.
+the write has finished is a new pointer file added, written under a
+temporary name and renamed to a name no earlier pointer has.  Readers take
+the pointer with the greatest sequence, so they see the old table or the new
+one, never a half-written one.  Nothing is deleted: old folders stay until
+their owner removes them.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-POINTER = "_CURRENT"
+POINTER_PREFIX = "_POINTER-"
 
 
 class TablePointer:
@@ -23,16 +26,19 @@ class TablePointer:
     def _fs(self):
         jvm = self.spark.sparkContext._jvm
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        path = jvm.org.apache.hadoop.fs.Path(self.root)
-        return jvm, path.getFileSystem(conf)
+        return jvm, jvm.org.apache.hadoop.fs.Path(self.root).getFileSystem(conf)
 
     def current(self) -> str | None:
-        """Folder name the pointer names, or None before the first publish."""
+        """Folder name the newest pointer names, or None before the first publish."""
         jvm, fs = self._fs()
-        p = jvm.org.apache.hadoop.fs.Path(f"{self.root}/{POINTER}")
-        if not fs.exists(p):
+        root = jvm.org.apache.hadoop.fs.Path(self.root)
+        if not fs.exists(root):
             return None
-        stream = fs.open(p)
+        names = [st.getPath().getName() for st in fs.listStatus(root)]
+        pointers = sorted(n for n in names if n.startswith(POINTER_PREFIX))
+        if not pointers:
+            return None
+        stream = fs.open(jvm.org.apache.hadoop.fs.Path(f"{self.root}/{pointers[-1]}"))
         try:
             reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
             return reader.readLine().strip()
@@ -40,22 +46,20 @@ class TablePointer:
             stream.close()
 
     def publish(self, df: DataFrame) -> str:
-        """Write ``df`` to a new folder, then switch the pointer to it."""
+        """Write ``df`` to a new folder, then add a pointer to it."""
         name = f"v-{uuid.uuid4().hex[:12]}"
         df.write.mode("errorifexists").parquet(f"{self.root}/{name}")
         jvm, fs = self._fs()
-        Path = jvm.org.apache.hadoop.fs.Path
-        tmp = Path(f"{self.root}/.{POINTER}-{name}")
-        out = fs.create(tmp, True)
+        path = jvm.org.apache.hadoop.fs.Path
+        tmp = path(f"{self.root}/.{name}.pointer")
+        out = fs.create(tmp, False)
         try:
             out.write(bytearray(name.encode("utf-8")))
         finally:
             out.close()
-        target = Path(f"{self.root}/{POINTER}")
-        if fs.exists(target):
-            fs.delete(target, False)
+        target = path(f"{self.root}/{POINTER_PREFIX}{time.time_ns():020d}-{name}")
         if not fs.rename(tmp, target):
-            raise RuntimeError(f"could not switch {target} to {name}")
+            raise RuntimeError(f"could not add pointer {target}")
         return name
 
     def read(self) -> DataFrame:

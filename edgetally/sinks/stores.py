@@ -1,11 +1,11 @@
 """File-backed point and document stores, and the forwarded-log target.
 
-Each write goes to its own ``batch=<version>`` folder; readers keep, per
-identity, the record of the highest version.  That gives replace-on-write
-(points with the same series and time, documents with the same id) without
-rewriting what is stored, and a batch written again after a failure simply
-overwrites its own folder.  Versions grow with write order: publish times,
-micro-batch ids, or the wall clock when none is given.
+Each write goes to its own ``batch=<version>`` folder, once (see
+``sinks.files``); readers keep, per identity, the record of the highest
+version.  That gives replace-on-write (points with the same series and time,
+documents with the same id) without rewriting or deleting what is stored.
+Versions grow with write order: publish times, micro-batch ids, or the wall
+clock when none is given.
 """
 
 from __future__ import annotations
@@ -15,6 +15,8 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from edgetally.sinks.files import write_once
+
 DEFAULT_BATCH_SIZE = 25_000
 
 # series key, value and nanosecond time of one point line; the series key
@@ -38,8 +40,9 @@ class PointStore:
 
     def write(self, lines: DataFrame, version: int | None = None) -> int:
         version = next_version() if version is None else version
-        (lines.select("line").write.mode("overwrite").option("compression", "gzip")
-         .text(_batch_path(self.folder, version)))
+        path = _batch_path(self.folder, version)
+        write_once(lines.sparkSession, path, lambda w: w.text(path),
+                   lines.select("line").write.option("compression", "gzip"))
         return version
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -76,8 +79,10 @@ class DocumentStore:
 
     def write(self, docs: DataFrame, version: int | None = None) -> int:
         version = next_version() if version is None else version
-        (self.checked(docs).write.mode("overwrite").option("compression", "gzip")
-         .option("maxRecordsPerFile", self.batch_size).json(_batch_path(self.folder, version)))
+        path = _batch_path(self.folder, version)
+        writer = (self.checked(docs).write.option("compression", "gzip")
+                  .option("maxRecordsPerFile", self.batch_size))
+        write_once(docs.sparkSession, path, lambda w: w.json(path), writer)
         return version
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -90,7 +95,8 @@ def forward_logs(messages: DataFrame, folder: str, version: int | None = None) -
     """Write message texts as gzip-compressed JSON lines, one message per line."""
     version = next_version() if version is None else version
     path = _batch_path(folder, version)
-    messages.select("value").write.mode("overwrite").option("compression", "gzip").text(path)
+    write_once(messages.sparkSession, path, lambda w: w.text(path),
+               messages.select("value").write.option("compression", "gzip"))
     return path
 
 

@@ -207,17 +207,22 @@ def start_lookup_learner(logs: DataFrame, lookups: Sequence[S.Lookup], changelog
 def start_prefilter(logs: DataFrame, forward_folder: str, meter_folder: str, checkpoint: str,
                     available_now: bool = True, processing_time: str = "10 seconds"):
     """Forward included messages as gzip JSON lines and record meter counts per micro-batch."""
+    spark = logs.sparkSession
     parsed = P.with_fields(logs, ["type", "cachegroup"])
     route = F.when(F.col("_is_object"), P.route_column(F.col("type"), F.col("cachegroup"))).otherwise(
         F.lit("exclude"))
     routed = parsed.select(*TB.LOG_COLUMNS, route.alias("route"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
+        from edgetally.sinks.files import write_once
+
+        forward, meters = f"{forward_folder}/batch={batch_id}", f"{meter_folder}/batch={batch_id}"
         batch = batch.persist()
         try:
-            (batch.filter(F.col("route") == "include").select(*TB.LOG_COLUMNS)
-             .write.mode("overwrite").option("compression", "gzip").json(f"{forward_folder}/batch={batch_id}"))
-            (MON.meter_counts(batch).write.mode("overwrite").parquet(f"{meter_folder}/batch={batch_id}"))
+            write_once(spark, forward, lambda w: w.json(forward),
+                       batch.filter(F.col("route") == "include").select(*TB.LOG_COLUMNS)
+                       .write.option("compression", "gzip"))
+            write_once(spark, meters, lambda w: w.parquet(meters), MON.meter_counts(batch).write)
         finally:
             batch.unpersist()
 

@@ -75,3 +75,13 @@ def test_forward_round_trip(spark, tmp_path):
     path = forward_logs(msgs, str(tmp_path / "fwd"), version=7)
     assert path.endswith("batch=7")
     assert sorted(r.value for r in read_forwarded(spark, str(tmp_path / "fwd")).collect()) == ['{"a":1}', '{"b":"x y"}']
+
+
+def test_replayed_version_is_written_once(spark, tmp_path):
+    store = PointStore(str(tmp_path / "points"))
+    lines = spark.createDataFrame([("m,t=a value=1 1000",)], "line string")
+    store.write(lines, version=5)
+    before = sorted(p.name for p in (tmp_path / "points" / "batch=5").iterdir())
+    store.write(spark.createDataFrame([("m,t=a value=9 1000",)], "line string"), version=5)
+    assert sorted(p.name for p in (tmp_path / "points" / "batch=5").iterdir()) == before
+    assert [r.line for r in store.read(spark).collect()] == ["m,t=a value=1 1000"]
