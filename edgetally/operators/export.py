@@ -14,6 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def escape(text: str, chars: str) -> str:
+    """Backslash-escape ``chars`` in a plain string (for texts built on the driver)."""
+    return "".join("\\" + c if c in chars else c for c in text)
+
+
 def escape_measurement(c: Column) -> Column:
     return F.regexp_replace(c, "([, ])", r"\\$1")
 

@@ -166,7 +166,7 @@ def start_aggregator(logs: DataFrame, metrics: Sequence[S.Metric], changelog_roo
     """Aggregate the routed log stream into the metric changelog, one version per micro-batch."""
     spark = logs.sparkSession
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
-    timed = accepted(routed_timed(logs, M.metric_fields(metrics)))
+    timed = observe_messages(accepted(routed_timed(logs, M.metric_fields(metrics))))
     state = stateful_metrics(timed, metrics)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
@@ -336,3 +336,64 @@ def start_publisher(spark: SparkSession, tables_dir: str, points_folder: str, do
 
     writer = ticks.writeStream.foreachBatch(publish)
     return _run(writer, checkpoint, available_now=False, processing_time=every)
+
+
+# -- live heartbeat ---------------------------------------------------------------
+
+HEARTBEAT_METRIC = "heartbeat"
+
+
+def observe_messages(timed: DataFrame) -> DataFrame:
+    """Count the timed records of every micro-batch as an observed metric, at no extra pass."""
+    return timed.observe(HEARTBEAT_METRIC, F.count(F.lit(1)).alias("messages"))
+
+
+class HeartbeatListener:
+    """Turns each micro-batch's observed count into a cumulative ``messageCount`` point.
+
+    Register with ``spark.streams.addListener(HeartbeatListener(...).listener())``;
+    every progress event adds the batch's count to the running total and
+    writes one point for this process's host name, stamped with the batch
+    time, to the point store.
+    """
+
+    def __init__(self, spark: SparkSession, points_folder: str, hostname: str):
+        self.spark = spark
+        self.points_folder = points_folder
+        self.hostname = hostname
+        self.total = 0
+
+    def record(self, messages: int, at_ms: int) -> str:
+        from edgetally.operators.export import escape
+        from edgetally.sinks.stores import PointStore
+
+        self.total += int(messages)
+        line = f"messageCount,hostname={escape(self.hostname, ',= ')} value={self.total} {at_ms * 1_000_000}"
+        PointStore(self.points_folder).write(self.spark.createDataFrame([(line,)], "line string"), version=at_ms)
+        return line
+
+    def listener(self):
+        from datetime import datetime
+
+        from pyspark.sql.streaming import StreamingQueryListener
+
+        outer = self
+
+        class _Listener(StreamingQueryListener):
+            def onQueryStarted(self, event):
+                pass
+
+            def onQueryProgress(self, event):
+                row = event.progress.observedMetrics.get(HEARTBEAT_METRIC)
+                if row is None:
+                    return
+                stamp = datetime.fromisoformat(event.progress.timestamp.replace("Z", "+00:00"))
+                outer.record(row["messages"], int(stamp.timestamp() * 1000))
+
+            def onQueryIdle(self, event):
+                pass
+
+            def onQueryTerminated(self, event):
+                pass
+
+        return _Listener()

@@ -120,3 +120,26 @@ def test_lookup_learner_equals_batch(spark, tmp_path, odd):
     timed = SJ.routed_timed(batch_logs, M2.lookup_fields(lookups))
     exp = {tuple(r) for r in M2.latest_lookup(M2.lookup_pairs(timed, lookups)).collect()}
     assert got == exp and len(exp) > 10
+
+
+def test_heartbeat_listener_counts_records(spark, tmp_path):
+    import time
+
+    src = str(tmp_path / "src")
+    batches = _batches()
+    for i, rows in enumerate(batches[:2]):
+        _write_batch(spark, src, i, rows)
+    beat = SJ.HeartbeatListener(spark, str(tmp_path / "beats"), "agg-1")
+    listener = beat.listener()
+    spark.streams.addListener(listener)
+    try:
+        SJ.start_aggregator(SJ.file_log_stream(spark, src, max_files_per_trigger=1), [S.SUM_B],
+                            str(tmp_path / "cl"), str(tmp_path / "ck"))
+        deadline = time.time() + 30
+        while beat.total < 3 and time.time() < deadline:
+            time.sleep(0.2)
+    finally:
+        spark.streams.removeListener(listener)
+    assert beat.total == 3
+    lines = sorted(r.value for r in spark.read.text(str(tmp_path / "beats")).collect())
+    assert lines[-1].startswith("messageCount,hostname=agg-1 value=")
