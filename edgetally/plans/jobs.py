@@ -23,7 +23,7 @@ from edgetally.operators.export import render, series_key
 from edgetally.plans import publish as PUB
 from edgetally.session import new_folder, use_utc
 from edgetally.sinks import changelog as CL
-from edgetally.sinks.stores import DocumentStore, PointStore, forward_logs, read_forwarded
+from edgetally.sinks.stores import DocumentStore, PointStore, forward_logs, read_forwarded, version_at
 from edgetally.sources import tables as TB
 
 # Times at which the publishing jobs are evaluated over the stored changelogs.
@@ -314,7 +314,7 @@ def multi_sink(spark: SparkSession, tables_dir: str, points_on: bool = True, doc
     root = new_folder(spark, "multi-sink")
     return PUB.multi_sink(spark, rows, PointStore(f"{root}/points") if points_on else None,
                           DocumentStore(f"{root}/documents") if documents_on else None,
-                          version=PUB.epoch_ms(now))
+                          version=version_at(PUB.epoch_ms(now)))
 
 
 def point_sink(spark: SparkSession, tables_dir: str) -> DataFrame:

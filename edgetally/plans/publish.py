@@ -10,6 +10,7 @@ replaces rather than duplicates.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ from edgetally import specs as S
 from edgetally.operators import changelog as C
 from edgetally.operators.enrich import enrich_tags
 from edgetally.operators.export import render
-from edgetally.sinks.stores import DocumentStore, PointStore
+from edgetally.sinks.stores import DocumentStore, PointStore, version_at
 
 MINUTE_MS = 60_000
 HOUR_MS = 3_600_000
@@ -70,10 +71,19 @@ def recent_range(now_ms: int, lookback_ms: int = 10 * MINUTE_MS) -> tuple[int, i
 
 def write_sinks(rows: DataFrame, points: PointStore | None, documents: DocumentStore | None,
                 version: int | None = None) -> None:
+    """Write the rows to each enabled sink; the two writes run as concurrent Spark jobs."""
+    tasks = []
     if points is not None:
-        points.write(rows.select("line"), version)
+        tasks.append(lambda: points.write(rows.select("line"), version))
     if documents is not None:
-        documents.write(rows.select(F.col("doc_id").alias("id"), "doc"), version)
+        tasks.append(lambda: documents.write(rows.select(F.col("doc_id").alias("id"), "doc"), version))
+    if len(tasks) < 2:
+        for task in tasks:
+            task()
+        return
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        for future in [pool.submit(task) for task in tasks]:
+            future.result()
 
 
 def publish_recent(spark: SparkSession, updates: DataFrame, lookup_updates: DataFrame,
@@ -87,7 +97,7 @@ def publish_recent(spark: SparkSession, updates: DataFrame, lookup_updates: Data
     """
     lo, hi = recent_range(now_ms, lookback_ms)
     rows = publish_rows(updates, lookup_updates, metrics, lookups, lo, hi).checkpoint()
-    write_sinks(rows, points, documents, version=now_ms)
+    write_sinks(rows, points, documents, version=version_at(now_ms))
     return rows.select(*PUBLISH_COLUMNS)
 
 
@@ -108,7 +118,7 @@ def backfill(spark: SparkSession, updates: DataFrame, lookup_updates: DataFrame,
     rows = rows.withColumn("chunk", chunk).checkpoint()
     if points is not None or documents is not None:
         for c in range(0, span_ms // chunk_ms + 1):
-            write_sinks(rows.filter(F.col("chunk") == c), points, documents, version=now_ms * 1000 + c)
+            write_sinks(rows.filter(F.col("chunk") == c), points, documents, version=version_at(now_ms, c))
     return rows.select(*PUBLISH_COLUMNS, "chunk")
 
 

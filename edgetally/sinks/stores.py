@@ -25,9 +25,17 @@ _LINE = r"^(.*) value=([^ ]*) ([0-9]+)$"
 
 
 def next_version() -> int:
+    """A version from the wall clock, in microseconds."""
     return time.time_ns() // 1_000
 
 
+def version_at(ms: int, seq: int = 0) -> int:
+    """The version of a write made at epoch ``ms``: microseconds, ``seq`` telling apart writes of one ms."""
+    if not 0 <= seq < 1_000:
+        raise ValueError("seq must lie in [0, 1000)")
+    return ms * 1_000 + seq
+
+
 def _batch_path(folder: str, version: int) -> str:
     return f"{folder.rstrip('/')}/batch={int(version)}"
 

@@ -365,11 +365,12 @@ class HeartbeatListener:
 
     def record(self, messages: int, at_ms: int) -> str:
         from edgetally.operators.export import escape
-        from edgetally.sinks.stores import PointStore
+        from edgetally.sinks.stores import PointStore, version_at
 
         self.total += int(messages)
         line = f"messageCount,hostname={escape(self.hostname, ',= ')} value={self.total} {at_ms * 1_000_000}"
-        PointStore(self.points_folder).write(self.spark.createDataFrame([(line,)], "line string"), version=at_ms)
+        PointStore(self.points_folder).write(self.spark.createDataFrame([(line,)], "line string"),
+                                             version=version_at(at_ms))
         return line
 
     def listener(self):

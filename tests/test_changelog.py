@@ -130,3 +130,18 @@ def test_lookup_history_across_buckets(spark):
     changed = prev.filter(F.col("prev_value").isNotNull() & (F.col("prev_value") != F.col("lookup_value")))
     got = sorted((r.lookup_key, r.prev_value, r.lookup_value, r.msg_offset) for r in changed.collect())
     assert got == sorted(expect)
+
+
+def test_later_publish_beats_earlier_backfill(spark, tmp_path):
+    from edgetally.sinks.stores import DocumentStore, PointStore
+
+    metrics, lookups = [S.Metric("sum_b", "sum", "b", ("phn", "shn"))], list(S.DEFAULT_LOOKUPS)
+    lk = spark.createDataFrame([], LOOKUP_UPDATES)
+    points, docs = PointStore(str(tmp_path / "p")), DocumentStore(str(tmp_path / "d"))
+    first = updates(spark, [("sum_b", 0, 1, at(1), "sum_b,phn=a,shn=b,", W, 1, None)])
+    PUB.backfill(spark, first, lk, metrics, lookups, W + 90_000, points, docs)
+    corrected = updates(spark, [("sum_b", 0, 1, at(1), "sum_b,phn=a,shn=b,", W, 1, None),
+                                ("sum_b", 0, 2, at(2), "sum_b,phn=a,shn=b,", W, 7, None)])
+    PUB.publish_recent(spark, corrected, lk, metrics, lookups, W + 120_000, points, docs)
+    assert [r.line for r in points.read(spark).collect()] == ["sum_b,phn=a,shn=b value=7 1704067200000000000"]
+    assert [json.loads(r.doc)["value"] for r in docs.read(spark).collect()] == [7]
