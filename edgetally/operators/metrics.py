@@ -13,15 +13,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from edgetally import specs as S
 from edgetally.functions import fields as FF
 from edgetally.functions.numeric import exact_total, sum_parts
 
-TAG_TYPE = T.ArrayType(T.StructType([T.StructField("key", T.StringType()), T.StructField("value", T.StringType())]))
-
-
 def metric_fields(metrics: Sequence[S.Metric]) -> list[str]:
     """Log fields the metrics read: their tags and measures."""
     out: list[str] = []
@@ -72,7 +68,7 @@ def slot_count(metrics: Sequence[S.Metric]) -> int:
     return max(len(m.tags) for m in metrics)
 
 
-def _fan(timed: DataFrame, metrics: Sequence[S.Metric], keep: Sequence[str], cond, payload) -> DataFrame:
+def fan_out(timed: DataFrame, metrics: Sequence[S.Metric], keep: Sequence[str], cond, payload) -> DataFrame:
     """One output row per record and metric for which ``cond(metric)`` holds."""
     elems = [F.when(cond(m), F.struct(*payload(m))) for m in metrics]
     arr = F.filter(F.array(*elems), lambda x: x.isNotNull())
@@ -81,7 +77,7 @@ def _fan(timed: DataFrame, metrics: Sequence[S.Metric], keep: Sequence[str], con
 
 def tag_projection(timed: DataFrame, metrics: Sequence[S.Metric]) -> DataFrame:
     """One row per timed record and metric whose tags are all present."""
-    return _fan(
+    return fan_out(
         timed, metrics, ["topic_partition", "msg_offset", "event_time"], tags_present,
         lambda m: [F.lit(m.name).alias("metric_name"), F.array(*[_tag(t) for t in m.tags]).alias("tag_values")],
     ).select("metric_name", "topic_partition", "msg_offset", "event_time", "tag_values")
@@ -90,7 +86,7 @@ def tag_projection(timed: DataFrame, metrics: Sequence[S.Metric]) -> DataFrame:
 def measure_projection(timed: DataFrame, metrics: Sequence[S.Metric]) -> DataFrame:
     """One row per timed record and sum/mean metric with its tags and a valid measure."""
     measured = [m for m in metrics if m.measure_field is not None]
-    return _fan(
+    return fan_out(
         timed, measured, ["topic_partition", "msg_offset", "event_time"], feeds,
         lambda m: [F.lit(m.name).alias("metric_name"), measure_of(m).alias("measure")],
     ).select("metric_name", "topic_partition", "msg_offset", "event_time", "measure")
@@ -98,7 +94,7 @@ def measure_projection(timed: DataFrame, metrics: Sequence[S.Metric]) -> DataFra
 
 def metric_fanout(timed: DataFrame, metrics: Sequence[S.Metric]) -> DataFrame:
     """One keyed row per timed record and metric it feeds."""
-    return _fan(
+    return fan_out(
         timed, metrics, ["event_time", "window_ms"], feeds,
         lambda m: [F.lit(m.name).alias("measurement"), F.lit(m.action).alias("action"),
                    tag_pairs(m).alias("tags"), measure_of(m).alias("measure")],
@@ -117,7 +113,7 @@ def lookup_pairs(timed: DataFrame, lookups: Sequence[S.Lookup]) -> DataFrame:
     def cond(lk):
         return _tag(lk.key_field).isNotNull() & _tag(lk.value_field).isNotNull()
 
-    return _fan(
+    return fan_out(
         timed, lookups, ["topic_partition", "msg_offset", "broker_time"], cond,
         lambda lk: [F.lit(lk.name).alias("lookup_name"), _tag(lk.key_field).alias("lookup_key"),
                     _tag(lk.value_field).alias("lookup_value")],
@@ -165,7 +161,7 @@ def multi_metric_slots(timed: DataFrame, metrics: Sequence[S.Metric]) -> DataFra
         return [F.lit(m.name).alias("measurement"), F.lit(m.action).alias("action"), *slots,
                 measure_of(m).alias("measure")]
 
-    fanned = _fan(timed, metrics, ["window_ms"], feeds, payload)
+    fanned = fan_out(timed, metrics, ["window_ms"], feeds, payload)
     slots = [f"t{i}" for i in range(k)]
     agg = fanned.groupBy("measurement", "action", "window_ms", *slots).agg(
         F.count(F.lit(1)).alias("n"), *sum_parts(F.col("measure"), "m"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from edgetally.functions import fields as FF
 from edgetally.functions.scan import ewma
+from edgetally.operators.export import epoch_ns_text, escape_tag
 
 HEARTBEAT_TICK_MS = 10_000
 METER_TICK_MS = 5_000
@@ -36,8 +37,6 @@ def message_count(timed: DataFrame, host: str = "topic_partition", tick_ms: int
 
 def heartbeat_lines(counts: DataFrame, host: str = "topic_partition") -> DataFrame:
     """``messageCount,hostname=<host> value=<n> <tick ns>`` per count row."""
-    from edgetally.operators.export import epoch_ns_text, escape_tag
-
     line = F.concat(F.lit("messageCount,hostname="), escape_tag(F.col(host).cast("string")), F.lit(" value="),
                     F.col("value").cast("string"), F.lit(" "), epoch_ns_text(F.col("tick_ms")))
     return counts.select(host, "tick", line.alias("line"))
@@ -156,6 +155,12 @@ def route_rate(routed: DataFrame, tick_ms: int = METER_TICK_MS, alpha: float = M
     return meter_rates(meter_counts(routed, tick_ms), tick_ms, alpha)
 
 
+def accepted_records(timed: DataFrame, allowed_ms: int = DAY_MS) -> DataFrame:
+    """Timed records arriving at most ``allowed_ms`` after their window ends."""
+    lateness = broker_ms() - (F.col("window_ms") + F.lit(60_000))
+    return timed.filter(lateness <= F.lit(allowed_ms))
+
+
 def late_data(timed: DataFrame, allowed_ms: int = DAY_MS) -> DataFrame:
     """Whether each timed record still updates its one-minute window.
 

@@ -80,6 +80,15 @@ def timed_records(logs: DataFrame, fields: Iterable[str] = ()) -> DataFrame:
     return out.withColumn("window_ms", FF.floor_ms(F.col("event_ms"), 60_000))
 
 
+def routed_timed_records(logs: DataFrame, fields: Iterable[str] = ()) -> DataFrame:
+    """Messages the prefilter includes that have a valid event time, with ``window_ms``."""
+    wanted = list(dict.fromkeys([*TIME_FIELDS, "type", "cachegroup", *fields]))
+    parsed = with_fields(logs, wanted).filter(F.col("_is_object"))
+    routed = parsed.filter(route_column(F.col("type"), F.col("cachegroup")) == "include")
+    timed = with_event_time(routed).filter(F.col("event_ms").isNotNull())
+    return timed.withColumn("window_ms", FF.floor_ms(F.col("event_ms"), 60_000))
+
+
 def event_time(logs: DataFrame) -> DataFrame:
     """``topic_partition, msg_offset, broker_time, event_time, time_source`` per timed record."""
     return timed_records(logs).select("topic_partition", "msg_offset", "broker_time", "event_time", "time_source")

@@ -18,11 +18,12 @@ from edgetally.operators import metrics as M
 from edgetally.operators import monitor as MON
 from edgetally.operators import parse as P
 from edgetally.operators import quality as Q
-from edgetally.operators.enrich import enrich_columns
+from edgetally.operators.enrich import enrich_columns, enrich_tags
 from edgetally.operators.export import render, series_key
 from edgetally.plans import publish as PUB
 from edgetally.session import new_folder, use_utc
 from edgetally.sinks import changelog as CL
+from edgetally.sinks.pointer import TablePointer
 from edgetally.sinks.stores import DocumentStore, PointStore, forward_logs, read_forwarded, version_at
 from edgetally.sources import tables as TB
 
@@ -275,8 +276,6 @@ def stale_published_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def compact_metric_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the current update of every key to a new location, then switch readers to it."""
-    from edgetally.sinks.pointer import TablePointer
-
     use_utc(spark)
     updates = TB.metric_updates(spark, tables_dir)
     pointer = TablePointer(spark, new_folder(spark, "metric-changelog"))
@@ -362,15 +361,9 @@ def _latest_pairs(pairs: DataFrame) -> DataFrame:
 
 def recompute_metrics_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recompute every metric from the routed logs, label it, and rewrite the changelogs."""
-    from edgetally.operators.enrich import enrich_tags
-
     metrics, lookups = TB.metric_specs(spark, tables_dir), TB.lookup_specs(spark, tables_dir)
     logs = _logs(spark, tables_dir)
-    fields = [*P.TIME_FIELDS, "type", "cachegroup", *M.metric_fields(metrics), *M.lookup_fields(lookups)]
-    parsed = P.with_fields(logs, fields).filter(F.col("_is_object"))
-    routed = parsed.filter(P.route_column(F.col("type"), F.col("cachegroup")) == "include")
-    timed = P.with_event_time(routed).filter(F.col("event_ms").isNotNull())
-    timed = timed.withColumn("window_ms", F.col("event_ms") - F.pmod(F.col("event_ms"), F.lit(60_000)))
+    timed = P.routed_timed_records(logs, [*M.metric_fields(metrics), *M.lookup_fields(lookups)])
     root = new_folder(spark, "recompute")
     version = 1
     table = M.multi_metric(timed, metrics).checkpoint()

@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 
 from edgetally import specs as S
 from edgetally.functions import fields as FF
+from edgetally.functions.numeric import exact_total, sum_parts
 from edgetally.operators import metrics as M
 from edgetally.operators import monitor as MON
 from edgetally.operators import parse as P
@@ -108,18 +109,8 @@ def _run(writer, checkpoint: str, available_now: bool = True, processing_time: s
 
 # -- transformations shared with batch ------------------------------------------
 
-def routed_timed(logs: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Included messages with a valid event time."""
-    parsed = P.with_fields(logs, [*P.TIME_FIELDS, "type", "cachegroup", *fields]).filter(F.col("_is_object"))
-    routed = parsed.filter(P.route_column(F.col("type"), F.col("cachegroup")) == "include")
-    timed = P.with_event_time(routed).filter(F.col("event_ms").isNotNull())
-    return timed.withColumn("window_ms", FF.floor_ms(F.col("event_ms"), 60_000))
-
-
-def accepted(timed: DataFrame, allowed_ms: int = DAY_MS) -> DataFrame:
-    """Records arriving at most ``allowed_ms`` after their window ends."""
-    lateness = F.unix_millis("broker_time") - (F.col("window_ms") + F.lit(60_000))
-    return timed.filter(lateness <= F.lit(allowed_ms))
+routed_timed = P.routed_timed_records
+accepted = MON.accepted_records
 
 
 def with_seal(timed: DataFrame) -> DataFrame:
@@ -141,17 +132,13 @@ def stateful_metrics(timed: DataFrame, metrics: Sequence[S.Metric]) -> DataFrame
         return [F.lit(m.name).alias("measurement"), F.lit(m.action).alias("action"), *slots,
                 M.measure_of(m).alias("measure")]
 
-    fanned = M._fan(sealed, metrics, ["window_ms", "seal_time"], M.feeds, payload)
+    fanned = M.fan_out(sealed, metrics, ["window_ms", "seal_time"], M.feeds, payload)
     slots = [f"t{i}" for i in range(k)]
-    from edgetally.functions.numeric import sum_parts
-
     return fanned.groupBy("measurement", "action", "window_ms", *slots, "seal_time").agg(
         F.count(F.lit(1)).alias("n"), *sum_parts(F.col("measure"), "m"))
 
 
 def as_changelog_rows(batch: DataFrame, metrics: Sequence[S.Metric]) -> DataFrame:
-    from edgetally.functions.numeric import exact_total
-
     return batch.select(
         "measurement", "action", M.slots_to_tags(metrics).alias("tags"),
         F.timestamp_millis("window_ms").alias("window_start"), "n",
