@@ -109,10 +109,6 @@ def _run(writer, checkpoint: str, available_now: bool = True, processing_time: s
 
 # -- transformations shared with batch ------------------------------------------
 
-routed_timed = P.routed_timed_records
-accepted = MON.accepted_records
-
-
 def with_seal(timed: DataFrame) -> DataFrame:
     """``seal_time``: the window start, or for far-future windows the arrival day plus a margin."""
     arrival_ms = F.unix_millis("broker_time")
@@ -153,7 +149,7 @@ def start_aggregator(logs: DataFrame, metrics: Sequence[S.Metric], changelog_roo
     """Aggregate the routed log stream into the metric changelog, one version per micro-batch."""
     spark = logs.sparkSession
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
-    timed = observe_messages(accepted(routed_timed(logs, M.metric_fields(metrics))))
+    timed = observe_messages(MON.accepted_records(P.routed_timed_records(logs, M.metric_fields(metrics))))
     state = stateful_metrics(timed, metrics)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
@@ -179,7 +175,7 @@ def start_lookup_learner(logs: DataFrame, lookups: Sequence[S.Lookup], changelog
     writes that one (with its arrival position); readers take the last over
     all batches.
     """
-    pairs = M.lookup_pairs(routed_timed(logs, M.lookup_fields(lookups)), lookups)
+    pairs = M.lookup_pairs(P.routed_timed_records(logs, M.lookup_fields(lookups)), lookups)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         order = F.struct("broker_time", "topic_partition", "msg_offset")
@@ -230,7 +226,7 @@ def start_sum_windows(logs: DataFrame, metric: S.Metric, changelog_root: str, ch
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     parsed = P.with_fields(logs, [*P.TIME_FIELDS, *M.metric_fields([metric])]).filter(F.col("_is_object"))
     timed = P.with_event_time(parsed).filter(F.col("event_ms").isNotNull())
-    timed = accepted(timed.withColumn("window_ms", FF.floor_ms(F.col("event_ms"), 60_000)))
+    timed = MON.accepted_records(timed.withColumn("window_ms", FF.floor_ms(F.col("event_ms"), 60_000)))
     state = stateful_metrics(timed, [metric])
 
     def publish(batch: DataFrame, batch_id: int) -> None:

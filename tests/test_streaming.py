@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from conftest import LOG_SCHEMA, at
 from edgetally import specs as S
 from edgetally.operators import metrics as M
+from edgetally.operators import monitor as MON
+from edgetally.operators import parse as P
 from edgetally.sinks import changelog as CL
 from edgetally.streaming import jobs as SJ
 
@@ -83,7 +85,7 @@ def test_stream_equals_batch_on_odd_rows(spark, tmp_path, odd):
     got = {(r.measurement, tuple((t.key, t.value) for t in r.tags), r.window_start, r.n, r.total)
            for r in CL.read_metric_changelog(spark, f"{root}/cl").collect()}
     batch_logs = logs.select("topic_partition", "msg_offset", "broker_time", "value")
-    timed = SJ.accepted(SJ.routed_timed(batch_logs, M.metric_fields(metrics)))
+    timed = MON.accepted_records(P.routed_timed_records(batch_logs, M.metric_fields(metrics)))
     exp = {(r.measurement, tuple((t.key, t.value) for t in r.tags), r.window_start, r.n, r.total)
            for r in M.multi_metric(timed, metrics).collect()}
     assert got == exp and len(exp) > 1000
@@ -117,7 +119,7 @@ def test_lookup_learner_equals_batch(spark, tmp_path, odd):
                             f"{root}/checkpoint")
     got = {tuple(r) for r in CL.read_lookup_changelog(spark, f"{root}/cl").collect()}
     batch_logs = logs.select("topic_partition", "msg_offset", "broker_time", "value")
-    timed = SJ.routed_timed(batch_logs, M2.lookup_fields(lookups))
+    timed = P.routed_timed_records(batch_logs, M2.lookup_fields(lookups))
     exp = {tuple(r) for r in M2.latest_lookup(M2.lookup_pairs(timed, lookups)).collect()}
     assert got == exp and len(exp) > 10
 
