@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from edgetally.functions import fields as FF
 
 PARSED = "_msg"
+# Prefilter rule: a message goes on to aggregation when its type contains
+# the first text and its cachegroup contains the second.
 ROUTE_TYPE = "custom_ats_2"
 ROUTE_CACHEGROUP = "us-ga-atlanta"
 TIME_FIELDS = ("cqtq", "@timestamp")

@@ -63,9 +63,8 @@ class Metric:
         return None if self.action == "count" else self.field
 
 
-# The lookups and metrics of the deployed configuration of the original
-# service: edge host -> cachegroup -> cdn, and its request, byte and timing
-# metrics.
+# Default lookups (edge host -> cachegroup -> cdn) and the request, byte and
+# timing metrics built on them; spec tables can replace them.
 PHN_TO_CACHEGROUP = Lookup("phn_to_cachegroup", "phn", "cachegroup")
 CACHEGROUP_TO_CDN = Lookup("cachegroup_to_cdn", "cachegroup", "cdn")
 DEFAULT_LOOKUPS = (PHN_TO_CACHEGROUP, CACHEGROUP_TO_CDN)
