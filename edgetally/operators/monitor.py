@@ -106,6 +106,18 @@ def duplicate_deliveries(logs: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("messages"), F.sum(F.col("deliveries") - 1).alias("extra_deliveries"))
 
 
+def series_cardinality(current: DataFrame) -> DataFrame:
+    """Distinct series and current windows per metric and hour of window start.
+
+    The number of series a time-series store holds is its main cost; this
+    shows which metric's tags make it grow.  Input is the current metric
+    table (``measurement, series, window_start``).
+    """
+    hour = F.date_trunc("hour", F.col("window_start"))
+    return current.groupBy("measurement", hour.alias("hour")).agg(
+        F.count_distinct("series").alias("series"), F.count(F.lit(1)).alias("windows"))
+
+
 def tick_grid(bounds: DataFrame, tick_ms: int, block: int = 4096) -> DataFrame:
     """All ticks from ``lo_ms`` to ``hi_ms`` of a one-row bounds frame, as ``(idx, tick_ms)``.
 

@@ -209,6 +209,10 @@ def _current(spark, tables_dir) -> DataFrame:
     return C.changelog_read(TB.metric_updates(spark, tables_dir))
 
 
+def series_cardinality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return MON.series_cardinality(_current(spark, tables_dir))
+
+
 def changelog_read(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _current(spark, tables_dir).drop("window_start_ms")
 
