@@ -139,14 +139,26 @@ def meter_counts(routed: DataFrame, tick_ms: int = METER_TICK_MS) -> DataFrame:
             .groupBy("meter", "tick_ms").agg(F.count(F.lit(1)).alias("messages")))
 
 
-def meter_rates(counts: DataFrame, tick_ms: int = METER_TICK_MS, alpha: float = METER_ALPHA) -> DataFrame:
-    """Exponentially weighted rate per meter over every tick of the counted range.
+def tick_bounds(messages: DataFrame, tick_ms: int = METER_TICK_MS) -> DataFrame:
+    """One row ``(lo_ms, hi_ms)``: the ticks of the earliest and latest ``broker_time``.
+
+    Reads only the arrival-time column, so it costs a column scan, not a parse.
+    """
+    tick = FF.floor_ms(broker_ms(), tick_ms)
+    return messages.agg(F.min(tick).alias("lo_ms"), F.max(tick).alias("hi_ms"))
+
+
+def meter_rates(counts: DataFrame, tick_ms: int = METER_TICK_MS, alpha: float = METER_ALPHA,
+                bounds: DataFrame | None = None) -> DataFrame:
+    """Exponentially weighted rate per meter over every tick of a range.
 
     ``counts`` is ``(meter, tick_ms, messages)``, possibly with several rows
-    per tick (they are added).  Both meters cover the same range, from the
-    earliest to the latest tick, empty ticks included.
+    per tick (they are added).  Both meters cover the same range, empty ticks
+    included: ``bounds`` (see ``tick_bounds``), or else the earliest to the
+    latest counted tick.
     """
-    bounds = counts.agg(F.min("tick_ms").alias("lo_ms"), F.max("tick_ms").alias("hi_ms"))
+    if bounds is None:
+        bounds = counts.agg(F.min("tick_ms").alias("lo_ms"), F.max("tick_ms").alias("hi_ms"))
     grid = tick_grid(bounds, tick_ms)
     zeros = grid.select(F.explode(F.array(F.lit("processed"), F.lit("dropped"))).alias("meter"), "idx", "tick_ms",
                         F.lit(0).cast("bigint").alias("messages"))
@@ -159,12 +171,15 @@ def meter_rates(counts: DataFrame, tick_ms: int = METER_TICK_MS, alpha: float =
     return rated.select("meter", F.timestamp_millis("tick_ms").alias("tick"), "messages", "rate")
 
 
-def route_rate(routed: DataFrame, tick_ms: int = METER_TICK_MS, alpha: float = METER_ALPHA) -> DataFrame:
+def route_rate(routed: DataFrame, tick_ms: int = METER_TICK_MS, alpha: float = METER_ALPHA,
+               messages: DataFrame | None = None) -> DataFrame:
     """One-minute exponentially weighted rate of processed and dropped messages per tick.
 
-    ``routed`` has ``broker_time`` and ``route``.
+    ``routed`` has ``broker_time`` and ``route``; ``messages``, when given,
+    is the raw message table whose arrival times set the tick range.
     """
-    return meter_rates(meter_counts(routed, tick_ms), tick_ms, alpha)
+    bounds = tick_bounds(messages, tick_ms) if messages is not None else None
+    return meter_rates(meter_counts(routed, tick_ms), tick_ms, alpha, bounds)
 
 
 def accepted_records(timed: DataFrame, allowed_ms: int = DAY_MS) -> DataFrame:

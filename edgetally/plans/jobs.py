@@ -188,7 +188,7 @@ def route_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
         "broker_time",
         F.when(F.col("_is_object"), P.route_column(F.col("type"), F.col("cachegroup")))
         .otherwise(F.lit("exclude")).alias("route"))
-    return MON.route_rate(routed)
+    return MON.route_rate(routed, messages=logs.select("broker_time"))
 
 
 def late_data(spark: SparkSession, tables_dir: str) -> DataFrame:
