@@ -3,7 +3,9 @@
 A changelog holds every update; the current table keeps, per key, the update
 with the highest offset.  ``max_by`` aggregates partially before the shuffle,
 and range filters on ``window_start_ms`` are applied before it, so they reach
-the Parquet scan.
+the Parquet scan.  All updates of one key share a partition, so the offset
+alone orders them; taking each fixed-width column by the offset keeps the
+aggregation buffers fixed-width, and Spark hash-aggregates them.
 """
 
 from __future__ import annotations
@@ -29,15 +31,17 @@ def window_filter(updates: DataFrame, lo_ms: int | None = None, hi_ms: int | Non
 
 def latest_updates(updates: DataFrame) -> DataFrame:
     """The current update per ``(topic_name, series, window_start_ms)``, all columns kept."""
-    cols = [c for c in updates.columns]
-    order = F.struct("msg_offset", "topic_partition", "broker_time")
-    latest = updates.groupBy(*METRIC_KEY).agg(F.max_by(F.struct(*cols), order).alias("_u"))
-    return latest.select("_u.*")
+    rest = [c for c in updates.columns if c not in METRIC_KEY and c != "msg_offset"]
+    latest = updates.groupBy(*METRIC_KEY).agg(
+        F.max("msg_offset").alias("msg_offset"), *[F.max_by(c, "msg_offset").alias(c) for c in rest])
+    return latest.select(*updates.columns)
 
 
 def changelog_read(updates: DataFrame, lo_ms: int | None = None, hi_ms: int | None = None) -> DataFrame:
     """Current metric table: ``measurement, series, window_start, long_value, double_value, updated_at``."""
-    latest = latest_updates(window_filter(updates, lo_ms, hi_ms))
+    cols = ["long_value", "double_value", "broker_time"]
+    latest = window_filter(updates, lo_ms, hi_ms).groupBy(*METRIC_KEY).agg(
+        *[F.max_by(c, "msg_offset").alias(c) for c in cols])
     return latest.select(
         F.col("topic_name").alias("measurement"), "series",
         F.timestamp_millis("window_start_ms").alias("window_start"),

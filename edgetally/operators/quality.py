@@ -134,17 +134,19 @@ def stale_published_windows(updates: DataFrame, lookback_ms: int = 600_000) -> D
     last update before that cutoff and the current update.
     """
     cutoff = F.timestamp_millis(F.col("window_start_ms") + F.lit(lookback_ms + 60_000))
-    vals = F.struct("long_value", "double_value")
     before = F.when(F.col("broker_time") < cutoff, F.col("msg_offset"))
+    # One column per max_by keeps the buffers fixed-width (hash aggregation).
     agg = updates.groupBy("topic_name", "series", "window_start_ms").agg(
-        F.max_by(vals, "msg_offset").alias("cur"), F.max_by(vals, before).alias("pub"),
+        F.max_by("long_value", "msg_offset").alias("cur_long"),
+        F.max_by("double_value", "msg_offset").alias("cur_double"),
+        F.max_by("long_value", before).alias("pub_long"), F.max_by("double_value", before).alias("pub_double"),
         F.max(before).alias("pub_offset"))
-    pub_long = F.when(F.col("pub_offset").isNotNull(), F.col("pub.long_value"))
-    pub_double = F.when(F.col("pub_offset").isNotNull(), F.col("pub.double_value"))
-    same = pub_long.eqNullSafe(F.col("cur.long_value")) & pub_double.eqNullSafe(F.col("cur.double_value"))
+    pub_long = F.when(F.col("pub_offset").isNotNull(), F.col("pub_long"))
+    pub_double = F.when(F.col("pub_offset").isNotNull(), F.col("pub_double"))
+    same = pub_long.eqNullSafe(F.col("cur_long")) & pub_double.eqNullSafe(F.col("cur_double"))
     stale = F.col("pub_offset").isNull() | ~same
     return agg.filter(stale).select(
         F.col("topic_name").alias("measurement"), "series",
         F.timestamp_millis("window_start_ms").alias("window_start"),
         pub_long.alias("published_long"), pub_double.alias("published_double"),
-        F.col("cur.long_value").alias("current_long"), F.col("cur.double_value").alias("current_double"))
+        F.col("cur_long").alias("current_long"), F.col("cur_double").alias("current_double"))
