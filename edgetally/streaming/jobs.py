@@ -54,6 +54,16 @@ SEAL_MARGIN_MS = 2 * DAY_MS
 SEAL_DELAY = "73 hours"
 
 
+def use_rocksdb(spark: SparkSession) -> None:
+    """RocksDB state, checkpointed as per-batch changes rather than full snapshots.
+
+    Both settings take effect for queries started without a checkpoint; a
+    restarted query keeps the provider recorded in its checkpoint.
+    """
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+
+
 # -- sources ------------------------------------------------------------------
 
 def file_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
@@ -148,7 +158,7 @@ def start_aggregator(logs: DataFrame, metrics: Sequence[S.Metric], changelog_roo
                      available_now: bool = True, processing_time: str = "10 seconds"):
     """Aggregate the routed log stream into the metric changelog, one version per micro-batch."""
     spark = logs.sparkSession
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    use_rocksdb(spark)
     timed = observe_messages(MON.accepted_records(P.routed_timed_records(logs, M.metric_fields(metrics))))
     state = stateful_metrics(timed, metrics)
 
@@ -223,7 +233,7 @@ def start_sum_windows(logs: DataFrame, metric: S.Metric, changelog_root: str, ch
                       available_now: bool = True, processing_time: str = "10 seconds"):
     """One metric over all routes, with running totals written per micro-batch."""
     spark = logs.sparkSession
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    use_rocksdb(spark)
     parsed = P.with_fields(logs, [*P.TIME_FIELDS, *M.metric_fields([metric])]).filter(F.col("_is_object"))
     timed = P.with_event_time(parsed).filter(F.col("event_ms").isNotNull())
     timed = MON.accepted_records(timed.withColumn("window_ms", FF.floor_ms(F.col("event_ms"), 60_000)))
