@@ -45,7 +45,15 @@ def rejected_records(logs: DataFrame, metrics: Sequence[S.Metric], lookups: Sequ
     if routed_only:
         parsed = parsed.filter(F.col("_is_object")
                                & (P.route_column(F.col("type"), F.col("cachegroup")) == "include"))
-    parsed = P.with_event_time(parsed)
+    return failures_of(P.with_event_time(parsed), metrics, lookups)
+
+
+def failure_checks(metrics: Sequence[S.Metric], lookups: Sequence[S.Lookup]) -> Column:
+    """Array of ``(stage, name, reason)`` structs, null where a check passes.
+
+    Over parsed and timed columns: ``_is_object``, ``event_ms``,
+    ``time_source`` and the field texts.
+    """
     timed = F.col("_is_object") & F.col("event_ms").isNotNull()
     checks = [
         F.when(~F.col("_is_object"), _reject("parse", None, F.lit("not a JSON object"))),
@@ -66,7 +74,12 @@ def rejected_records(logs: DataFrame, metrics: Sequence[S.Metric], lookups: Sequ
         k, v = F.col(FF.column_name(lk.key_field)), F.col(FF.column_name(lk.value_field))
         checks.append(F.when(timed & (k.isNull() | v.isNull()), _reject(
             "lookup", lk.name, F.concat(F.lit("missing "), _first_missing([lk.key_field, lk.value_field])))))
-    failures = F.filter(F.array(*checks), lambda x: x.isNotNull())
+    return F.array(*checks)
+
+
+def failures_of(parsed: DataFrame, metrics: Sequence[S.Metric], lookups: Sequence[S.Lookup]) -> DataFrame:
+    """Reject rows of messages already parsed and timed (``_is_object``, ``event_ms``, fields, ``value``)."""
+    failures = F.filter(failure_checks(metrics, lookups), lambda x: x.isNotNull())
     out = parsed.select(F.col("value").alias("raw"), "topic_partition", "msg_offset", "broker_time",
                         F.inline(failures))
     return out.select(*REJECT_COLUMNS, "broker_time")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgetally import specs as S
+from edgetally.functions import fields as FF
 from edgetally.operators import changelog as C
 from edgetally.operators import metrics as M
 from edgetally.operators import monitor as MON
@@ -366,16 +367,37 @@ def _latest_pairs(pairs: DataFrame) -> DataFrame:
 def recompute_metrics_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recompute every metric from the routed logs, label it, and rewrite the changelogs."""
     metrics, lookups = TB.metric_specs(spark, tables_dir), TB.lookup_specs(spark, tables_dir)
-    logs = _logs(spark, tables_dir)
-    timed = P.routed_timed_records(logs, [*M.metric_fields(metrics), *M.lookup_fields(lookups)])
-    root = new_folder(spark, "recompute")
+    return recompute(spark, _logs(spark, tables_dir), metrics, lookups, new_folder(spark, "recompute"))
+
+
+def recompute(spark: SparkSession, logs: DataFrame, metrics, lookups, root: str) -> DataFrame:
+    """Metrics, lookups and quarantine of the routed logs, written under ``root``; returns labelled metrics.
+
+    Three results need the parsed messages.  The logs are parsed once into a
+    narrow stage table under ``root`` (field texts and times; the raw message
+    is kept only for records that fail a check), and all three read it:
+    ``root/metrics`` and ``root/lookups`` (changelogs, version 1) and
+    ``root/quarantine``.
+    """
+    fields = [*P.TIME_FIELDS, "type", "cachegroup", *M.metric_fields(metrics), *M.lookup_fields(lookups)]
+    parsed = P.with_fields(logs, fields).filter(F.col("_is_object"))
+    routed = P.with_event_time(parsed.filter(P.route_column(F.col("type"), F.col("cachegroup")) == "include"))
+    failing = F.size(F.filter(Q.failure_checks(metrics, lookups), lambda x: x.isNotNull())) > 0
+    kept = [*P.TIME_FIELDS, *M.metric_fields(metrics), *M.lookup_fields(lookups)]
+    field_cols = [FF.column_name(f) for f in dict.fromkeys(kept)]
+    stage = routed.select("topic_partition", "msg_offset", "broker_time", "_is_object", "event_ms", "time_source",
+                          *field_cols, F.when(failing, F.col("value")).alias("value"))
+    stage.write.parquet(f"{root}/stage")
+    staged = spark.read.parquet(f"{root}/stage")
+    timed = staged.filter(F.col("event_ms").isNotNull()).withColumn(
+        "window_ms", FF.floor_ms(F.col("event_ms"), 60_000))
     version = 1
     table = M.multi_metric(timed, metrics).checkpoint()
     pairs = _latest_pairs(M.lookup_pairs(timed, lookups)).checkpoint()
     CL.write_metric_changelog(table, root, version)
     CL.write_lookup_changelog(pairs, root, version)
-    rejects = Q.rejected_records(logs, metrics, lookups, routed_only=True)
-    rejects.write.parquet(f"{root}/quarantine")
+    Q.failures_of(staged, metrics, lookups).select(*Q.REJECT_COLUMNS, "broker_time").write.parquet(
+        f"{root}/quarantine")
     current = pairs.select("lookup_name", "lookup_key", "lookup_value")
     enriched = enrich_tags(table, metrics, {lk.name: lk for lk in lookups}, current)
     return enriched.select("measurement", "window_start", "tags", "n", "total", "value")

@@ -125,3 +125,20 @@ def test_rejects_count_by_stage(spark, odd):
                 exp[("lookup", lk["lookup_name"])] += 1
     got = Counter((r.stage, r.name) for r in jobs.rejected_records(spark, odd).select("stage", "name").collect())
     assert got == exp
+
+
+def test_recompute_writes_changelogs_and_quarantine(spark, odd, tmp_path):
+    from edgetally import specs as S
+    from edgetally.operators import quality as Q
+    from edgetally.sinks import changelog as CL
+
+    metrics = S.load_metrics(spark, f"{odd}/metric_specs.parquet")
+    lookups = S.load_lookups(spark, f"{odd}/lookup_specs.parquet")
+    logs = spark.read.parquet(f"{odd}/edge_logs.parquet").select("topic_partition", "msg_offset", "broker_time", "value")
+    root = str(tmp_path / "recompute")
+    out = jobs.recompute(spark, logs, metrics, lookups, root)
+    quarantine = Counter(tuple(r) for r in spark.read.parquet(f"{root}/quarantine").collect())
+    direct = Counter(tuple(r) for r in Q.rejected_records(logs, metrics, lookups, routed_only=True).collect())
+    assert quarantine == direct and sum(direct.values()) > 100
+    assert CL.read_metric_changelog(spark, root).count() == out.count()
+    assert CL.read_lookup_changelog(spark, root).count() > 10
