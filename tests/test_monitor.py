@@ -79,3 +79,21 @@ def test_late_data_boundary(spark):
             (0, 2, at(0), f'{{"cqtq":{w + 10**9}}}')]
     got = {r.msg_offset: (r.lateness_ms, r.accepted) for r in MON.late_data(P.timed_records(logs_df(spark, rows))).collect()}
     assert got[0] == (86400000, True) and got[1] == (86400001, False) and got[2][1] is True
+
+
+def test_tick_grid_covers_range_in_blocks(spark):
+    bounds = spark.createDataFrame([(1000, 1000 + 5000 * 9999)], "lo_ms long, hi_ms long")
+    grid = MON.tick_grid(bounds, 5000, block=64)
+    rows = grid.collect()
+    assert len(rows) == 10000
+    assert sorted(r.idx for r in rows) == list(range(10000))
+    assert {r.tick_ms - 5000 * r.idx for r in rows} == {1000}
+
+
+def test_spread_only_when_splits_are_few(spark):
+    from edgetally.sources.tables import spread
+
+    few = spark.range(100).coalesce(1)
+    assert spread(few).rdd.getNumPartitions() == 2 * spark.sparkContext.defaultParallelism
+    many = spark.range(100).repartition(3 * spark.sparkContext.defaultParallelism)
+    assert spread(many).rdd.getNumPartitions() == 3 * spark.sparkContext.defaultParallelism
