@@ -145,3 +145,17 @@ def test_heartbeat_listener_counts_records(spark, tmp_path):
     assert beat.total == 3
     lines = sorted(r.value for r in spark.read.text(str(tmp_path / "beats")).collect())
     assert lines[-1].startswith("messageCount,hostname=agg-1 value=")
+
+
+def test_far_future_record_does_not_expire_open_windows(spark, tmp_path):
+    src, root = str(tmp_path / "src"), str(tmp_path / "out")
+    year = 365 * 24 * HOUR
+    # Made-up arrivals: a normal record, one from a clock five years ahead,
+    # then a second record for the first window an hour later.
+    batches = [[(0, 0, at(0, ms=2000), None, _msg(1000, 1))],
+               [(0, 1, at(0, ms=3000), None, _msg(5 * year, 2))],
+               [(0, 2, at(0, ms=HOUR), None, _msg(1500, 4))]]
+    for i, rows in enumerate(batches):
+        _write_batch(spark, src, i, rows)
+    got = _run_windows(spark, src, root, "cl")
+    assert got == {(START, 2, 5), (START + 5 * year, 1, 2)}
