@@ -232,3 +232,16 @@ def latest_lookup(pairs: DataFrame) -> DataFrame:
     agg = pairs.groupBy("lookup_name", "lookup_key").agg(
         F.max_by("lookup_value", order).alias("lookup_value"), F.max("lookup_name").alias("_name"))
     return agg.select(F.col("_name").alias("lookup_name"), "lookup_key", "lookup_value")
+
+
+def latest_pairs(pairs: DataFrame) -> DataFrame:
+    """Per ``(lookup_name, lookup_key)``, the last pair by arrival order with its position.
+
+    The rows a lookup changelog keeps: value plus ``broker_time``,
+    ``topic_partition`` and ``msg_offset``, so later writes can be ordered
+    against it.
+    """
+    order = F.struct("broker_time", "topic_partition", "msg_offset")
+    latest = pairs.groupBy("lookup_name", "lookup_key").agg(
+        F.max_by(F.struct("lookup_value", "broker_time", "topic_partition", "msg_offset"), order).alias("p"))
+    return latest.select("lookup_name", "lookup_key", "p.*")

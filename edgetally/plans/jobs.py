@@ -352,18 +352,10 @@ def changelog_write(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = new_folder(spark, "changelogs")
     version = 1
     CL.write_metric_changelog(M.multi_metric(timed, metrics), root, version)
-    CL.write_lookup_changelog(_latest_pairs(M.lookup_pairs(timed, lookups)), root, version)
+    CL.write_lookup_changelog(M.latest_pairs(M.lookup_pairs(timed, lookups)), root, version)
     return CL.read_metric_changelog(spark, root).select(*CL.METRIC_COLUMNS)
 
 
-def _latest_pairs(pairs: DataFrame) -> DataFrame:
-    """Per key, the last pair by arrival order, with its position kept."""
-    order = F.struct("broker_time", "topic_partition", "msg_offset")
-    latest = pairs.groupBy("lookup_name", "lookup_key").agg(
-        F.max_by(F.struct("lookup_value", "broker_time", "topic_partition", "msg_offset"), order).alias("p"))
-    return latest.select("lookup_name", "lookup_key", "p.*")
-
-
 def recompute_metrics_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recompute every metric from the routed logs, label it, and rewrite the changelogs."""
     metrics, lookups = TB.metric_specs(spark, tables_dir), TB.lookup_specs(spark, tables_dir)
@@ -393,7 +385,7 @@ def recompute(spark: SparkSession, logs: DataFrame, metrics, lookups, root: str)
         "window_ms", FF.floor_ms(F.col("event_ms"), 60_000))
     version = 1
     table = M.multi_metric(timed, metrics).checkpoint()
-    pairs = _latest_pairs(M.lookup_pairs(timed, lookups)).checkpoint()
+    pairs = M.latest_pairs(M.lookup_pairs(timed, lookups)).checkpoint()
     CL.write_metric_changelog(table, root, version)
     CL.write_lookup_changelog(pairs, root, version)
     Q.failures_of(staged, metrics, lookups).select(*Q.REJECT_COLUMNS, "broker_time").write.parquet(

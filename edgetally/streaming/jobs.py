@@ -188,10 +188,7 @@ def start_lookup_learner(logs: DataFrame, lookups: Sequence[S.Lookup], changelog
     pairs = M.lookup_pairs(P.routed_timed_records(logs, M.lookup_fields(lookups)), lookups)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        order = F.struct("broker_time", "topic_partition", "msg_offset")
-        latest = batch.groupBy("lookup_name", "lookup_key").agg(
-            F.max_by(F.struct("lookup_value", "broker_time", "topic_partition", "msg_offset"), order).alias("p"))
-        CL.write_lookup_changelog(latest.select("lookup_name", "lookup_key", "p.*"), changelog_root, batch_id)
+        CL.write_lookup_changelog(M.latest_pairs(batch), changelog_root, batch_id)
 
     writer = pairs.writeStream.outputMode("append").foreachBatch(publish)
     return _run(writer, checkpoint, available_now, processing_time)
