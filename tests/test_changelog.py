@@ -145,3 +145,46 @@ def test_later_publish_beats_earlier_backfill(spark, tmp_path):
     PUB.publish_recent(spark, corrected, lk, metrics, lookups, W + 120_000, points, docs)
     assert [r.line for r in points.read(spark).collect()] == ["sum_b,phn=a,shn=b value=7 1704067200000000000"]
     assert [json.loads(r.doc)["value"] for r in docs.read(spark).collect()] == [7]
+
+
+def test_publishing_twice_equals_publishing_once(spark, tmp_path):
+    from edgetally.sinks.stores import DocumentStore, PointStore
+
+    metrics, lookups = [S.Metric("sum_b", "sum", "b", ("phn", "shn"))], list(S.DEFAULT_LOOKUPS)
+    lk = spark.createDataFrame([("phn_to_cachegroup", 0, 1, at(1), "a", "g"),
+                                ("cachegroup_to_cdn", 0, 2, at(1), "g", "c")], LOOKUP_UPDATES)
+    rows = updates(spark, [("sum_b", 0, i, at(i), f"sum_b,phn=a,shn=s{i % 3},", W + 60_000 * (i % 5), i, None)
+                           for i in range(20)])
+
+    def stores(name):
+        return PointStore(str(tmp_path / name / "p")), DocumentStore(str(tmp_path / name / "d"))
+
+    once, twice = stores("once"), stores("twice")
+    PUB.publish_recent(spark, rows, lk, metrics, lookups, W + 300_000, *once)
+    PUB.publish_recent(spark, rows, lk, metrics, lookups, W + 300_000, *twice)
+    PUB.publish_recent(spark, rows, lk, metrics, lookups, W + 310_000, *twice)
+    for a, b in zip(once, twice):
+        assert sorted(tuple(r) for r in a.read(spark).collect()) == sorted(tuple(r) for r in b.read(spark).collect())
+
+
+def test_series_string_round_trip(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    metric = S.Metric("count_crc", "count", None, ("crc", "phn", "shn"))
+    # Made-up tag texts, with the separators a series string does not escape.
+    text = st.text(alphabet=st.sampled_from(list("ab ,=é-_.")), max_size=8)
+
+    @settings(max_examples=40, deadline=None)
+    @given(st.lists(st.tuples(text, text, text), min_size=1, max_size=5))
+    def check(cases):
+        cases = [c for c in cases if not any(f",{t}=" in v for v in c for t in ("phn", "shn"))]
+        if not cases:
+            return
+        series = ["count_crc," + "".join(f"{k}={v}," for k, v in zip(metric.tags, c)) for c in cases]
+        df = spark.createDataFrame([(s,) for s in series], "series string")
+        got = [[(t.key, t.value) for t in r.tags]
+               for r in df.select(C.series_tags(F.col("series"), [metric]).alias("tags")).collect()]
+        assert got == [list(zip(metric.tags, c)) for c in cases]
+
+    check()
