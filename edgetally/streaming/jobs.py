@@ -1,15 +1,20 @@
 """Continuous jobs on Structured Streaming.
 
 The log topic is read as a stream (Kafka in production, or files standing in
-for it).  Four jobs run on it:
+for it).  Jobs that run on it:
 
 * the prefilter forwards included messages to the aggregation topic and
   meters both routes;
 * the aggregator keeps one-minute windows of every metric open in state and
-  writes each micro-batch's updated running totals to the metric changelog;
+  writes each micro-batch's updated running totals to the metric changelog,
+  with a quarantine query beside it for rejected records;
 * the lookup learner writes every (key, value) pair to the lookup changelog;
 * the raw reader copies the topic exactly once into a table.
 
+A publisher ticks every minute and republishes recent windows from the
+changelogs, and a query listener turns the aggregator's observed record
+counts into heartbeat points.
+
 Every job checkpoints its read position and state, and every sink is
 idempotent per micro-batch (its id is the changelog version), so a job
 stopped at any point resumes from its checkpoint without changing a result.
