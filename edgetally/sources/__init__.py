@@ -1,0 +1 @@
+"""Readers for the stored log and changelog tables."""
