@@ -159,3 +159,28 @@ def test_far_future_record_does_not_expire_open_windows(spark, tmp_path):
         _write_batch(spark, src, i, rows)
     got = _run_windows(spark, src, root, "cl")
     assert got == {(START, 2, 5), (START + 5 * year, 1, 2)}
+
+
+def test_prefilter_forwards_and_meters_like_batch(spark, tmp_path, odd):
+    import math
+
+    from edgetally.plans import jobs
+
+    src = f"{tmp_path}/src"
+    logs = spark.read.parquet(f"{odd}/edge_logs.parquet")
+    ordered = logs.withColumn("_part", F.ntile(3).over(Window.orderBy("broker_time", "topic_partition", "msg_offset")))
+    for p in (1, 2, 3):
+        ordered.filter(F.col("_part") == p).drop("_part").coalesce(1).write.parquet(f"{src}/part={p}")
+    root = f"{tmp_path}/pre"
+    SJ.start_prefilter(SJ.file_log_stream(spark, src, max_files_per_trigger=1), f"{root}/fwd", f"{root}/meters",
+                       f"{root}/checkpoint")
+    forwarded = sorted(tuple(r) for r in SJ.read_forwarded_records(spark, f"{root}/fwd").collect())
+    routes = {(r.topic_partition, r.msg_offset): r.route for r in jobs.route_logs(spark, odd).collect()}
+    expected = sorted(tuple(r) for r in logs.select("topic_partition", "msg_offset", "broker_time", "value").collect()
+                      if routes[(r.topic_partition, r.msg_offset)] == "include")
+    assert forwarded == expected
+    got = {(r.meter, r.tick): (r.messages, r.rate) for r in SJ.read_meter_rates(spark, f"{root}/meters").collect()}
+    exp = {(r.meter, r.tick): (r.messages, r.rate) for r in jobs.route_rate(spark, odd).collect()}
+    assert got.keys() == exp.keys()
+    assert all(got[k][0] == exp[k][0] and math.isclose(got[k][1], exp[k][1], rel_tol=1e-9, abs_tol=1e-300)
+               for k in exp)
