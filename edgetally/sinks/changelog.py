@@ -70,3 +70,25 @@ def read_lookup_changelog(spark: SparkSession, root: str) -> DataFrame:
     raw = spark.read.parquet(f"{root.rstrip('/')}/lookups")
     order = F.struct("broker_time", "topic_partition", "msg_offset")
     return raw.groupBy("lookup_name", "lookup_key").agg(F.max_by("lookup_value", order).alias("lookup_value"))
+
+
+def compact_metric_changelog(spark: SparkSession, root: str, target_root: str) -> int:
+    """Write the current rows of a metric changelog as one version under ``target_root``.
+
+    Streaming writes one version folder per micro-batch; readers of the
+    compacted changelog scan one version instead of all of them and get the
+    same table.  The compacted rows carry the highest version read, so any
+    later version written to the new root still wins.  The old root is left
+    as it is.  Returns that version.
+    """
+    raw = spark.read.parquet(f"{root.rstrip('/')}/metrics")
+    if "seal_ms" not in raw.columns:
+        raw = raw.withColumn("seal_ms", F.lit(None).cast("bigint"))
+    top = raw.agg(F.max("version")).first()[0]
+    if top is None:
+        raise ValueError(f"no versions under {root}")
+    key = ["measurement", "tags", "window_start", "seal_ms"]
+    latest = raw.groupBy(*key).agg(F.max_by(F.struct("action", "n", "total"), "version").alias("u"))
+    rows = latest.select("measurement", "u.action", "tags", "window_start", "u.n", "u.total", "seal_ms")
+    write_metric_changelog(rows, target_root, top)
+    return int(top)

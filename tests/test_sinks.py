@@ -85,3 +85,23 @@ def test_replayed_version_is_written_once(spark, tmp_path):
     store.write(spark.createDataFrame([("m,t=a value=9 1000",)], "line string"), version=5)
     assert sorted(p.name for p in (tmp_path / "points" / "batch=5").iterdir()) == before
     assert [r.line for r in store.read(spark).collect()] == ["m,t=a value=1 1000"]
+
+
+def test_compacted_changelog_reads_the_same(spark, tmp_path):
+    root, target = str(tmp_path / "cl"), str(tmp_path / "compacted")
+    schema = ("measurement string, action string, tags array<struct<key:string,value:string>>, n bigint, "
+              "total bigint, seal_ms bigint")
+
+    def frame(data):
+        return spark.createDataFrame(data, schema).withColumn("window_start", F.timestamp_millis(F.lit(60_000)))
+
+    CL.write_metric_changelog(frame([("s", "sum", [("k", "a")], 1, 5, 60_000), ("c", "count", [("k", "b")], 1, None, 60_000)]), root, 0)
+    CL.write_metric_changelog(frame([("s", "sum", [("k", "a")], 3, 9, 60_000)]), root, 1)
+    CL.write_metric_changelog(frame([("s", "sum", [("k", "a")], 2, 4, 7 * 86_400_000)]), root, 2)  # a second part
+    top = CL.compact_metric_changelog(spark, root, target)
+    assert top == 2
+    before = sorted(tuple(r) for r in CL.read_metric_changelog(spark, root).collect())
+    after = sorted(tuple(r) for r in CL.read_metric_changelog(spark, target).collect())
+    assert before == after
+    assert [r[5] for r in after if r[0] == "s"] == [13]
+    assert spark.read.parquet(f"{target}/metrics").select("version").distinct().count() == 1
