@@ -307,7 +307,7 @@ def backfill(spark: SparkSession, tables_dir: str, now: str = BACKFILL_NOW) -> D
     updates, lk_updates, metrics, lookups = _publish_inputs(spark, tables_dir)
     root = new_folder(spark, "backfill")
     return PUB.backfill(spark, updates, lk_updates, metrics, lookups, PUB.epoch_ms(now),
-                        PointStore(f"{root}/points"), DocumentStore(f"{root}/documents"))
+                        PointStore(f"{root}/points"), DocumentStore(f"{root}/documents"), stage=f"{root}/stage")
 
 
 def multi_sink(spark: SparkSession, tables_dir: str, points_on: bool = True, documents_on: bool = True,

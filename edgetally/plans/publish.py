@@ -104,18 +104,24 @@ def publish_recent(spark: SparkSession, updates: DataFrame, lookup_updates: Data
 def backfill(spark: SparkSession, updates: DataFrame, lookup_updates: DataFrame,
              metrics: Sequence[S.Metric], lookups: Sequence[S.Lookup], now_ms: int,
              points: PointStore | None = None, documents: DocumentStore | None = None,
-             span_ms: int = 24 * HOUR_MS, chunk_ms: int = HOUR_MS) -> DataFrame:
+             span_ms: int = 24 * HOUR_MS, chunk_ms: int = HOUR_MS, stage: str | None = None) -> DataFrame:
     """Republish ``[floor(now) - span, floor(now)]`` once, chunk by chunk, newest first.
 
     Every window belongs to exactly one chunk ``floor((floor(now) - start) / chunk)``.
-    Stored aggregates are read once and checkpointed; each chunk is then a
-    filter of that result sent to the sinks.
+    Stored aggregates are read and rendered once.  With a ``stage`` folder the
+    rendered rows are written there partitioned by chunk, so each chunk's
+    writes read only that chunk; without one they are checkpointed.
     """
     hi = floor_minute(now_ms)
     lo = hi - span_ms
     rows = publish_rows(updates, lookup_updates, metrics, lookups, lo, hi)
     chunk = F.floor((F.lit(hi) - F.col("window_start_ms")) / F.lit(chunk_ms)).cast("int")
-    rows = rows.withColumn("chunk", chunk).checkpoint()
+    rows = rows.withColumn("chunk", chunk)
+    if stage is not None:
+        rows.write.partitionBy("chunk").parquet(stage)
+        rows = spark.read.parquet(stage)
+    else:
+        rows = rows.checkpoint()
     if points is not None or documents is not None:
         for c in range(0, span_ms // chunk_ms + 1):
             write_sinks(rows.filter(F.col("chunk") == c), points, documents, version=version_at(now_ms, c))
