@@ -136,3 +136,36 @@ def multi_sink(spark: SparkSession, rows: DataFrame, points: PointStore | None,
     write_sinks(rows, points, documents, version)
     sent = [(name, n) for name, sink in (("points", points), ("documents", documents)) if sink is not None]
     return spark.createDataFrame(sent, "sink string, records bigint")
+
+
+def changelog_rows(metric_table: DataFrame, lo_ms: int | None = None, hi_ms: int | None = None) -> DataFrame:
+    """Rows of an engine changelog (``read_metric_changelog``) in the shape the renderer takes.
+
+    Counts and sums become ``long_value``, means ``double_value``; ``series``
+    is the raw ``name,tag=value,...,`` identity of the row.
+    """
+    ms = F.unix_millis("window_start")
+    rows = metric_table
+    if lo_ms is not None:
+        rows = rows.filter(ms >= F.lit(lo_ms))
+    if hi_ms is not None:
+        rows = rows.filter(ms <= F.lit(hi_ms))
+    series = F.concat(F.col("measurement"), F.lit(","),
+                      F.array_join(F.transform("tags", lambda t: F.concat(t["key"], F.lit("="), t["value"], F.lit(","))),
+                                   ""))
+    return rows.select(
+        "measurement", series.alias("series"), "tags", "window_start", ms.alias("window_start_ms"),
+        F.when(F.col("action") == "count", F.col("n")).when(F.col("action") == "sum", F.col("total"))
+        .alias("long_value"),
+        F.when(F.col("action") == "mean", F.col("value")).alias("double_value"))
+
+
+def publish_from_changelogs(spark: SparkSession, changelog_root: str, metrics: Sequence[S.Metric],
+                            lookups: Sequence[S.Lookup], lo_ms: int, hi_ms: int) -> DataFrame:
+    """Rendered rows of windows in ``[lo_ms, hi_ms]`` from the engine's own metric and lookup changelogs."""
+    from edgetally.sinks import changelog as CL
+
+    rows = changelog_rows(CL.read_metric_changelog(spark, changelog_root), lo_ms, hi_ms)
+    current = CL.read_lookup_changelog(spark, changelog_root)
+    rendered = render(enrich_tags(rows, metrics, {lk.name: lk for lk in lookups}, current))
+    return rendered.select(*PUBLISH_COLUMNS, "window_start_ms")

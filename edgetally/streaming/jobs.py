@@ -306,16 +306,18 @@ def stream_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- periodic publication -----------------------------------------------------------
 
 def start_publisher(spark: SparkSession, tables_dir: str, points_folder: str, documents_folder: str,
-                    checkpoint: str, every: str = "60 seconds", lookback_ms: int = 10 * 60_000):
+                    checkpoint: str, every: str = "60 seconds", lookback_ms: int = 10 * 60_000,
+                    changelog_root: str | None = None):
     """Every ``every``, republish the recent windows with ``now`` the trigger time.
 
     A rate source provides the ticks; each micro-batch re-reads both
     changelogs, so corrections and new lookup values are picked up.  A tick
     with nothing new still fires, which ``foreachBatch`` over the changelog
-    files alone would not.
+    files alone would not.  The changelogs are the tables in ``tables_dir``,
+    or with ``changelog_root`` the ones this package's stream jobs write.
     """
     from edgetally.plans import publish as PUB
-    from edgetally.sinks.stores import DocumentStore, PointStore
+    from edgetally.sinks.stores import DocumentStore, PointStore, version_at
 
     use_utc(spark)
     metrics, lookups = TB.metric_specs(spark, tables_dir), TB.lookup_specs(spark, tables_dir)
@@ -326,8 +328,13 @@ def start_publisher(spark: SparkSession, tables_dir: str, points_folder: str, do
         row = batch.agg(F.max(F.unix_millis("timestamp")).alias("now")).first()
         if row is None or row.now is None:
             return
-        PUB.publish_recent(spark, TB.metric_updates(spark, tables_dir), TB.lookup_updates(spark, tables_dir),
-                           metrics, lookups, row.now, points, documents, lookback_ms)
+        if changelog_root is None:
+            PUB.publish_recent(spark, TB.metric_updates(spark, tables_dir), TB.lookup_updates(spark, tables_dir),
+                               metrics, lookups, row.now, points, documents, lookback_ms)
+            return
+        lo, hi = PUB.recent_range(row.now, lookback_ms)
+        rows = PUB.publish_from_changelogs(spark, changelog_root, metrics, lookups, lo, hi).checkpoint()
+        PUB.write_sinks(rows, points, documents, version=version_at(row.now))
 
     writer = ticks.writeStream.foreachBatch(publish)
     return _run(writer, checkpoint, available_now=False, processing_time=every)

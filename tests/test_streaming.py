@@ -184,3 +184,27 @@ def test_prefilter_forwards_and_meters_like_batch(spark, tmp_path, odd):
     assert got.keys() == exp.keys()
     assert all(got[k][0] == exp[k][0] and math.isclose(got[k][1], exp[k][1], rel_tol=1e-9, abs_tol=1e-300)
                for k in exp)
+
+
+def test_publish_from_stream_changelogs(spark, tmp_path, odd):
+    from edgetally.operators.enrich import enrich_tags
+    from edgetally.operators.export import render
+    from edgetally.plans import publish as PUB
+
+    metrics = S.load_metrics(spark, f"{odd}/metric_specs.parquet")
+    lookups = S.load_lookups(spark, f"{odd}/lookup_specs.parquet")
+    src, root = f"{tmp_path}/src", f"{tmp_path}/cl"
+    logs = spark.read.parquet(f"{odd}/edge_logs.parquet")
+    logs.coalesce(1).write.parquet(f"{src}/part=1")
+    stream = SJ.file_log_stream(spark, src)
+    SJ.start_aggregator(stream, metrics, root, f"{tmp_path}/ck-agg")
+    SJ.start_lookup_learner(stream, lookups, root, f"{tmp_path}/ck-lk")
+    lo, hi = PUB.epoch_ms("2025-05-13T00:00:00Z"), PUB.epoch_ms("2025-05-13T06:00:00Z")
+    got = {(r.series_key, r.line, r.doc_id) for r in PUB.publish_from_changelogs(spark, root, metrics, lookups, lo, hi).collect()}
+    batch_logs = logs.select("topic_partition", "msg_offset", "broker_time", "value")
+    timed = MON.accepted_records(P.routed_timed_records(batch_logs, [*M.metric_fields(metrics), *M.lookup_fields(lookups)]))
+    current = M.latest_lookup(M.lookup_pairs(P.routed_timed_records(batch_logs, M.lookup_fields(lookups)), lookups))
+    rows = PUB.changelog_rows(M.multi_metric(timed, metrics), lo, hi)
+    exp = {(r.series_key, r.line, r.doc_id)
+           for r in render(enrich_tags(rows, metrics, {lk.name: lk for lk in lookups}, current)).collect()}
+    assert got == exp and len(exp) > 100
