@@ -182,6 +182,22 @@ def route_rate(routed: DataFrame, tick_ms: int = METER_TICK_MS, alpha: float = M
     return meter_rates(meter_counts(routed, tick_ms), tick_ms, alpha, bounds)
 
 
+def lateness_summary(timed: DataFrame, allowed_ms: int = DAY_MS) -> DataFrame:
+    """Timed records per hour of arrival: on time, late but accepted, and too late.
+
+    On time means arriving before the window closed; too late means more than
+    ``allowed_ms`` after it.  ``max_lateness_ms`` is the largest lateness seen.
+    """
+    lateness = broker_ms() - (F.col("window_ms") + F.lit(60_000))
+    hour = F.date_trunc("hour", F.col("broker_time"))
+    return timed.select(hour.alias("hour"), lateness.alias("lateness")).groupBy("hour").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count(F.when(F.col("lateness") <= 0, 1)).alias("on_time"),
+        F.count(F.when((F.col("lateness") > 0) & (F.col("lateness") <= allowed_ms), 1)).alias("late"),
+        F.count(F.when(F.col("lateness") > allowed_ms, 1)).alias("too_late"),
+        F.max("lateness").alias("max_lateness_ms"))
+
+
 def accepted_records(timed: DataFrame, allowed_ms: int = DAY_MS) -> DataFrame:
     """Timed records arriving at most ``allowed_ms`` after their window ends."""
     lateness = broker_ms() - (F.col("window_ms") + F.lit(60_000))

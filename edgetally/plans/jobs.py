@@ -192,6 +192,10 @@ def route_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return MON.route_rate(routed, messages=logs.select("broker_time"))
 
 
+def lateness_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return MON.lateness_summary(_timed(spark, tables_dir))
+
+
 def late_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     return MON.late_data(_timed(spark, tables_dir))
 
