@@ -66,12 +66,14 @@ def is_object(parsed: Column) -> Column:
 def number_text(text: Column) -> Column:
     """Give a fractional JSON number back its plain decimal text.
 
-    The JSON reader prints doubles of 1e7 and more in scientific form
-    (1747008046781.5 becomes 1.7470080467815E12).  The digits are exact, so
-    the plain text is recovered through a decimal, keeping one fractional
-    digit at least, as in the message.  Other texts pass unchanged.
+    The JSON reader prints doubles of 1e7 and more, and below 1e-3, in
+    scientific form (1747008046781.5 becomes 1.7470080467815E12, 0.0001
+    becomes 1.0E-4).  For magnitudes that JSON writers print plainly (below
+    1e16 and from 1e-4) the digits are exact, so the plain text is recovered
+    through a decimal, keeping one fractional digit at least.  Other texts
+    pass unchanged.
     """
-    sci = text.rlike(r"^-?[1-9]\.[0-9]+E([7-9]|1[0-5])$")
+    sci = text.rlike(r"^-?[1-9]\.[0-9]+E(-4|[7-9]|1[0-5])$")
     plain = text.try_cast("decimal(38,18)").cast("string")
     plain = F.regexp_replace(plain, r"0+$", "")
     plain = F.when(plain.endswith("."), F.concat(plain, F.lit("0"))).otherwise(plain)
