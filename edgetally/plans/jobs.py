@@ -48,48 +48,58 @@ def _timed(spark, tables_dir, metrics=(), lookups=()) -> DataFrame:
 # -- parsing and projections ------------------------------------------------
 
 def parse_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages that are JSON objects, with their top-level fields as text."""
     return P.parse_logs(_logs(spark, tables_dir))
 
 
 def route_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every message marked include or exclude by the prefilter rule on type and cachegroup."""
     return P.route_logs(_logs(spark, tables_dir))
 
 
 def event_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Event time of every parsed message that has a valid one, and the field it came from."""
     return P.event_time(_logs(spark, tables_dir))
 
 
 def tag_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each timed record's tag texts per configured metric, skipping metrics with a missing tag."""
     metrics = TB.metric_specs(spark, tables_dir)
     return M.tag_projection(_timed(spark, tables_dir, metrics), metrics)
 
 
 def measure_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each timed record's measure as a 64-bit integer per sum or mean metric it feeds."""
     metrics = TB.metric_specs(spark, tables_dir)
     return M.measure_projection(_timed(spark, tables_dir, metrics), metrics)
 
 
 def metric_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One keyed row per timed record and configured metric it feeds."""
     metrics = TB.metric_specs(spark, tables_dir)
     return M.metric_fanout(_timed(spark, tables_dir, metrics), metrics)
 
 
 def metric_select(spark: SparkSession, tables_dir: str, name: str = "sum_b") -> DataFrame:
+    """The fanned-out rows of exactly one metric (default sum_b)."""
     return M.metric_select(metric_fanout(spark, tables_dir), name)
 
 
 def lookup_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One (key, value) pair per configured lookup from every timed record."""
     lookups = TB.lookup_specs(spark, tables_dir)
     return M.lookup_pairs(_timed(spark, tables_dir, lookups=lookups), lookups)
 
 
 def rejected_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dead-letter table: every parse, time, tag, measure or lookup failure with its raw message."""
     logs = _logs(spark, tables_dir)
     rejects = Q.rejected_records(logs, TB.metric_specs(spark, tables_dir), TB.lookup_specs(spark, tables_dir))
     return rejects.select(*Q.REJECT_COLUMNS)
 
 
 def reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejects per arrival hour, stage and metric or lookup, for data-quality monitoring."""
     logs = _logs(spark, tables_dir)
     rejects = Q.rejected_records(logs, TB.metric_specs(spark, tables_dir), TB.lookup_specs(spark, tables_dir))
     return Q.reject_summary(rejects)
@@ -102,28 +112,34 @@ def _single(spark, tables_dir, metric: S.Metric, columns) -> DataFrame:
 
 
 def windowed_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests per minute by status, edge host and origin host."""
     return _single(spark, tables_dir, S.COUNT_PSSC, ["window_start", "pssc", "phn", "shn", "value"])
 
 
 def windowed_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes sent per minute by edge host and origin host (exact 64-bit sum)."""
     return _single(spark, tables_dir, S.SUM_B, ["window_start", "phn", "shn", "n", "value"])
 
 
 def windowed_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean time taken per minute by edge host and origin host."""
     return _single(spark, tables_dir, S.MEAN_TTMS, ["window_start", "phn", "shn", "n", "total", "value"])
 
 
 def windowed_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes per request per minute by edge host and origin host."""
     timed = _timed(spark, tables_dir, [S.SUM_B])
     return M.windowed_ratio(timed, ["phn", "shn"], "b")
 
 
 def multi_metric(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every configured metric per minute from one read of the logs and one shuffle."""
     metrics = TB.metric_specs(spark, tables_dir)
     return M.multi_metric(_timed(spark, tables_dir, metrics), metrics)
 
 
 def latest_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each lookup's current mapping learned from the logs: last value per key by arrival."""
     lookups = TB.lookup_specs(spark, tables_dir)
     pairs = M.lookup_pairs(_timed(spark, tables_dir, lookups=lookups), lookups)
     return M.latest_lookup(pairs)
@@ -139,21 +155,25 @@ def _enriched(spark, tables_dir, metric: S.Metric, columns) -> DataFrame:
 
 
 def enriched_count_pssc(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests per minute by status, edge and origin, labelled with cachegroup and cdn."""
     return _enriched(spark, tables_dir, S.COUNT_PSSC,
                      ["window_start", "pssc", "phn", "shn", "cachegroup", "cdn", "value"])
 
 
 def enriched_count_crc(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests per minute by cache result, edge and origin, labelled with cachegroup and cdn."""
     return _enriched(spark, tables_dir, S.COUNT_CRC,
                      ["window_start", "crc", "phn", "shn", "cachegroup", "cdn", "value"])
 
 
 def enriched_sum_b(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes per minute by edge and origin, labelled with cachegroup and cdn."""
     return _enriched(spark, tables_dir, S.SUM_B,
                      ["window_start", "phn", "shn", "cachegroup", "cdn", "n", "value"])
 
 
 def enriched_mean_ttms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean time taken per minute by edge and origin, labelled with cachegroup and cdn."""
     return _enriched(spark, tables_dir, S.MEAN_TTMS,
                      ["window_start", "phn", "shn", "cachegroup", "cdn", "n", "total", "value"])
 
@@ -161,29 +181,35 @@ def enriched_mean_ttms(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- monitors ---------------------------------------------------------------
 
 def message_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cumulative timed records per topic partition at each 10-second tick with records."""
     return MON.message_count(_timed(spark, tables_dir)).select("topic_partition", "tick", "value")
 
 
 def partition_stalls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """10-second ticks where a partition's cumulative count stopped rising, gaps filled."""
     return MON.partition_stalls(MON.message_count(_timed(spark, tables_dir)))
 
 
 def stall_detect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Heartbeats whose non-zero cumulative count equals the host's previous report."""
     use_utc(spark)
     return MON.stall_detect(TB.host_heartbeats(spark, tables_dir))
 
 
 def restart_detect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Heartbeats whose cumulative count fell: an aggregator restart."""
     use_utc(spark)
     return MON.restart_detect(TB.host_heartbeats(spark, tables_dir))
 
 
 def duplicate_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages delivered more than once, per partition and hour of first arrival."""
     use_utc(spark)
     return MON.duplicate_deliveries(TB.edge_logs(spark, tables_dir))
 
 
 def route_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One-minute exponentially weighted rates of processed and dropped messages on 5-second ticks."""
     logs = _logs(spark, tables_dir)
     routed = P.with_fields(logs, ["type", "cachegroup"]).select(
         "broker_time",
@@ -193,14 +219,17 @@ def route_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def lateness_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Timed records per arrival hour: on time, late but accepted, too late."""
     return MON.lateness_summary(_timed(spark, tables_dir))
 
 
 def late_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each timed record still updates its window under the 24-hour lateness rule."""
     return MON.late_data(_timed(spark, tables_dir))
 
 
 def heartbeat_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cumulative message counts as messageCount points, also written to a point store."""
     counts = MON.message_count(_timed(spark, tables_dir))
     lines = MON.heartbeat_lines(counts).checkpoint()
     PointStore(new_folder(spark, "heartbeat-points")).write(lines.select("line"))
@@ -215,25 +244,30 @@ def _current(spark, tables_dir) -> DataFrame:
 
 
 def series_cardinality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct series and current windows per metric and hour."""
     return MON.series_cardinality(_current(spark, tables_dir))
 
 
 def changelog_read(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current metric table: the latest update of every series and window."""
     return _current(spark, tables_dir).drop("window_start_ms")
 
 
 def current_lookups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current lookup tables: the last value written per lookup and key."""
     use_utc(spark)
     return C.current_lookups(TB.lookup_updates(spark, tables_dir))
 
 
 def time_range(spark: SparkSession, tables_dir: str, start: str = RANGE_FROM, end: str = RANGE_TO) -> DataFrame:
+    """Current metric windows starting in a closed time range."""
     use_utc(spark)
     lo, hi = PUB.epoch_ms(start), PUB.epoch_ms(end)
     return C.changelog_read(TB.metric_updates(spark, tables_dir), lo, hi).drop("window_start_ms")
 
 
 def series_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Series strings split back into measurement and ordered tag pairs."""
     use_utc(spark)
     return C.series_columns(TB.metric_updates(spark, tables_dir), TB.metric_specs(spark, tables_dir))
 
@@ -245,11 +279,13 @@ def _lookup_enriched(spark, tables_dir) -> DataFrame:
 
 
 def lookup_enrich(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current metric rows with lookup values appended as tags, chains included."""
     return _lookup_enriched(spark, tables_dir).select(
         "measurement", "series", "window_start", "tags", "long_value", "double_value")
 
 
 def series_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The escaped series identity of every enriched metric row."""
     rows = _lookup_enriched(spark, tables_dir)
     tags = F.coalesce(F.col("tags"), F.array().cast("array<struct<key:string,value:string>>"))
     return rows.select("measurement", "series", "window_start",
@@ -257,28 +293,34 @@ def series_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def export_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Enriched metric rows rendered as line-protocol points."""
     return render(_lookup_enriched(spark, tables_dir)).select("measurement", "series", "window_start", "line")
 
 
 def export_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Enriched metric rows rendered as documents with stable ids."""
     return render(_lookup_enriched(spark, tables_dir)).select(
         "measurement", "series", "window_start", F.col("doc_id").alias("id"), "doc")
 
 
 def lookup_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every change of a lookup mapping in the lookup changelog."""
     use_utc(spark)
     return Q.lookup_history(TB.lookup_updates(spark, tables_dir))
 
 
 def lookup_misses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Series whose appended lookup tags are missing, with the windows affected."""
     return Q.lookup_misses(_lookup_enriched(spark, tables_dir))
 
 
 def remapped_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Series whose lookup key had several values, so republishing splits their identity."""
     return Q.remapped_series(_lookup_enriched(spark, tables_dir), TB.lookup_updates(spark, tables_dir))
 
 
 def stale_published_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Windows whose last periodic publish missed a later correction."""
     use_utc(spark)
     return Q.stale_published_windows(TB.metric_updates(spark, tables_dir))
 
@@ -301,6 +343,7 @@ def _publish_inputs(spark, tables_dir):
 
 
 def publish_recent(spark: SparkSession, tables_dir: str, now: str = PUBLISH_NOW) -> DataFrame:
+    """One periodic publish: the last ten minutes of windows, to the point and document stores."""
     updates, lk_updates, metrics, lookups = _publish_inputs(spark, tables_dir)
     root = new_folder(spark, "publish")
     return PUB.publish_recent(spark, updates, lk_updates, metrics, lookups, PUB.epoch_ms(now),
@@ -308,6 +351,7 @@ def publish_recent(spark: SparkSession, tables_dir: str, now: str = PUBLISH_NOW)
 
 
 def backfill(spark: SparkSession, tables_dir: str, now: str = BACKFILL_NOW) -> DataFrame:
+    """One backfill: the last 24 hours of windows, hour chunks newest first, each window once."""
     updates, lk_updates, metrics, lookups = _publish_inputs(spark, tables_dir)
     root = new_folder(spark, "backfill")
     return PUB.backfill(spark, updates, lk_updates, metrics, lookups, PUB.epoch_ms(now),
@@ -316,6 +360,7 @@ def backfill(spark: SparkSession, tables_dir: str, now: str = BACKFILL_NOW) -> D
 
 def multi_sink(spark: SparkSession, tables_dir: str, points_on: bool = True, documents_on: bool = True,
                now: str = PUBLISH_NOW) -> DataFrame:
+    """One computed publish sent to the enabled sinks, with the rows each received."""
     updates, lk_updates, metrics, lookups = _publish_inputs(spark, tables_dir)
     lo, hi = PUB.recent_range(PUB.epoch_ms(now))
     rows = PUB.publish_rows(updates, lk_updates, metrics, lookups, lo, hi)
@@ -326,6 +371,7 @@ def multi_sink(spark: SparkSession, tables_dir: str, points_on: bool = True, doc
 
 
 def point_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rendered points written to a point store and read back, one per series and time."""
     lines = render(_lookup_enriched(spark, tables_dir)).select("line")
     store = PointStore(new_folder(spark, "points"))
     store.write(lines)
@@ -333,6 +379,7 @@ def point_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rendered documents upserted by id into a document store and read back."""
     docs = render(_lookup_enriched(spark, tables_dir)).select(F.col("doc_id").alias("id"), "doc")
     store = DocumentStore(new_folder(spark, "documents"))
     store.write(docs)

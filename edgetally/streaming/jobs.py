@@ -270,6 +270,10 @@ def log_source(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def prefilter_logs_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the log table, forward included messages as gzip JSON and meter both routes.
+
+    Returns the forwarded messages.
+    """
     use_utc(spark)
     root = new_folder(spark, "prefilter")
     start_prefilter(table_stream(spark, tables_dir), f"{root}/forward", f"{root}/meters", f"{root}/checkpoint")
@@ -277,6 +281,10 @@ def prefilter_logs_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def aggregate_logs_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the routed logs into every configured metric under the lateness rule.
+
+    Rejected records go to a quarantine table; returns the final metric table.
+    """
     use_utc(spark)
     metrics, lookups = TB.metric_specs(spark, tables_dir), TB.lookup_specs(spark, tables_dir)
     root = new_folder(spark, "aggregate")
@@ -287,6 +295,7 @@ def aggregate_logs_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def learn_lookups_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the routed logs into the lookup changelog; returns the current mapping per lookup and key."""
     use_utc(spark)
     lookups = TB.lookup_specs(spark, tables_dir)
     root = new_folder(spark, "lookups")
@@ -295,6 +304,7 @@ def learn_lookups_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream all logs into running sum_b windows (lateness rule applied); returns the final totals per key."""
     use_utc(spark)
     root = new_folder(spark, "sum-windows")
     start_sum_windows(table_stream(spark, tables_dir), S.SUM_B, f"{root}/changelogs", f"{root}/checkpoint")
