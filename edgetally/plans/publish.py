@@ -150,9 +150,8 @@ def changelog_rows(metric_table: DataFrame, lo_ms: int | None = None, hi_ms: int
         rows = rows.filter(ms >= F.lit(lo_ms))
     if hi_ms is not None:
         rows = rows.filter(ms <= F.lit(hi_ms))
-    series = F.concat(F.col("measurement"), F.lit(","),
-                      F.array_join(F.transform("tags", lambda t: F.concat(t["key"], F.lit("="), t["value"], F.lit(","))),
-                                   ""))
+    pairs = F.transform("tags", lambda t: F.concat(t["key"], F.lit("="), t["value"], F.lit(",")))
+    series = F.concat(F.col("measurement"), F.lit(","), F.array_join(pairs, ""))
     return rows.select(
         "measurement", series.alias("series"), "tags", "window_start", ms.alias("window_start_ms"),
         F.when(F.col("action") == "count", F.col("n")).when(F.col("action") == "sum", F.col("total"))
