@@ -35,3 +35,18 @@ def test_time_range_reaches_scan(spark, sf001):
 def test_scan_reads_only_needed_columns(spark, sf001):
     plan = _plan(jobs.windowed_count(spark, sf001))
     assert "ReadSchema: struct<value:string>" in plan
+
+
+def _final_plan(df) -> str:
+    df.collect()
+    return _plan(df).split("+- == Initial Plan ==")[0]
+
+
+def test_parse_counts_in_final_plans(spark, sf001):
+    # The main parse is the only from_json carrying a corrupt-record column.
+    marker = "columnNameOfCorruptRecord"
+    assert _final_plan(jobs.route_rate(spark, sf001)).count(marker) == 1
+    assert _final_plan(jobs.multi_metric(spark, sf001)).count(marker) == 1
+    enriched = _final_plan(jobs.enriched_count_pssc(spark, sf001))
+    assert enriched.count(marker) == 2
+    assert "ReusedExchange" in enriched
