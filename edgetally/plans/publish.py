@@ -20,6 +20,7 @@ from edgetally import specs as S
 from edgetally.operators import changelog as C
 from edgetally.operators.enrich import enrich_tags
 from edgetally.operators.export import render
+from edgetally.session import checkpoint_root
 from edgetally.sinks.stores import DocumentStore, PointStore, version_at
 
 MINUTE_MS = 60_000
@@ -96,6 +97,7 @@ def publish_recent(spark: SparkSession, updates: DataFrame, lookup_updates: Data
     computation; the write version is ``now_ms``, so a later publish wins.
     """
     lo, hi = recent_range(now_ms, lookback_ms)
+    checkpoint_root(spark)
     rows = publish_rows(updates, lookup_updates, metrics, lookups, lo, hi).checkpoint()
     write_sinks(rows, points, documents, version=version_at(now_ms))
     return rows.select(*PUBLISH_COLUMNS)
@@ -121,6 +123,7 @@ def backfill(spark: SparkSession, updates: DataFrame, lookup_updates: DataFrame,
         rows.write.partitionBy("chunk").parquet(stage)
         rows = spark.read.parquet(stage)
     else:
+        checkpoint_root(spark)
         rows = rows.checkpoint()
     if points is not None or documents is not None:
         for c in range(0, span_ms // chunk_ms + 1):
@@ -131,6 +134,7 @@ def backfill(spark: SparkSession, updates: DataFrame, lookup_updates: DataFrame,
 def multi_sink(spark: SparkSession, rows: DataFrame, points: PointStore | None,
                documents: DocumentStore | None, version: int | None = None) -> DataFrame:
     """Send one computed result to the enabled sinks; report rows sent per sink."""
+    checkpoint_root(spark)
     rows = rows.checkpoint()
     n = rows.count()
     write_sinks(rows, points, documents, version)

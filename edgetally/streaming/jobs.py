@@ -43,7 +43,7 @@ from edgetally.operators import metrics as M
 from edgetally.operators import monitor as MON
 from edgetally.operators import parse as P
 from edgetally.operators import quality as Q
-from edgetally.session import new_folder, use_utc
+from edgetally.session import checkpoint_root, new_folder, use_utc
 from edgetally.sinks import changelog as CL
 from edgetally.sources import tables as TB
 
@@ -330,6 +330,7 @@ def start_publisher(spark: SparkSession, tables_dir: str, points_folder: str, do
     from edgetally.sinks.stores import DocumentStore, PointStore, version_at
 
     use_utc(spark)
+    checkpoint_root(spark)
     metrics, lookups = TB.metric_specs(spark, tables_dir), TB.lookup_specs(spark, tables_dir)
     points, documents = PointStore(points_folder), DocumentStore(documents_folder)
     ticks = spark.readStream.format("rate").option("rowsPerSecond", 1).load()
