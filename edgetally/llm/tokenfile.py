@@ -52,7 +52,7 @@ class _Model:
 
     def _divide(self) -> None:
         share = self.hits / self.hits.sum(1, keepdims=True)
-        two, one = (np.maximum(1, (share[:, k] * (1 << SHARE_BITS)).astype(np.int64)) for k in (0, 1))
+        two, one = (1 + (share[:, k] * ((1 << SHARE_BITS) - 3)).astype(np.int64) for k in (0, 1))  # none may be empty
         self.shares = np.stack([two, one, (1 << SHARE_BITS) - two - one])
 
     def predict(self) -> None:

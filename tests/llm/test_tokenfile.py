@@ -18,6 +18,12 @@ def test_codes_decode_to_the_same_ids():
             assert (tokenfile.decode_ids(tokenfile.encode_ids(ids), n) == ids).all()
 
 
+def test_one_id_over_and_over():
+    for n in (500, 20_000):
+        ids = np.r_[np.full(n, 7), 3, np.full(n, 7)]
+        assert (tokenfile.decode_ids(tokenfile.encode_ids(ids), len(ids)) == ids).all()
+
+
 def test_repeated_passages_are_coded_in_few_bits():
     ids = np.tile(np.random.default_rng(11).integers(0, 50_000, 500), 400)
     assert len(tokenfile.encode_ids(ids)) < len(ids) / 2
