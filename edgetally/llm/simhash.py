@@ -167,13 +167,12 @@ def near_links(values: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
             node = np.searchsorted(first, held.view(np.uint64), "right") - 1
             for own in np.unique(node):
                 mine, other = held[node == own], partners[own]
-                yield pd.DataFrame({"low": np.repeat(np.minimum(other, own), len(mine)),
-                                    "high": np.repeat(np.maximum(other, own), len(mine)),
-                                    "own": own, "fingerprint": np.tile(mine, len(other))})
+                yield pd.DataFrame({"low": np.minimum(other, own), "high": np.maximum(other, own), "own": own,
+                                    "held": mine.tobytes()})
 
     def joined(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
         low, high = key
-        sides = [np.sort(frame.loc[frame["own"] == k, "fingerprint"].to_numpy(np.int64).view(np.uint64))
+        sides = [np.sort(np.frombuffer(b"".join(frame.loc[frame["own"] == k, "held"]), np.uint64))
                  for k in dict.fromkeys((low, high))]
         a, b = sides[0], sides[-1]
         every = np.concatenate(sides)
@@ -183,7 +182,7 @@ def near_links(values: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
         linked = np.flatnonzero(root != np.arange(len(every)))
         return pd.DataFrame({"a": every[linked].view(np.int64), "b": every[root[linked]].view(np.int64)})
 
-    return (values.select("fingerprint").mapInPandas(dealt, "low int, high int, own int, fingerprint long")
+    return (values.select("fingerprint").mapInPandas(dealt, "low int, high int, own int, held binary")
             .groupBy("low", "high").applyInPandas(joined, "a long, b long"))
 
 
