@@ -32,12 +32,14 @@ _LOW = np.uint64(0xFFFFFFFF)
 
 
 class _Model:
-    """What encoder and decoder both know before each step."""
+    """What encoder and decoder both know before each step.
+
+    The tables of orders 1 and 2 hold, for each context, four times the id last seen plus how often in a row (3 at
+    most) it was right."""
 
     def __init__(self, lanes: int):
-        self.one, self.two = np.zeros(IDS, np.int64), np.zeros(IDS << 2, np.int64)
-        self.trust_one, self.trust_two = np.zeros(IDS, np.int64), np.zeros(IDS << 2, np.int64)
-        self.last, self.before = np.zeros(lanes, np.int64), np.zeros(lanes, np.int64)
+        self.one, self.two = np.zeros(IDS, np.int32), np.zeros(IDS << 2, np.int32)
+        self.last, self.before = np.zeros(lanes, np.int32), np.zeros(lanes, np.int32)
         self.hits = np.tile([1.0, 1.0, 6.0], (32, 1))
         self.counts, self.fresh, self.steps = np.zeros(IDS, np.int64), [], 0
         self._spread()
@@ -46,27 +48,28 @@ class _Model:
     def _spread(self) -> None:
         """Order-0 frequencies: one for every id, the rest by what was seen."""
         total, rest = self.counts.sum(), (1 << FREQUENCY_BITS) - IDS
-        self.frequency = 1 + (self.counts * rest // total if total else np.full(IDS, rest // IDS))
-        self.above = np.cumsum(self.frequency)
-        self.below = self.above - self.frequency
+        frequency = 1 + (self.counts * rest // total if total else np.full(IDS, rest // IDS))
+        self.below = (np.cumsum(frequency) - frequency).astype(np.int32)
+        self.frequency = frequency.astype(np.int32)
 
     def _divide(self) -> None:
         share = self.hits / self.hits.sum(1, keepdims=True)
-        two, one = (1 + (share[:, k] * ((1 << SHARE_BITS) - 3)).astype(np.int64) for k in (0, 1))  # none may be empty
+        two, one = (1 + (share[:, k] * ((1 << SHARE_BITS) - 3)).astype(np.int32) for k in (0, 1))  # none may be empty
         self.shares = np.stack([two, one, (1 << SHARE_BITS) - two - one])
 
     def predict(self) -> None:
-        self.context = (self.before * 40503 + self.last * 2654435) & ((IDS << 2) - 1)
-        self.by_two, self.by_one = self.two[self.context], self.one[self.last]
-        self.state = (self.trust_two[self.context] * 4 + self.trust_one[self.last]) * 2 + (self.by_two == self.by_one)
+        self.context = (self.before * 40503 + self.last * 30011) & ((IDS << 2) - 1)
+        self.held_two, self.held_one = self.two[self.context], self.one[self.last]
+        self.by_two, self.by_one = self.held_two >> 2, self.held_one >> 2
+        self.state = ((self.held_two & 3) * 4 + (self.held_one & 3)) * 2 + (self.by_two == self.by_one)
         self.share_two, self.share_one, self.share_zero = self.shares[:, self.state]
 
     def learn(self, ids: np.ndarray) -> None:
         hit_two, hit_one = ids == self.by_two, ids == self.by_one
-        self.trust_two[self.context] = np.where(hit_two, np.minimum(self.trust_two[self.context] + 1, 3), 0)
-        self.trust_one[self.last] = np.where(hit_one, np.minimum(self.trust_one[self.last] + 1, 3), 0)
-        self.two[self.context], self.one[self.last] = ids, ids
-        outcome = np.where(hit_two, 0, np.where(hit_one, 1, 2))
+        fresh = ids << 2
+        self.two[self.context] = np.where(hit_two, np.minimum(self.held_two + 1, fresh | 3), fresh)
+        self.one[self.last] = np.where(hit_one, np.minimum(self.held_one + 1, fresh | 3), fresh)
+        outcome = np.where(hit_two, 0, 2 - hit_one)
         self.hits = self.hits * 0.98 + np.bincount(self.state * 3 + outcome, minlength=96).reshape(32, 3)
         self._divide()
         self.before, self.last = self.last, ids
@@ -102,7 +105,7 @@ def encode_ids(ids: np.ndarray) -> bytes:
     if not n:
         return b""
     lanes, steps = _layout(n)
-    spare = np.zeros(lanes * steps, np.int64)
+    spare = np.zeros(lanes * steps, np.int32)
     # Lane i holds a run of neighbouring ids; lanes that are one shorter come last.
     longer = n - lanes * (steps - 1)
     spare.reshape(lanes, steps)[:longer] = ids[:longer * steps].reshape(longer, steps)
@@ -139,24 +142,24 @@ def encode_ids(ids: np.ndarray) -> bytes:
 def decode_ids(code: bytes, n: int) -> np.ndarray:
     """The n ids of a block."""
     if not n:
-        return np.zeros(0, np.int64)
+        return np.zeros(0, np.int32)
     lanes, steps = _layout(n)
     longer = n - lanes * (steps - 1)
     words = np.frombuffer(code, "<u4").astype(np.uint64)
     window, at = (words[:lanes] << _WORD) | words[lanes:2 * lanes], 2 * lanes
     model, shift = _Model(lanes), np.uint64(SHARE_BITS + FREQUENCY_BITS)
     low, size = np.zeros(lanes, np.uint64), np.full(lanes, ~np.uint64(0))
-    out, known, symbols = np.zeros((steps, lanes), np.int64), None, None
+    out, known, symbols = np.zeros((steps, lanes), np.int32), None, None
     for step in range(steps):
         if step == steps - 1 and longer < lanes:
             model.keep(longer)
         k = len(model.last)
         model.predict()
         if known is not model.frequency:
-            known, symbols = model.frequency, np.repeat(np.arange(IDS), model.frequency)
+            known, symbols = model.frequency, np.repeat(np.arange(IDS, dtype=np.int32), model.frequency)
         two, one, zero = model.share_two, model.share_one, model.share_zero
         part = size[:k] >> shift
-        value = ((window[:k] - low[:k]) // part).astype(np.int64)
+        value = ((window[:k] - low[:k]) // part).astype(np.int32)
         rest = value - ((two + one) << FREQUENCY_BITS)
         is_two, coded = value < two << FREQUENCY_BITS, rest >= 0
         now = np.where(is_two, model.by_two, model.by_one)
