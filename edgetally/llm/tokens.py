@@ -35,16 +35,20 @@ class _Unsafe(Exception):
 
 
 class _Memo(dict):
-    """Little-endian 32-bit ids per piece; a full memo starts anew, so memory stays bounded."""
+    """Little-endian 32-bit ids per piece.  A full memo becomes the old one and a new one starts with what is used
+    again, so memory stays bounded and frequent pieces stay at hand."""
 
     def __init__(self, encode, most: int):
         super().__init__()
-        self.encode, self.most = encode, most
+        self.encode, self.most, self.old = encode, most, {}
 
     def __missing__(self, piece: str) -> bytes:
-        ids = self.encode(piece)
+        ids = self.old.get(piece)
+        if ids is None:
+            ids = self.encode(piece)
         if len(piece) <= 64:
             if len(self) >= self.most:
+                self.old = dict(self)
                 self.clear()
             self[piece] = ids
         return ids
@@ -53,7 +57,7 @@ class _Memo(dict):
 class TextEncoder:
     """Encodes texts with the tokenizer in ``path``; special token strings in a text are ordinary text."""
 
-    def __init__(self, path: str, memo_pieces: int = 800_000):
+    def __init__(self, path: str, memo_pieces: int = 700_000):
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_file(path)
@@ -63,7 +67,10 @@ class TextEncoder:
         self._spaced = _Memo(self._encode_spaced, memo_pieces)
 
     def _encode_word(self, word: str) -> bytes:
-        letters = word.encode().decode("latin-1").translate(_LETTERS)
+        if word.isascii() and word.isprintable():
+            letters = word.replace(" ", chr(_LETTERS[32]))
+        else:
+            letters = word.encode().decode("latin-1").translate(_LETTERS)
         return array("I", [token.id for token in self._tokenize(letters)]).tobytes()
 
     def _encode(self, piece: str) -> bytes:
