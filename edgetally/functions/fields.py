@@ -6,6 +6,8 @@ whole-stage code generation; no Python touches a record.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,7 +28,8 @@ LOG_FIELDS = {
     "ttms": "ttms",
 }
 
-CORRUPT = "_corrupt_record"
+# Follows every message in the text that is parsed, so anything after the message's object shows.
+END_FIELD = "_edgetally_end"
 
 # Largest epoch millisecond a Spark TIMESTAMP can hold (microseconds in a long).
 MAX_EPOCH_MS = 9_223_372_036_854_775
@@ -40,44 +43,35 @@ def column_name(field: str) -> str:
     return LOG_FIELDS.get(field, field.replace("@", "at_").replace(".", "_"))
 
 
-def text_schema(fields) -> T.StructType:
-    """All-string parse schema: every field is kept as its text.
-
-    Strings come back unchanged, numbers and booleans as their JSON text,
-    arrays and objects as compact JSON, and a repeated key keeps its last
-    value.  The corrupt-record column marks messages that are not objects.
-    """
-    return T.StructType(
-        [T.StructField(f, T.StringType()) for f in fields] + [T.StructField(CORRUPT, T.StringType())]
-    )
-
-
 def parse_object(value: Column, fields) -> Column:
-    return F.from_json(
-        value, text_schema(fields), {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
-    )
-
-
-def is_object(parsed: Column) -> Column:
-    """True when the message parsed as one JSON object."""
-    return parsed.isNotNull() & parsed[CORRUPT].isNull()
+    """The message as an array: its object, then an end mark.
 
+    Every field is read as text: strings come back unchanged, numbers and booleans as text, arrays and objects as
+    compact JSON, and a repeated key keeps its last value.  Only plain JSON is accepted: no single quotes, no NaN."""
+    row = T.StructType([T.StructField(f, T.StringType()) for f in [*fields, END_FIELD]])
+    marked = F.concat(F.lit("["), value, F.lit(f',{{"{END_FIELD}":"1"}}]'))
+    return F.from_json(marked, T.ArrayType(row), {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
 
-def number_text(text: Column) -> Column:
-    """Give a fractional JSON number back its plain decimal text.
 
-    The JSON reader prints doubles of 1e7 and more, and below 1e-3, in
-    scientific form (1747008046781.5 becomes 1.7470080467815E12, 0.0001
-    becomes 1.0E-4).  For magnitudes that JSON writers print plainly (below
-    1e16 and from 1e-4) the digits are exact, so the plain text is recovered
-    through a decimal, keeping one fractional digit at least.  Other texts
-    pass unchanged.
-    """
-    sci = text.rlike(r"^-?[1-9]\.[0-9]+E(-4|[7-9]|1[0-5])$")
-    plain = text.try_cast("decimal(38,18)").cast("string")
-    plain = F.regexp_replace(plain, r"0+$", "")
-    plain = F.when(plain.endswith("."), F.concat(plain, F.lit("0"))).otherwise(plain)
-    return F.when(text.contains("E") & sci, plain).otherwise(text)
+def is_object(parsed: Column) -> Column:
+    """True when the message is one JSON object and nothing else."""
+    return F.coalesce((F.size(parsed) == 2) & parsed[0].isNotNull() & parsed[1][END_FIELD].isNotNull(), F.lit(False))
+
+
+def field_text(parsed: Column, value: Column, field: str) -> Column:
+    """A field's text, numbers as the message writes them.
+
+    The JSON reader prints fractional numbers anew (``1.50`` as 1.5, ``1e3`` as 1000.0).  For text of that form only,
+    the last value of the field in the message that equals it is looked up: a string stays as it is, a number gets
+    the text it has there."""
+    text = parsed[0][field]
+    pattern = '"' + re.escape(field) + r'"\s*:\s*("(?:[^"\\]|\\.)*"|-?[0-9][0-9.eE+-]*)'
+    written = F.filter(F.regexp_extract_all(value, F.lit(pattern), F.lit(1)), lambda found: F.when(
+        found.startswith('"'), found == F.concat(F.lit('"'), text, F.lit('"'))).otherwise(
+        found.try_cast("double") == text.try_cast("double")))
+    last = F.try_element_at(written, F.lit(-1))
+    printed = text.rlike(r"^-?[0-9]+(\.[0-9]+)?(E-?[0-9]+)?$") & text.rlike("[.E]")
+    return F.when(printed & ~F.coalesce(last.startswith('"'), F.lit(True)), last).otherwise(text)
 
 
 def to_long(text: Column) -> Column:

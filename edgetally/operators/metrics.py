@@ -218,30 +218,28 @@ def windowed_ratio(timed: DataFrame, tags: Sequence[str], field: str) -> DataFra
     )
 
 
-def latest_lookup(pairs: DataFrame) -> DataFrame:
-    """Last value per ``(lookup_name, lookup_key)`` by arrival order.
-
-    Order is ``(broker_time, topic_partition, msg_offset)``, which is total up
-    to repeated deliveries of one message, and those carry the same value.
-    ``max_by`` aggregates partially before the shuffle, so a hot key costs one
-    row per task.  The name is returned from an aggregate output: a filter on
-    it (one lookup per enrichment hop) then stays above the aggregation, and
-    every hop reuses the same exchange instead of learning the lookups again.
-    """
-    order = F.struct("broker_time", "topic_partition", "msg_offset")
-    agg = pairs.groupBy("lookup_name", "lookup_key").agg(
-        F.max_by("lookup_value", order).alias("lookup_value"), F.max("lookup_name").alias("_name"))
-    return agg.select(F.col("_name").alias("lookup_name"), "lookup_key", "lookup_value")
-
-
 def latest_pairs(pairs: DataFrame) -> DataFrame:
     """Per ``(lookup_name, lookup_key)``, the last pair by arrival order with its position.
 
-    The rows a lookup changelog keeps: value plus ``broker_time``,
-    ``topic_partition`` and ``msg_offset``, so later writes can be ordered
-    against it.
-    """
+    Order is ``(broker_time, topic_partition, msg_offset)`` of a message's first arrival, so a repeated delivery
+    changes nothing.  Inside a partition the highest offset is the newest message.  So a hash aggregation first keeps,
+    for each key, value and partition, the highest offset and its earliest arrival, both in one number: the offset
+    in the high digits, less the arrival.  The last pair is then chosen among those few rows.  The name is returned
+    from an aggregate output: a filter on it (one lookup per enrichment hop) stays above the aggregation, and every
+    hop reuses the same exchange."""
+    scale = F.lit(10**17).cast("decimal(18,0)")
+    place = F.col("msg_offset").cast("decimal(19,0)") * scale - F.unix_micros("broker_time").cast("decimal(19,0)")
+    newest = pairs.groupBy("lookup_name", "lookup_key", "lookup_value", "topic_partition").agg(
+        F.max("msg_offset").alias("msg_offset"), F.max(place).alias("place"))
+    arrival = (F.col("msg_offset").cast("decimal(19,0)") * scale - F.col("place")).cast("bigint")
+    newest = newest.withColumn("broker_time", F.timestamp_micros(arrival))
     order = F.struct("broker_time", "topic_partition", "msg_offset")
-    latest = pairs.groupBy("lookup_name", "lookup_key").agg(
-        F.max_by(F.struct("lookup_value", "broker_time", "topic_partition", "msg_offset"), order).alias("p"))
-    return latest.select("lookup_name", "lookup_key", "p.*")
+    latest = newest.groupBy("lookup_name", "lookup_key").agg(
+        F.max_by(F.struct("lookup_value", "broker_time", "topic_partition", "msg_offset"), order).alias("p"),
+        F.max("lookup_name").alias("_name"))
+    return latest.select(F.col("_name").alias("lookup_name"), "lookup_key", "p.*")
+
+
+def latest_lookup(pairs: DataFrame) -> DataFrame:
+    """``(lookup_name, lookup_key, lookup_value)``: the last value per key; see ``latest_pairs``."""
+    return latest_pairs(pairs).select("lookup_name", "lookup_key", "lookup_value")

@@ -29,7 +29,7 @@ def with_fields(logs: DataFrame, fields: Iterable[str]) -> DataFrame:
     """
     wanted = list(dict.fromkeys(fields))
     parsed = logs.withColumn(PARSED, FF.parse_object(F.col("value"), wanted))
-    cols = [FF.number_text(F.col(PARSED)[f]).alias(FF.column_name(f)) for f in wanted]
+    cols = [FF.field_text(F.col(PARSED), F.col("value"), f).alias(FF.column_name(f)) for f in wanted]
     # The fields leave through a one-element generator.  Filters on them
     # cannot be pushed below it, so the optimizer never copies the JSON parse
     # into a filter condition: every message is parsed exactly once.

@@ -92,10 +92,13 @@ def lookup_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rejected_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Dead-letter table: every parse, time, tag, measure or lookup failure with its raw message."""
+    """Write every parse, time, tag, measure or lookup failure with its raw message to a quarantine table, and read it."""
     logs = _logs(spark, tables_dir)
     rejects = Q.rejected_records(logs, TB.metric_specs(spark, tables_dir), TB.lookup_specs(spark, tables_dir))
-    return rejects.select(*Q.REJECT_COLUMNS)
+    rejects = rejects.select(*Q.REJECT_COLUMNS)
+    folder = new_folder(spark, "quarantine")
+    rejects.write.parquet(folder)
+    return spark.read.schema(rejects.schema).parquet(folder)
 
 
 def reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

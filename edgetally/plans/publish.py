@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +21,8 @@ from edgetally.operators import changelog as C
 from edgetally.operators.enrich import enrich_tags
 from edgetally.operators.export import render
 from edgetally.session import checkpoint_root
-from edgetally.sinks.stores import DocumentStore, PointStore, version_at
+from edgetally.sinks.http import HttpDocuments, HttpPoints
+from edgetally.sinks.stores import DocumentStore, PointStore, next_version
 
 MINUTE_MS = 60_000
 HOUR_MS = 3_600_000
@@ -70,7 +71,7 @@ def recent_range(now_ms: int, lookback_ms: int = 10 * MINUTE_MS) -> tuple[int, i
     return floor_minute(now_ms - lookback_ms), floor_minute(now_ms)
 
 
-def write_sinks(rows: DataFrame, points: PointStore | None, documents: DocumentStore | None,
+def write_sinks(rows: DataFrame, points: PointStore | HttpPoints | None, documents: DocumentStore | HttpDocuments | None,
                 version: int | None = None) -> None:
     """Write the rows to each enabled sink; the two writes run as concurrent Spark jobs."""
     tasks = []
@@ -89,23 +90,24 @@ def write_sinks(rows: DataFrame, points: PointStore | None, documents: DocumentS
 
 def publish_recent(spark: SparkSession, updates: DataFrame, lookup_updates: DataFrame,
                    metrics: Sequence[S.Metric], lookups: Sequence[S.Lookup], now_ms: int,
-                   points: PointStore | None = None, documents: DocumentStore | None = None,
+                   points: PointStore | HttpPoints | None = None, documents: DocumentStore | HttpDocuments | None = None,
                    lookback_ms: int = 10 * MINUTE_MS) -> DataFrame:
     """One periodic publish at ``now_ms``: render the recent windows and send them.
 
     The rows are checkpointed first, so both sinks and the caller see one
-    computation; the write version is ``now_ms``, so a later publish wins.
+    computation.  Each run writes a version of its own, so a later publish wins,
+    also one for the same ``now_ms`` after a correction.
     """
     lo, hi = recent_range(now_ms, lookback_ms)
     checkpoint_root(spark)
     rows = publish_rows(updates, lookup_updates, metrics, lookups, lo, hi).checkpoint()
-    write_sinks(rows, points, documents, version=version_at(now_ms))
+    write_sinks(rows, points, documents, version=next_version())
     return rows.select(*PUBLISH_COLUMNS)
 
 
 def backfill(spark: SparkSession, updates: DataFrame, lookup_updates: DataFrame,
              metrics: Sequence[S.Metric], lookups: Sequence[S.Lookup], now_ms: int,
-             points: PointStore | None = None, documents: DocumentStore | None = None,
+             points: PointStore | HttpPoints | None = None, documents: DocumentStore | HttpDocuments | None = None,
              span_ms: int = 24 * HOUR_MS, chunk_ms: int = HOUR_MS, stage: str | None = None) -> DataFrame:
     """Republish ``[floor(now) - span, floor(now)]`` once, chunk by chunk, newest first.
 
@@ -121,18 +123,18 @@ def backfill(spark: SparkSession, updates: DataFrame, lookup_updates: DataFrame,
     rows = rows.withColumn("chunk", chunk)
     if stage is not None:
         rows.write.partitionBy("chunk").parquet(stage)
-        rows = spark.read.parquet(stage)
+        rows = spark.read.schema(rows.schema).parquet(stage)
     else:
         checkpoint_root(spark)
         rows = rows.checkpoint()
     if points is not None or documents is not None:
         for c in range(0, span_ms // chunk_ms + 1):
-            write_sinks(rows.filter(F.col("chunk") == c), points, documents, version=version_at(now_ms, c))
+            write_sinks(rows.filter(F.col("chunk") == c), points, documents, version=next_version())
     return rows.select(*PUBLISH_COLUMNS, "chunk")
 
 
-def multi_sink(spark: SparkSession, rows: DataFrame, points: PointStore | None,
-               documents: DocumentStore | None, version: int | None = None) -> DataFrame:
+def multi_sink(spark: SparkSession, rows: DataFrame, points: PointStore | HttpPoints | None,
+               documents: DocumentStore | HttpDocuments | None, version: int | None = None) -> DataFrame:
     """Send one computed result to the enabled sinks; report rows sent per sink."""
     checkpoint_root(spark)
     rows = rows.checkpoint()
@@ -142,18 +144,13 @@ def multi_sink(spark: SparkSession, rows: DataFrame, points: PointStore | None,
     return spark.createDataFrame(sent, "sink string, records bigint")
 
 
-def changelog_rows(metric_table: DataFrame, lo_ms: int | None = None, hi_ms: int | None = None) -> DataFrame:
+def changelog_rows(rows: DataFrame) -> DataFrame:
     """Rows of an engine changelog (``read_metric_changelog``) in the shape the renderer takes.
 
     Counts and sums become ``long_value``, means ``double_value``; ``series``
     is the raw ``name,tag=value,...,`` identity of the row.
     """
     ms = F.unix_millis("window_start")
-    rows = metric_table
-    if lo_ms is not None:
-        rows = rows.filter(ms >= F.lit(lo_ms))
-    if hi_ms is not None:
-        rows = rows.filter(ms <= F.lit(hi_ms))
     pairs = F.transform("tags", lambda t: F.concat(t["key"], F.lit("="), t["value"], F.lit(",")))
     series = F.concat(F.col("measurement"), F.lit(","), F.array_join(pairs, ""))
     return rows.select(
@@ -168,7 +165,8 @@ def publish_from_changelogs(spark: SparkSession, changelog_root: str, metrics: S
     """Rendered rows of windows in ``[lo_ms, hi_ms]`` from the engine's own metric and lookup changelogs."""
     from edgetally.sinks import changelog as CL
 
-    rows = changelog_rows(CL.read_metric_changelog(spark, changelog_root), lo_ms, hi_ms)
+    start, end = (datetime(1970, 1, 1, tzinfo=timezone.utc) + timedelta(milliseconds=ms) for ms in (lo_ms, hi_ms))
+    rows = changelog_rows(CL.read_metric_changelog(spark, changelog_root, start, end))
     current = CL.read_lookup_changelog(spark, changelog_root)
     rendered = render(enrich_tags(rows, metrics, {lk.name: lk for lk in lookups}, current))
     return rendered.select(*PUBLISH_COLUMNS, "window_start_ms")

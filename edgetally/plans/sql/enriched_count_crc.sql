@@ -39,15 +39,17 @@ timed AS (
     WHERE raw_ms BETWEEN 0 AND 9223372036854775
 ),
 latest AS (
-    -- Last value per lookup key by arrival order.
-    SELECT lookup_name, lookup_key, arg_max(lookup_value, (broker_time, topic_partition, msg_offset)) AS lookup_value
+    -- Last value per lookup key by a message's first arrival.
+    SELECT lookup_name, lookup_key, arg_max(lookup_value, (arrival, topic_partition, msg_offset)) AS lookup_value
     FROM (
         SELECT 'phn_to_cachegroup' AS lookup_name, phn AS lookup_key, cachegroup AS lookup_value,
-               broker_time, topic_partition, msg_offset
+               min(broker_time) OVER message AS arrival, topic_partition, msg_offset
         FROM timed WHERE phn IS NOT NULL AND cachegroup IS NOT NULL
+        WINDOW message AS (PARTITION BY topic_partition, msg_offset)
         UNION ALL
-        SELECT 'cachegroup_to_cdn', cachegroup, cdn, broker_time, topic_partition, msg_offset
+        SELECT 'cachegroup_to_cdn', cachegroup, cdn, min(broker_time) OVER message, topic_partition, msg_offset
         FROM timed WHERE cachegroup IS NOT NULL AND cdn IS NOT NULL
+        WINDOW message AS (PARTITION BY topic_partition, msg_offset)
     )
     GROUP BY lookup_name, lookup_key
 ),

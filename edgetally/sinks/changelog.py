@@ -1,94 +1,84 @@
 """Versioned metric and lookup changelogs on Parquet.
 
 One changelog per metric and per lookup: every version is its own folder,
-partitioned by name inside (``version=<v>/measurement=<name>``), so a reader
-can prune to one metric and a version is written once (a micro-batch
-replayed after a restart finds it complete and skips it; see
-``sinks.files``).  Readers keep the highest version per key.
+partitioned by name inside, so a reader can prune to one metric and a version
+is written once (a micro-batch replayed after a restart finds it complete and
+skips it; see ``sinks.files``).  Readers keep the highest version per key.
 """
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgetally.functions.numeric import exact_total
-from edgetally.sinks.files import write_once
+from edgetally.operators.metrics import latest_pairs
+from edgetally.sinks.files import read_committed, write_once
 
 METRIC_COLUMNS = ("measurement", "action", "tags", "window_start", "n", "total", "value")
+METRIC_SCHEMA = ("action string, tags array<struct<key:string,value:string>>, window_start timestamp, n bigint, "
+                 "total bigint, version bigint, attempt bigint, window_date date, measurement string")
+PAIR_SCHEMA = ("lookup_key string, lookup_value string, broker_time timestamp, topic_partition int, msg_offset bigint, "
+               "version bigint, attempt bigint, lookup_name string")
 
 
-def _write(df: DataFrame, path: str, name_col: str, version: int) -> None:
-    target = f"{path}/version={int(version)}"
-    write_once(df.sparkSession, target, lambda w: w.parquet(target), df.write.partitionBy(name_col))
+def _write(df: DataFrame, path: str, names: list[str], version: int) -> None:
+    write_once(df.sparkSession, f"{path}/version={int(version)}", lambda w, to: w.parquet(to), df.write.partitionBy(*names))
 
 
 def write_metric_changelog(metrics: DataFrame, root: str, version: int) -> None:
     """Write metric rows ``(measurement, action, tags, window_start, n, total, ...)`` as one version.
 
-    An optional ``seal_ms`` column splits a window's running totals into
-    parts that are final once sealed; readers add the parts up.
-    """
-    cols = ["measurement", "action", "tags", "window_start", "n", "total"]
-    if "seal_ms" in metrics.columns:
-        cols.append("seal_ms")
-    _write(metrics.select(*cols), f"{root.rstrip('/')}/metrics", "measurement", version)
-
-
-def read_metric_changelog(spark: SparkSession, root: str) -> DataFrame:
-    """Current metric table, the ``multi_metric`` columns."""
-    raw = spark.read.parquet(f"{root.rstrip('/')}/metrics")
-    if "seal_ms" not in raw.columns:
-        raw = raw.withColumn("seal_ms", F.lit(None).cast("bigint"))
-    key = ["measurement", "tags", "window_start", "seal_ms"]
-    latest = raw.groupBy(*key).agg(F.max_by(F.struct("action", "n", "total"), "version").alias("u"))
-    parts = latest.select("measurement", "tags", "window_start", "u.*")
-    total_hi = F.sum(F.shiftright("total", 32))
-    total_lo = F.sum(F.col("total").bitwiseAND(F.lit(0xFFFFFFFF)))
-    summed = parts.groupBy("measurement", "tags", "window_start").agg(
-        F.first("action").alias("action"), F.sum("n").alias("n"),
-        total_hi.alias("t_hi"), total_lo.alias("t_lo"),
-        F.count("total").alias("t_parts"), F.count(F.lit(1)).alias("parts"))
-    # A part whose exact sum left the 64-bit range stored null: keep null.
-    total = F.when((F.col("action") != "count") & (F.col("t_parts") == F.col("parts")),
-                   exact_total(F.col("t_hi"), F.col("t_lo")))
+    Rows lie in a folder per window date and metric, so a reader of recent windows opens only theirs."""
+    rows = metrics.select("measurement", "action", "tags", "window_start", "n", "total",
+                          F.to_date("window_start").alias("window_date"))
+    _write(rows, f"{root.rstrip('/')}/metrics", ["window_date", "measurement"], version)
+
+
+def _latest(spark: SparkSession, root: str, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
+    rows = read_committed(spark, f"{root.rstrip('/')}/metrics", METRIC_SCHEMA)
+    if start is not None:
+        rows = rows.where((F.col("window_date") >= F.to_date(F.lit(start))) & (F.col("window_start") >= F.lit(start)))
+    if end is not None:
+        rows = rows.where((F.col("window_date") <= F.to_date(F.lit(end))) & (F.col("window_start") <= F.lit(end)))
+    return rows.groupBy("measurement", "tags", "window_start").agg(
+        F.max_by(F.struct("action", "n", "total"), "version").alias("u"), F.max("version").alias("version"))
+
+
+def read_metric_changelog(spark: SparkSession, root: str, start: datetime | None = None,
+                          end: datetime | None = None) -> DataFrame:
+    """Current metric table, the ``multi_metric`` columns, of all windows or those that start in ``[start, end]``."""
+    latest = _latest(spark, root, start, end).select("measurement", "u.action", "tags", "window_start", "u.n", "u.total")
+    total = F.when(F.col("action") != "count", F.col("total"))
     value = (F.when(F.col("action") == "count", F.col("n").cast("double"))
              .when(F.col("action") == "sum", total.cast("double"))
              .otherwise(F.try_divide(total.cast("double"), F.col("n").cast("double"))))
-    return summed.select("measurement", "action", "tags", "window_start", "n", total.alias("total"),
-                         value.alias("value"))
+    return latest.select("measurement", "action", "tags", "window_start", "n", total.alias("total"), value.alias("value"))
 
 
 def write_lookup_changelog(pairs: DataFrame, root: str, version: int) -> None:
     """Write lookup pairs ``(lookup_name, lookup_key, lookup_value, broker_time, topic_partition, msg_offset)``."""
     cols = ["lookup_name", "lookup_key", "lookup_value", "broker_time", "topic_partition", "msg_offset"]
-    _write(pairs.select(*cols), f"{root.rstrip('/')}/lookups", "lookup_name", version)
+    _write(pairs.select(*cols), f"{root.rstrip('/')}/lookups", ["lookup_name"], version)
 
 
 def read_lookup_changelog(spark: SparkSession, root: str) -> DataFrame:
     """Current lookups: the last pair per key by arrival order."""
-    raw = spark.read.parquet(f"{root.rstrip('/')}/lookups")
-    order = F.struct("broker_time", "topic_partition", "msg_offset")
-    return raw.groupBy("lookup_name", "lookup_key").agg(F.max_by("lookup_value", order).alias("lookup_value"))
+    pairs = read_committed(spark, f"{root.rstrip('/')}/lookups", PAIR_SCHEMA)
+    return latest_pairs(pairs).select("lookup_name", "lookup_key", "lookup_value")
 
 
 def compact_metric_changelog(spark: SparkSession, root: str, target_root: str) -> int:
     """Write the current rows of a metric changelog as one version under ``target_root``.
 
-    Streaming writes one version folder per micro-batch; readers of the
-    compacted changelog scan one version instead of all of them and get the
-    same table.  The compacted rows carry the highest version read, so any
-    later version written to the new root still wins.  The old root is left
-    as it is.  Returns that version.
-    """
-    raw = spark.read.parquet(f"{root.rstrip('/')}/metrics")
-    if "seal_ms" not in raw.columns:
-        raw = raw.withColumn("seal_ms", F.lit(None).cast("bigint"))
-    top = raw.agg(F.max("version")).first()[0]
+    Streaming writes one version folder per micro-batch; readers of the compacted changelog scan one version instead
+    of all of them and get the same table.  It carries the highest version read, so any later version written to the
+    new root still wins.  The old root is left as it is.  Returns that version."""
+    latest = _latest(spark, root)
+    top = latest.agg(F.max("version")).first()[0]
     if top is None:
         raise ValueError(f"no versions under {root}")
-    key = ["measurement", "tags", "window_start", "seal_ms"]
-    latest = raw.groupBy(*key).agg(F.max_by(F.struct("action", "n", "total"), "version").alias("u"))
-    rows = latest.select("measurement", "u.action", "tags", "window_start", "u.n", "u.total", "seal_ms")
+    rows = latest.select("measurement", "u.action", "tags", "window_start", "u.n", "u.total")
     write_metric_changelog(rows, target_root, top)
     return int(top)

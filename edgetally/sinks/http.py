@@ -19,6 +19,7 @@ import gzip
 import json
 import urllib.request
 from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame
@@ -136,3 +137,37 @@ def write_kafka(df: DataFrame, bootstrap_servers: str, topic: str, compression:
     cols = [c for c in ("key", "value") if c in df.columns]
     (df.select(*cols).write.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
      .option("topic", topic).option("kafka.compression.type", compression).save())
+
+
+@dataclass(frozen=True)
+class HttpPoints:
+    """A point database behind HTTP, in place of a ``PointStore`` in the publishing jobs."""
+
+    url: str
+    database: str
+    retention_policy: str | None = None
+    transport: Transport | None = None
+
+    def create_database(self) -> None:
+        """Create the database; the server leaves an existing one as it is."""
+        send = self.transport or UrllibTransport()
+        status, text = send(f"{self.url.rstrip('/')}/query?q={quote(f'CREATE DATABASE "{self.database}"')}", b"", {})
+        if status >= 300:
+            raise IOError(f"creating the database refused with {status}: {text[:200]}")
+
+    def write(self, lines: DataFrame, version: int | None = None) -> None:
+        """Send the points; the server replaces those of the same series and time."""
+        self.create_database()
+        write_points_http(lines, self.url, self.database, self.retention_policy, transport=self.transport)
+
+
+@dataclass(frozen=True)
+class HttpDocuments:
+    """A document index behind HTTP, in place of a ``DocumentStore`` in the publishing jobs."""
+
+    url: str
+    index: str
+    transport: Transport | None = None
+
+    def write(self, docs: DataFrame, version: int | None = None) -> None:
+        upsert_documents_http(docs, self.url, self.index, transport=self.transport)

@@ -15,13 +15,13 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgetally.sinks.files import write_once
+from edgetally.sinks.files import read_committed, write_once
 
 DEFAULT_BATCH_SIZE = 25_000
 
 # series key, value and nanosecond time of one point line; the series key
 # may hold escaped spaces, the value and time never do.
-_LINE = r"^(.*) value=([^ ]*) ([0-9]+)$"
+_LINE = r"^(?s)(.*) value=([^ ]*) ([0-9]+)$"
 
 
 def next_version() -> int:
@@ -41,7 +41,7 @@ def _batch_path(folder: str, version: int) -> str:
 
 
 class PointStore:
-    """Time-series points as gzip line-protocol text; same series and time replaces."""
+    """Time-series points as gzip JSON rows of one line each, so a line break in a tag stays; same series and time replaces."""
 
     def __init__(self, folder: str):
         self.folder = folder.rstrip("/")
@@ -49,17 +49,16 @@ class PointStore:
     def write(self, lines: DataFrame, version: int | None = None) -> int:
         version = next_version() if version is None else version
         path = _batch_path(self.folder, version)
-        write_once(lines.sparkSession, path, lambda w: w.text(path),
+        write_once(lines.sparkSession, path, lambda w, to: w.json(to),
                    lines.select("line").write.option("compression", "gzip"))
         return version
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Current points: ``series_key, time_ns, line``."""
-        raw = spark.read.text(self.folder)
+        raw = read_committed(spark, self.folder, "line string, batch bigint", "json")
         parsed = raw.select(
-            F.regexp_extract("value", _LINE, 1).alias("series_key"),
-            F.regexp_extract("value", _LINE, 3).cast("bigint").alias("time_ns"),
-            F.col("value").alias("line"), "batch")
+            F.regexp_extract("line", _LINE, 1).alias("series_key"),
+            F.regexp_extract("line", _LINE, 3).cast("bigint").alias("time_ns"), "line", "batch")
         return parsed.groupBy("series_key", "time_ns").agg(
             F.max_by("line", F.struct("batch", "line")).alias("line"))
 
@@ -90,23 +89,23 @@ class DocumentStore:
         path = _batch_path(self.folder, version)
         writer = (self.checked(docs).write.option("compression", "gzip")
                   .option("maxRecordsPerFile", self.batch_size))
-        write_once(docs.sparkSession, path, lambda w: w.json(path), writer)
+        write_once(docs.sparkSession, path, lambda w, to: w.json(to), writer)
         return version
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Current documents: ``id, doc``."""
-        raw = spark.read.schema("id string, doc string, batch bigint").json(self.folder)
+        raw = read_committed(spark, self.folder, "id string, doc string, batch bigint", "json")
         return raw.groupBy("id").agg(F.max_by("doc", F.struct("batch", "doc")).alias("doc"))
 
 
 def forward_logs(messages: DataFrame, folder: str, version: int | None = None) -> str:
-    """Write message texts as gzip-compressed JSON lines, one message per line."""
+    """Write messages as gzip-compressed JSON lines with one field, ``value``: the message's text, line breaks included."""
     version = next_version() if version is None else version
     path = _batch_path(folder, version)
-    write_once(messages.sparkSession, path, lambda w: w.text(path),
+    write_once(messages.sparkSession, path, lambda w, to: w.json(to),
                messages.select("value").write.option("compression", "gzip"))
     return path
 
 
 def read_forwarded(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.text(folder).select("value")
+    return read_committed(spark, folder, "value string, batch bigint", "json").select("value")

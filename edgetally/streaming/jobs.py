@@ -21,12 +21,11 @@ stopped at any point resumes from its checkpoint without changing a result.
 
 Lateness.  A record is accepted unless it arrives more than 24 hours after
 its window ends, judged by its own arrival time, so acceptance does not
-depend on micro-batch boundaries.  State is bounded by arrival time, not by
-event time: each window group also carries a ``seal`` time, the window start
-itself, or for windows far ahead of the arrival clock, the arrival day plus
-a margin.  The watermark runs on that seal, so one record from a broken
-clock years ahead cannot expire every open window, and a sealed part of a
-far-future window is final; the changelog reader adds parts up.
+depend on micro-batch boundaries.  State is dropped by a watermark that
+follows arrival, not event time, so a broken clock years ahead cannot expire
+open windows.  It trails by as long as the source keeps messages, so a
+partition that lags loses nothing; should Spark ever report rows dropped by
+the watermark, the job fails.
 """
 
 from __future__ import annotations
@@ -45,18 +44,16 @@ from edgetally.operators import parse as P
 from edgetally.operators import quality as Q
 from edgetally.session import checkpoint_root, new_folder, use_utc
 from edgetally.sinks import changelog as CL
+from edgetally.sinks.files import read_committed, write_once
 from edgetally.sources import tables as TB
 
 LOG_SCHEMA = "topic_partition int, msg_offset bigint, broker_time timestamp, msg_key string, value string"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 DAY_MS = 86_400_000
-# Windows up to this far ahead of their arrival are ordinary; beyond it they
-# are sealed by arrival day.
-FUTURE_SLACK_MS = DAY_MS
-SEAL_MARGIN_MS = 2 * DAY_MS
-# Watermark delay on the seal: the accepted lateness, the future slack, the
-# seal margin and an hour for arrival-order skew between partitions.
-SEAL_DELAY = "73 hours"
+# How long the source keeps messages: no partition can lag by more.
+RETENTION_HOURS = 7 * 24
+FILES_PER_BATCH = 1000
+MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
 def use_rocksdb(spark: SparkSession) -> None:
@@ -71,18 +68,10 @@ def use_rocksdb(spark: SparkSession) -> None:
 
 # -- sources ------------------------------------------------------------------
 
-def file_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
-                    min_partitions: int | None = None) -> DataFrame:
-    """Log messages from Parquet files appearing under ``path`` (a folder or glob).
-
-    With ``min_partitions``, each micro-batch is spread round-robin over that
-    many tasks before parsing, for sources of a few large files.
-    """
-    reader = spark.readStream.schema(LOG_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    logs = reader.parquet(path).select(*TB.LOG_COLUMNS)
-    return logs.repartition(min_partitions) if min_partitions else logs
+def file_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
+    """Log messages from Parquet files appearing under ``path`` (a folder or glob), so many files a micro-batch."""
+    reader = spark.readStream.schema(LOG_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(path).select(*TB.LOG_COLUMNS)
 
 
 def kafka_log_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
@@ -109,8 +98,7 @@ def table_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = TB.table_path(tables_dir, "edge_logs")
     # A glob rather than the file itself: a file stream source wants a
     # folder or a pattern as its base.
-    cores = spark.sparkContext.defaultParallelism
-    return file_log_stream(spark, path[:-1] + "[" + path[-1] + "]", min_partitions=2 * cores)
+    return file_log_stream(spark, path[:-1] + "[" + path[-1] + "]")
 
 
 def _run(writer, checkpoint: str, available_now: bool = True, processing_time: str | None = None):
@@ -119,23 +107,41 @@ def _run(writer, checkpoint: str, available_now: bool = True, processing_time: s
     query = writer.start()
     if available_now:
         query.awaitTermination()
+        refuse_drops(query)
     return query
 
 
-# -- transformations shared with batch ------------------------------------------
+def refuse_drops(query) -> None:
+    """Raise if the watermark made a query drop rows: its result would be incomplete."""
+    dropped = sum(int(op["numRowsDroppedByWatermark"]) for p in query.recentProgress for op in p["stateOperators"])
+    if dropped:
+        raise RuntimeError(f"{dropped} records came later than the watermark allows; raise the retention")
+
+
+def _publish_metrics(spark: SparkSession, metrics: Sequence[S.Metric], changelog_root: str):
+    """Write each micro-batch's running totals as one version; a batch after dropped rows fails the job."""
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        for query in spark.streams.active:
+            refuse_drops(query)
+        CL.write_metric_changelog(as_changelog_rows(batch, metrics), changelog_root, batch_id)
 
-def with_seal(timed: DataFrame) -> DataFrame:
-    """``seal_time``: the window start, or for far-future windows the arrival day plus a margin."""
-    arrival_ms = F.unix_millis("broker_time")
-    day_seal = FF.floor_ms(arrival_ms, DAY_MS) + F.lit(SEAL_MARGIN_MS)
-    seal = F.when(F.col("window_ms") <= arrival_ms + F.lit(FUTURE_SLACK_MS), F.col("window_ms")).otherwise(day_seal)
-    return timed.withColumn("seal_ms", seal).withColumn("seal_time", F.timestamp_millis("seal_ms"))
+    return publish
 
 
-def stateful_metrics(timed: DataFrame, metrics: Sequence[S.Metric]) -> DataFrame:
-    """Running count and exact-sum halves per metric, window, tags and seal, in streaming state."""
+# -- transformations shared with batch ------------------------------------------
+
+def stateful_metrics(timed: DataFrame, metrics: Sequence[S.Metric],
+                     retention_hours: int = RETENTION_HOURS) -> DataFrame:
+    """Running count and exact-sum halves per metric, window and tags, in streaming state.
+
+    The watermark runs on ``clock``, the earlier of arrival and window start.  The window column carries the same
+    delay, which tells Spark to drop the state of windows that the watermark has passed."""
+    hours = retention_hours + 25  # a window takes records for 24 hours after its minute
+    window_time = F.timestamp_millis("window_ms")
+    clocked = timed.withColumn("clock", F.least("broker_time", window_time)).withWatermark("clock", f"{hours} hours")
+    clocked = clocked.withColumn("window_time", window_time.alias(
+        "window_time", metadata={"spark.watermarkDelayMs": hours * 3_600_000}))
     k = M.slot_count(metrics)
-    sealed = with_seal(timed).withWatermark("seal_time", SEAL_DELAY)
 
     def payload(m):
         slots = [(F.col(FF.column_name(m.tags[i])) if i < len(m.tags) else F.lit(None).cast("string")).alias(f"t{i}")
@@ -143,18 +149,16 @@ def stateful_metrics(timed: DataFrame, metrics: Sequence[S.Metric]) -> DataFrame
         return [F.lit(m.name).alias("measurement"), F.lit(m.action).alias("action"), *slots,
                 M.measure_of(m).alias("measure")]
 
-    fanned = M.fan_out(sealed, metrics, ["window_ms", "seal_time"], M.feeds, payload)
+    fanned = M.fan_out(clocked, metrics, ["window_time"], M.feeds, payload)
     slots = [f"t{i}" for i in range(k)]
-    return fanned.groupBy("measurement", "action", "window_ms", *slots, "seal_time").agg(
+    return fanned.groupBy("measurement", "action", "window_time", *slots).agg(
         F.count(F.lit(1)).alias("n"), *sum_parts(F.col("measure"), "m"))
 
 
 def as_changelog_rows(batch: DataFrame, metrics: Sequence[S.Metric]) -> DataFrame:
     return batch.select(
-        "measurement", "action", M.slots_to_tags(metrics).alias("tags"),
-        F.timestamp_millis("window_ms").alias("window_start"), "n",
-        F.when(F.col("action") != "count", exact_total(F.col("m_hi"), F.col("m_lo"))).alias("total"),
-        F.unix_millis("seal_time").alias("seal_ms"))
+        "measurement", "action", M.slots_to_tags(metrics).alias("tags"), F.col("window_time").alias("window_start"), "n",
+        F.when(F.col("action") != "count", exact_total(F.col("m_hi"), F.col("m_lo"))).alias("total"))
 
 
 # -- jobs -----------------------------------------------------------------------
@@ -166,11 +170,7 @@ def start_aggregator(logs: DataFrame, metrics: Sequence[S.Metric], changelog_roo
     use_rocksdb(spark)
     timed = observe_messages(MON.accepted_records(P.routed_timed_records(logs, M.metric_fields(metrics))))
     state = stateful_metrics(timed, metrics)
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        CL.write_metric_changelog(as_changelog_rows(batch, metrics), changelog_root, batch_id)
-
-    writer = state.writeStream.outputMode("update").foreachBatch(publish)
+    writer = state.writeStream.outputMode("update").foreachBatch(_publish_metrics(spark, metrics, changelog_root))
     return _run(writer, checkpoint, available_now, processing_time)
 
 
@@ -184,16 +184,11 @@ def start_quarantine(logs: DataFrame, metrics: Sequence[S.Metric], lookups: Sequ
 
 def start_lookup_learner(logs: DataFrame, lookups: Sequence[S.Lookup], changelog_root: str, checkpoint: str,
                          available_now: bool = True, processing_time: str = "10 seconds"):
-    """Write the routed log stream's lookup pairs to the lookup changelog.
-
-    Within a micro-batch only the last pair per key matters, so each batch
-    writes that one (with its arrival position); readers take the last over
-    all batches.
-    """
+    """Write every lookup pair of the routed log stream to the lookup changelog; readers take the last per key."""
     pairs = M.lookup_pairs(P.routed_timed_records(logs, M.lookup_fields(lookups)), lookups)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        CL.write_lookup_changelog(M.latest_pairs(batch), changelog_root, batch_id)
+        CL.write_lookup_changelog(batch, changelog_root, batch_id)
 
     writer = pairs.writeStream.outputMode("append").foreachBatch(publish)
     return _run(writer, checkpoint, available_now, processing_time)
@@ -209,15 +204,13 @@ def start_prefilter(logs: DataFrame, forward_folder: str, meter_folder: str, che
     routed = parsed.select(*TB.LOG_COLUMNS, route.alias("route"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        from edgetally.sinks.files import write_once
-
         forward, meters = f"{forward_folder}/batch={batch_id}", f"{meter_folder}/batch={batch_id}"
         batch = batch.persist()
         try:
-            write_once(spark, forward, lambda w: w.json(forward),
+            write_once(spark, forward, lambda w, to: w.json(to),
                        batch.filter(F.col("route") == "include").select(*TB.LOG_COLUMNS)
-                       .write.option("compression", "gzip"))
-            write_once(spark, meters, lambda w: w.parquet(meters), MON.meter_counts(batch).write)
+                       .write.options(compression="gzip", timestampFormat=MICROS))
+            write_once(spark, meters, lambda w, to: w.parquet(to), MON.meter_counts(batch).write)
         finally:
             batch.unpersist()
 
@@ -240,11 +233,7 @@ def start_sum_windows(logs: DataFrame, metric: S.Metric, changelog_root: str, ch
     timed = P.with_event_time(parsed).filter(F.col("event_ms").isNotNull())
     timed = MON.accepted_records(timed.withColumn("window_ms", FF.floor_ms(F.col("event_ms"), 60_000)))
     state = stateful_metrics(timed, [metric])
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        CL.write_metric_changelog(as_changelog_rows(batch, [metric]), changelog_root, batch_id)
-
-    writer = state.writeStream.outputMode("update").foreachBatch(publish)
+    writer = state.writeStream.outputMode("update").foreachBatch(_publish_metrics(spark, [metric], changelog_root))
     return _run(writer, checkpoint, available_now, processing_time)
 
 
@@ -252,11 +241,11 @@ def start_sum_windows(logs: DataFrame, metric: S.Metric, changelog_root: str, ch
 
 def read_forwarded_records(spark: SparkSession, forward_folder: str) -> DataFrame:
     schema = "topic_partition int, msg_offset bigint, broker_time timestamp, value string, batch bigint"
-    return spark.read.schema(schema).json(forward_folder).select(*TB.LOG_COLUMNS)
+    return read_committed(spark, forward_folder, schema, "json", timestampFormat=MICROS).select(*TB.LOG_COLUMNS)
 
 
 def read_meter_rates(spark: SparkSession, meter_folder: str) -> DataFrame:
-    return MON.meter_rates(spark.read.parquet(meter_folder).select("meter", "tick_ms", "messages"))
+    return MON.meter_rates(read_committed(spark, meter_folder, "meter string, tick_ms bigint, messages bigint"))
 
 
 # -- jobs over a folder of tables --------------------------------------------------
@@ -327,7 +316,7 @@ def start_publisher(spark: SparkSession, tables_dir: str, points_folder: str, do
     or with ``changelog_root`` the ones this package's stream jobs write.
     """
     from edgetally.plans import publish as PUB
-    from edgetally.sinks.stores import DocumentStore, PointStore, version_at
+    from edgetally.sinks.stores import DocumentStore, PointStore, next_version
 
     use_utc(spark)
     checkpoint_root(spark)
@@ -345,7 +334,7 @@ def start_publisher(spark: SparkSession, tables_dir: str, points_folder: str, do
             return
         lo, hi = PUB.recent_range(row.now, lookback_ms)
         rows = PUB.publish_from_changelogs(spark, changelog_root, metrics, lookups, lo, hi).checkpoint()
-        PUB.write_sinks(rows, points, documents, version=version_at(row.now))
+        PUB.write_sinks(rows, points, documents, version=next_version())
 
     writer = ticks.writeStream.foreachBatch(publish)
     return _run(writer, checkpoint, available_now=False, processing_time=every)

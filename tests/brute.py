@@ -165,13 +165,15 @@ def windowed(records, tags, action="count", field=None):
 
 def latest_lookup(records, lookups):
     """{(lookup, key): value} by arrival order (broker time, partition, offset)."""
-    best = {}
+    best, first = {}, {}
+    for r in records:  # a repeated delivery is the same message: its first arrival counts
+        first[r["tp"], r["off"]] = min(r["bt_ms"], first.get((r["tp"], r["off"]), r["bt_ms"]))
     for r in records:
         for name, kf, vf in lookups:
             k, v = r["f"].get(kf), r["f"].get(vf)
             if k is None or v is None:
                 continue
-            order = (r["bt_ms"], r["tp"], r["off"])
+            order = (first[r["tp"], r["off"]], r["tp"], r["off"])
             cur = best.get((name, k))
             if cur is None or order > cur[0]:
                 best[(name, k)] = (order, v)

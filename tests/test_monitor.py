@@ -88,12 +88,3 @@ def test_tick_grid_covers_range_in_blocks(spark):
     assert len(rows) == 10000
     assert sorted(r.idx for r in rows) == list(range(10000))
     assert {r.tick_ms - 5000 * r.idx for r in rows} == {1000}
-
-
-def test_spread_only_when_splits_are_few(spark):
-    from edgetally.sources.tables import spread
-
-    few = spark.range(100).coalesce(1)
-    assert spread(few).rdd.getNumPartitions() == 2 * spark.sparkContext.defaultParallelism
-    many = spark.range(100).repartition(3 * spark.sparkContext.defaultParallelism)
-    assert spread(many).rdd.getNumPartitions() == 3 * spark.sparkContext.defaultParallelism

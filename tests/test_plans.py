@@ -43,8 +43,8 @@ def _final_plan(df) -> str:
 
 
 def test_parse_counts_in_final_plans(spark, sf001):
-    # The main parse is the only from_json carrying a corrupt-record column.
-    marker = "columnNameOfCorruptRecord"
+    # The main parse is the only from_json that names single quotes.
+    marker = "allowSingleQuotes"
     assert _final_plan(jobs.route_rate(spark, sf001)).count(marker) == 1
     assert _final_plan(jobs.multi_metric(spark, sf001)).count(marker) == 1
     enriched = _final_plan(jobs.enriched_count_pssc(spark, sf001))

@@ -31,7 +31,7 @@ def test_document_store_upserts_in_batches(spark, tmp_path):
     store = DocumentStore(str(tmp_path / "docs"), batch_size=2)
     docs = spark.createDataFrame([(f"id{i}", json.dumps({"v": i})) for i in range(5)], "id string, doc string")
     store.write(docs.coalesce(1), version=1)
-    batch_files = list((tmp_path / "docs" / "batch=1").glob("part-*"))
+    batch_files = list((tmp_path / "docs" / "batch=1").rglob("part-*"))
     assert len(batch_files) == 3
     store.write(spark.createDataFrame([("id0", '{"v":100}')], "id string, doc string"), version=2)
     got = {r.id: json.loads(r.doc)["v"] for r in store.read(spark).collect()}
@@ -81,27 +81,55 @@ def test_replayed_version_is_written_once(spark, tmp_path):
     store = PointStore(str(tmp_path / "points"))
     lines = spark.createDataFrame([("m,t=a value=1 1000",)], "line string")
     store.write(lines, version=5)
-    before = sorted(p.name for p in (tmp_path / "points" / "batch=5").iterdir())
     store.write(spark.createDataFrame([("m,t=a value=9 1000",)], "line string"), version=5)
-    assert sorted(p.name for p in (tmp_path / "points" / "batch=5").iterdir()) == before
     assert [r.line for r in store.read(spark).collect()] == ["m,t=a value=1 1000"]
 
 
 def test_compacted_changelog_reads_the_same(spark, tmp_path):
     root, target = str(tmp_path / "cl"), str(tmp_path / "compacted")
     schema = ("measurement string, action string, tags array<struct<key:string,value:string>>, n bigint, "
-              "total bigint, seal_ms bigint")
+              "total bigint")
 
     def frame(data):
         return spark.createDataFrame(data, schema).withColumn("window_start", F.timestamp_millis(F.lit(60_000)))
 
-    CL.write_metric_changelog(frame([("s", "sum", [("k", "a")], 1, 5, 60_000), ("c", "count", [("k", "b")], 1, None, 60_000)]), root, 0)
-    CL.write_metric_changelog(frame([("s", "sum", [("k", "a")], 3, 9, 60_000)]), root, 1)
-    CL.write_metric_changelog(frame([("s", "sum", [("k", "a")], 2, 4, 7 * 86_400_000)]), root, 2)  # a second part
+    CL.write_metric_changelog(frame([("s", "sum", [("k", "a")], 1, 5), ("c", "count", [("k", "b")], 1, None)]), root, 0)
+    CL.write_metric_changelog(frame([("s", "sum", [("k", "a")], 3, 9)]), root, 1)
+    CL.write_metric_changelog(frame([("s", "sum", [("k", "a")], 2, 4)]), root, 2)
     top = CL.compact_metric_changelog(spark, root, target)
     assert top == 2
     before = sorted(tuple(r) for r in CL.read_metric_changelog(spark, root).collect())
     after = sorted(tuple(r) for r in CL.read_metric_changelog(spark, target).collect())
     assert before == after
-    assert [r[5] for r in after if r[0] == "s"] == [13]
+    assert [r[5] for r in after if r[0] == "s"] == [4]
     assert spark.read.parquet(f"{target}/metrics").select("version").distinct().count() == 1
+
+
+def test_a_later_publish_replaces_and_a_broken_attempt_is_not_read(spark, tmp_path):
+    """A correction published later wins; files of an attempt without a success marker never count."""
+    store = PointStore(str(tmp_path / "points"))
+    frame = lambda *lines: spark.createDataFrame([(x,) for x in lines], "line string")
+    store.write(frame("m,t=a value=1 1000"))
+    store.write(frame("m,t=a value=7 1000", "m,t=x\\ny value=2 1000"))
+    attempt = next((tmp_path / "points").glob("batch=*/attempt=*"))
+    broken = attempt.parent / "attempt=1"
+    broken.mkdir()
+    for part in attempt.glob("part-*"):
+        (broken / part.name).write_bytes(part.read_bytes())
+    assert sorted(r.line for r in store.read(spark).collect()) == ["m,t=a value=7 1000", "m,t=x\\ny value=2 1000"]
+
+
+def test_sinks_keep_line_breaks_and_read_back_empty(spark, tmp_path):
+    points, forwarded = PointStore(str(tmp_path / "p")), str(tmp_path / "f")
+    assert points.read(spark).count() == 0 and CL.read_metric_changelog(spark, str(tmp_path / "none")).count() == 0
+    points.write(spark.createDataFrame([("m,t=a\nb value=1 1000",)], "line string"))
+    assert [tuple(r) for r in points.read(spark).collect()] == [("m,t=a\nb", 1000, "m,t=a\nb value=1 1000")]
+    forward_logs(spark.createDataFrame([('{"a":1,\n"b":2}',)], "value string"), forwarded)
+    assert [r.value for r in read_forwarded(spark, forwarded).collect()] == ['{"a":1,\n"b":2}']
+
+
+def test_changelog_keeps_metric_names_that_look_like_numbers(spark, tmp_path):
+    row = spark.createDataFrame([("0404", "count", [("k", "a")], 1, None)], "measurement string, action string, "
+                                "tags array<struct<key:string,value:string>>, n bigint, total bigint")
+    CL.write_metric_changelog(row.withColumn("window_start", F.timestamp_millis(F.lit(60_000))), str(tmp_path), 0)
+    assert [r.measurement for r in CL.read_metric_changelog(spark, str(tmp_path)).collect()] == ["0404"]

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import json
+import time
+from datetime import datetime, timedelta, timezone
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -11,6 +15,7 @@ from edgetally.operators import metrics as M
 from edgetally.operators import monitor as MON
 from edgetally.operators import parse as P
 from edgetally.sinks import changelog as CL
+from edgetally.sinks.stores import PointStore
 from edgetally.streaming import jobs as SJ
 
 HOUR = 3_600_000
@@ -143,7 +148,7 @@ def test_heartbeat_listener_counts_records(spark, tmp_path):
     finally:
         spark.streams.removeListener(listener)
     assert beat.total == 3
-    lines = sorted(r.value for r in spark.read.text(str(tmp_path / "beats")).collect())
+    lines = [r.line for r in PointStore(str(tmp_path / "beats")).read(spark).collect()]
     assert lines[-1].startswith("messageCount,hostname=agg-1 value=")
 
 
@@ -204,7 +209,26 @@ def test_publish_from_stream_changelogs(spark, tmp_path, odd):
     batch_logs = logs.select("topic_partition", "msg_offset", "broker_time", "value")
     timed = MON.accepted_records(P.routed_timed_records(batch_logs, [*M.metric_fields(metrics), *M.lookup_fields(lookups)]))
     current = M.latest_lookup(M.lookup_pairs(P.routed_timed_records(batch_logs, M.lookup_fields(lookups)), lookups))
-    rows = PUB.changelog_rows(M.multi_metric(timed, metrics), lo, hi)
+    rows = PUB.changelog_rows(M.multi_metric(timed, metrics)).where(F.col("window_start_ms").between(lo, hi))
     exp = {(r.series_key, r.line, r.doc_id)
            for r in render(enrich_tags(rows, metrics, {lk.name: lk for lk in lookups}, current)).collect()}
     assert got == exp and len(exp) > 100
+
+
+def test_lagging_partition_and_far_future_windows_equal_the_batch(spark, tmp_path):
+    """A partition days behind the others loses nothing, and a far-future window fed on two days has one total."""
+    def message(offset, arrival_h, event_h):
+        t = datetime(2025, 5, 1, tzinfo=timezone.utc)
+        ms = int((t + timedelta(hours=event_h)).timestamp() * 1000)
+        return 0, offset, t + timedelta(hours=arrival_h), None, json.dumps({"cqtq": ms, "phn": "e", "shn": "o", "b": 1})
+
+    far = 24 * 400
+    batches = [[message(1, 100, 100), message(2, 100, far)], [message(3, 130, 130), message(4, 130, far)],
+               [message(5, 0, 0), message(6, 30, 10), message(7, 131, far)]]
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, SJ.LOG_SCHEMA).coalesce(1).write.parquet(f"{tmp_path}/src/part={i}")
+        time.sleep(1.1)
+    SJ.start_sum_windows(SJ.file_log_stream(spark, f"{tmp_path}/src", max_files_per_trigger=1), S.SUM_B,
+                         f"{tmp_path}/cl", f"{tmp_path}/ck")
+    totals = sorted(r.total for r in SJ.CL.read_metric_changelog(spark, f"{tmp_path}/cl").collect())
+    assert totals == [1, 1, 1, 1, 3]
