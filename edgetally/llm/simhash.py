@@ -210,7 +210,8 @@ def keep_one(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int
     found = near_duplicates(docs, shingle_words, max_bits).where("doc_id is not null")
     decided = stage(found.groupBy("doc_id").agg(F.count("*").alias("rows_of_id"), F.min("component_id").alias("kept_id")),
                     "decided")
-    gone = decided.where("doc_id != kept_id").select(F.col("doc_id").alias("gone_id"))
+    # The list of copies grows with the corpus, so it is merged with the documents at every size, never broadcast.
+    gone = decided.where("doc_id != kept_id").select(F.col("doc_id").alias("gone_id")).hint("merge")
     kept = docs.join(gone, docs["doc_id"] == gone["gone_id"], "left_anti")
     repeated = decided.where("doc_id = kept_id and rows_of_id > 1").select(F.col("doc_id").alias("repeated_id"))
     if repeated.isEmpty():

@@ -18,6 +18,6 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def small_batches(spark: SparkSession, size: int = 8 << 20) -> None:
-    """Hand Python a few megabytes at a time: texts can be very long."""
+def small_batches(spark: SparkSession, size: int = 2 << 20) -> None:
+    """Hand Python two megabytes at a time: texts can be very long."""
     spark.conf.set(BATCH_BYTES, size)
