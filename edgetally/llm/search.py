@@ -131,7 +131,8 @@ def document_frequencies(docs: DataFrame) -> DataFrame:
 def distinctive_terms(texts: DataFrame, frequencies: DataFrame, n_docs: int, most: int = QUERY_TERMS) -> DataFrame:
     """Queries made of whole texts: the ``most`` terms of each with the highest tf-idf, as ``(query_id, term, weight)``.
 
-    ``weight`` is the term's idf.  Of terms that weigh the same, the first in the alphabet are taken."""
+    ``weight`` is the term's idf.  Terms that no other text has can't find anything and are left out.  Of terms that
+    weigh the same, the first in the alphabet are taken."""
     def listed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             rows = [(i, t, n) for i, text in zip(frame["query_id"], frame["text"]) for t, n in Counter(terms_of(text)).items()]
@@ -141,7 +142,7 @@ def distinctive_terms(texts: DataFrame, frequencies: DataFrame, n_docs: int, mos
     small_batches(texts.sparkSession)
     terms = texts.select("query_id", "text").mapInPandas(listed, "query_id long, term string, tf long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("value"), "term"))
-    return (terms.join(frequencies.select("term", "df"), "term").withColumn("weight", idf)
+    return (terms.join(frequencies.where("df > 1").select("term", "df"), "term").withColumn("weight", idf)
             .withColumn("value", (1 + F.log("tf")) * F.col("weight")).withColumn("rank", rank).where(F.col("rank") <= most)
             .select("query_id", "term", "weight"))
 

@@ -42,7 +42,7 @@ def test_similar_documents_match_brute_force(spark, monkeypatch, no_docs):
     idf = {t: math.log1p((n - c + 0.5) / (c + 0.5)) for t, c in df.items()}
     wanted = {}
     for query in range(0, 201, 20):
-        terms = sorted(held[query], key=lambda t: (-(1 + math.log(held[query][t])) * idf[t], t))[:search.QUERY_TERMS]
+        terms = sorted((t for t in held[query] if df[t] > 1), key=lambda t: (-(1 + math.log(held[query][t])) * idf[t], t))[:search.QUERY_TERMS]
         scores = []
         for doc, counts in held.items():
             length = sum(counts.values())
