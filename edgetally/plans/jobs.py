@@ -353,6 +353,32 @@ def publish_recent(spark: SparkSession, tables_dir: str, now: str = PUBLISH_NOW)
                               PointStore(f"{root}/points"), DocumentStore(f"{root}/documents"))
 
 
+def _held(spark: SparkSession, points: PointStore, documents: DocumentStore) -> DataFrame:
+    """What both stores hold: ``store, item, window_start, value, content``."""
+    time_us = (F.col("time_ns") / 1000).cast("bigint")
+    lines = points.read(spark).select(
+        F.lit("points").alias("store"), F.col("series_key").alias("item"), F.timestamp_micros(time_us).alias("window_start"),
+        F.regexp_extract("line", r" value=([^ ]*) [0-9]+$", 1).cast("double").alias("value"), F.col("line").alias("content"))
+    fields = F.from_json("doc", "`@timestamp` timestamp, value double")
+    return lines.unionByName(documents.read(spark).select(
+        F.lit("documents").alias("store"), F.col("id").alias("item"), fields["@timestamp"].alias("window_start"),
+        fields["value"].alias("value"), F.col("doc").alias("content")))
+
+
+def publish_twice(spark: SparkSession, tables_dir: str, now: str = PUBLISH_NOW) -> DataFrame:
+    """Publish the same recent windows twice into the same stores and return what these hold; a change is an error."""
+    inputs, root = _publish_inputs(spark, tables_dir), new_folder(spark, "publish-twice")
+    points, documents = PointStore(f"{root}/points"), DocumentStore(f"{root}/documents")
+    held = []
+    for k in (1, 2):
+        PUB.publish_recent(spark, *inputs, PUB.epoch_ms(now), points, documents)
+        held.append(_held(spark, points, documents).checkpoint())
+    first, second = held
+    if not (first.exceptAll(second).isEmpty() and second.exceptAll(first).isEmpty()):
+        raise RuntimeError("publishing again changed what the stores hold")
+    return second
+
+
 def backfill(spark: SparkSession, tables_dir: str, now: str = BACKFILL_NOW) -> DataFrame:
     """One backfill: the last 24 hours of windows, hour chunks newest first, each window once."""
     updates, lk_updates, metrics, lookups = _publish_inputs(spark, tables_dir)

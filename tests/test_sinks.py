@@ -133,3 +133,31 @@ def test_changelog_keeps_metric_names_that_look_like_numbers(spark, tmp_path):
                                 "tags array<struct<key:string,value:string>>, n bigint, total bigint")
     CL.write_metric_changelog(row.withColumn("window_start", F.timestamp_millis(F.lit(60_000))), str(tmp_path), 0)
     assert [r.measurement for r in CL.read_metric_changelog(spark, str(tmp_path)).collect()] == ["0404"]
+
+
+def test_publishing_twice_holds_each_window_once(spark, sf001):
+    from edgetally.plans import jobs
+
+    published = jobs.publish_recent(spark, sf001)
+    held = jobs.publish_twice(spark, sf001)
+    wanted = published.select("series_key", "window_start").distinct().count()
+    assert {r["store"]: r["count"] for r in held.groupBy("store").count().collect()} == {"points": wanted, "documents": wanted}
+    assert held.where("value is null or window_start is null").count() == 0
+
+
+def test_publishing_over_http_creates_the_database_and_sends_every_row(spark, tmp_path):
+    from edgetally.sinks.http import HttpPoints
+
+    folder = str(tmp_path)
+
+    def recorded(url, body, headers):
+        import os
+        import uuid
+        with open(os.path.join(folder, uuid.uuid4().hex), "w") as f:
+            f.write(url)
+        return 200, "{}"
+
+    lines = spark.createDataFrame([("m,t=a value=1 1000",)], "line string")
+    HttpPoints("http://db.invalid", "metrics", transport=recorded).write(lines)
+    urls = sorted(p.read_text() for p in tmp_path.iterdir())
+    assert [u.split("/")[3].split("?")[0] for u in urls] == ["query", "write"]
