@@ -69,6 +69,12 @@ def _series_pattern(metric: S.Metric) -> str:
     return "(?s)^" + "".join(parts) + ",$"
 
 
+def raw_series(measurement: Column, tags: Column) -> Column:
+    """``name,tag=value,...,``: a row's series string in the changelog, nothing escaped."""
+    pairs = F.transform(tags, lambda t: F.concat(t["key"], F.lit("="), t["value"], F.lit(",")))
+    return F.concat(measurement, F.lit(","), F.array_join(pairs, ""))
+
+
 def series_measurement(series: Column) -> Column:
     return F.substring_index(series, ",", 1)
 

@@ -9,7 +9,7 @@ the shuffle, so a hot host only ever sends one partial row per task.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from edgetally import specs as S
 from edgetally.functions import fields as FF
 from edgetally.functions.numeric import exact_total, sum_parts
+from edgetally.operators.changelog import raw_series
+
 
 def metric_fields(metrics: Sequence[S.Metric]) -> list[str]:
     """Log fields the metrics read: their tags and measures."""
@@ -120,7 +122,8 @@ def lookup_pairs(timed: DataFrame, lookups: Sequence[S.Lookup]) -> DataFrame:
     ).select("lookup_name", "lookup_key", "lookup_value", "topic_partition", "msg_offset", "broker_time")
 
 
-def _value(action: Column, n: Column, total: Column) -> Column:
+def metric_value(action: Column, n: Column, total: Column) -> Column:
+    """The value as DOUBLE: ``n`` for a count, ``total`` for a sum, their quotient for a mean."""
     return (
         F.when(action == "count", n.cast("double"))
         .when(action == "sum", total.cast("double"))
@@ -147,26 +150,28 @@ def windowed_metric(timed: DataFrame, metric: S.Metric) -> DataFrame:
                       total.alias("total"), value.alias("value"))
 
 
-def multi_metric_slots(timed: DataFrame, metrics: Sequence[S.Metric]) -> DataFrame:
-    """All metrics in one shuffle: ``measurement, action, window_ms, t0..tK, n, total``.
+def by_slots(metrics: Sequence[S.Metric]) -> Callable[[S.Metric], list[Column]]:
+    """Identify series by tag values in fixed columns ``t0..tK``, null past a metric's tag count.
 
-    Tag values sit in fixed slot columns (null past a metric's tag count) so
-    the grouping key is flat strings rather than an array.
-    """
+    The grouping key is then flat strings rather than an array."""
     k = slot_count(metrics)
+    return lambda m: [(_tag(m.tags[i]) if i < len(m.tags) else F.lit(None).cast("string")).alias(f"t{i}")
+                      for i in range(k)]
+
+
+def by_series(metric: S.Metric) -> list[Column]:
+    """Identify series by their changelog text, so tag lists that give the same text are one series."""
+    return [raw_series(F.lit(metric.name), tag_pairs(metric)).alias("series")]
 
-    def payload(m):
-        slots = [(_tag(m.tags[i]) if i < len(m.tags) else F.lit(None).cast("string")).alias(f"t{i}")
-                 for i in range(k)]
-        return [F.lit(m.name).alias("measurement"), F.lit(m.action).alias("action"), *slots,
-                measure_of(m).alias("measure")]
 
-    fanned = fan_out(timed, metrics, ["window_ms"], feeds, payload)
-    slots = [f"t{i}" for i in range(k)]
-    agg = fanned.groupBy("measurement", "action", "window_ms", *slots).agg(
+def summed(timed: DataFrame, metrics: Sequence[S.Metric], identity: Callable[[S.Metric], list[Column]],
+           window: str = "window_ms") -> DataFrame:
+    """All metrics in one shuffle: ``measurement, action``, the window, the identity, ``n`` and the sum's two halves."""
+    rows = fan_out(timed, metrics, [window], feeds, lambda m: [
+        F.lit(m.name).alias("measurement"), F.lit(m.action).alias("action"), *identity(m), measure_of(m).alias("measure")])
+    keys = [c for c in rows.columns if c not in (window, "measure", "measurement", "action")]
+    return rows.groupBy("measurement", "action", window, *keys).agg(
         F.count(F.lit(1)).alias("n"), *sum_parts(F.col("measure"), "m"))
-    return agg.select("measurement", "action", "window_ms", *slots, "n",
-                      exact_total(F.col("m_hi"), F.col("m_lo")).alias("total"))
 
 
 def slots_to_tags(metrics: Sequence[S.Metric]) -> Column:
@@ -183,12 +188,12 @@ def slots_to_tags(metrics: Sequence[S.Metric]) -> Column:
 def multi_metric(timed: DataFrame, metrics: Sequence[S.Metric]) -> DataFrame:
     """``measurement, action, tags, window_start, n, total, value`` for every metric."""
     S.check_unique(metrics)
-    slots = multi_metric_slots(timed, metrics)
-    total = F.when(F.col("action") != "count", F.col("total"))
+    slots = summed(timed, metrics, by_slots(metrics))
+    total = F.when(F.col("action") != "count", exact_total(F.col("m_hi"), F.col("m_lo")))
     return slots.select(
         "measurement", "action", slots_to_tags(metrics).alias("tags"),
         F.timestamp_millis("window_ms").alias("window_start"), "n", total.alias("total"),
-        _value(F.col("action"), F.col("n"), total).alias("value"),
+        metric_value(F.col("action"), F.col("n"), total).alias("value"),
     )
 
 

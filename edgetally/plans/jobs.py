@@ -19,10 +19,11 @@ from edgetally.operators import metrics as M
 from edgetally.operators import monitor as MON
 from edgetally.operators import parse as P
 from edgetally.operators import quality as Q
+from edgetally.operators import upkeep as U
 from edgetally.operators.enrich import enrich_columns, enrich_tags
 from edgetally.operators.export import render, series_key
 from edgetally.plans import publish as PUB
-from edgetally.session import new_folder, use_utc
+from edgetally.session import checkpoint_root, new_folder, use_utc
 from edgetally.sinks import changelog as CL
 from edgetally.sinks.pointer import TablePointer
 from edgetally.sinks.stores import DocumentStore, PointStore, forward_logs, read_forwarded, version_at
@@ -181,6 +182,17 @@ def enriched_mean_ttms(spark: SparkSession, tables_dir: str) -> DataFrame:
                      ["window_start", "phn", "shn", "cachegroup", "cdn", "n", "total", "value"])
 
 
+def downsample_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every metric's hourly figures per cachegroup and cdn, without the single hosts, to a table, and read it."""
+    metrics, lookups = TB.metric_specs(spark, tables_dir), TB.lookup_specs(spark, tables_dir)
+    timed = _timed(spark, tables_dir, metrics, lookups)
+    current = M.latest_lookup(M.lookup_pairs(timed, lookups))
+    hourly = U.downsample(timed, metrics, {lk.name: lk for lk in lookups}, current)
+    folder = new_folder(spark, "hourly-metrics")
+    hourly.write.parquet(folder)
+    return spark.read.schema(hourly.schema).parquet(folder)
+
+
 # -- monitors ---------------------------------------------------------------
 
 def message_count(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -337,6 +349,24 @@ def compact_metric_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pointer.read().select(*updates.columns)
 
 
+def reconcile_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recount the routed logs, list windows where the metric changelog differs, and write its corrections.
+
+    The corrections are changelog updates in a folder of their own; readers take them together with the changelog."""
+    metrics, updates = TB.metric_specs(spark, tables_dir), TB.metric_updates(spark, tables_dir)
+    return reconcile(_logs(spark, tables_dir), updates, metrics, new_folder(spark, "metric-corrections"))
+
+
+def reconcile(logs: DataFrame, updates: DataFrame, metrics: list[S.Metric], corrections_folder: str) -> DataFrame:
+    """The differences between a recount of ``logs`` and the changelog ``updates``; writes the updates that mend them."""
+    checkpoint_root(logs.sparkSession)
+    timed = MON.accepted_records(P.routed_timed_records(logs, M.metric_fields(metrics)))
+    found = U.differences(timed, updates, metrics).checkpoint()
+    last = updates.agg(F.max("msg_offset")).first()[0]
+    U.corrections(found, -1 if last is None else last).write.parquet(corrections_folder)
+    return found.select(*U.DIFFERENCE_COLUMNS)
+
+
 # -- publishing ---------------------------------------------------------------
 
 def _publish_inputs(spark, tables_dir):
@@ -379,6 +409,15 @@ def publish_twice(spark: SparkSession, tables_dir: str, now: str = PUBLISH_NOW)
     return second
 
 
+def purge_remapped_series(spark: SparkSession, tables_dir: str, points: PointStore | None = None,
+                          documents: DocumentStore | None = None) -> DataFrame:
+    """Delete points and documents stored under labels from before a lookup mapping changed, and list them."""
+    inputs, root = _publish_inputs(spark, tables_dir), new_folder(spark, "purge")
+    stale = PUB.stale_labels(*inputs).checkpoint()
+    PUB.purge(stale, points or PointStore(f"{root}/points"), documents or DocumentStore(f"{root}/documents"))
+    return stale.select("measurement", "series", "window_start", "stale_series_key", "stale_doc_id")
+
+
 def backfill(spark: SparkSession, tables_dir: str, now: str = BACKFILL_NOW) -> DataFrame:
     """One backfill: the last 24 hours of windows, hour chunks newest first, each window once."""
     updates, lk_updates, metrics, lookups = _publish_inputs(spark, tables_dir)

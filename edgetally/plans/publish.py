@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from edgetally import specs as S
 from edgetally.operators import changelog as C
 from edgetally.operators.enrich import enrich_tags
-from edgetally.operators.export import render
+from edgetally.operators.export import document_id, render, series_key
 from edgetally.session import checkpoint_root
 from edgetally.sinks.http import HttpDocuments, HttpPoints
 from edgetally.sinks.stores import DocumentStore, PointStore, next_version
@@ -144,6 +144,37 @@ def multi_sink(spark: SparkSession, rows: DataFrame, points: PointStore | HttpPo
     return spark.createDataFrame(sent, "sink string, records bigint")
 
 
+def stale_labels(updates: DataFrame, lookup_updates: DataFrame, metrics: Sequence[S.Metric],
+                 lookups: Sequence[S.Lookup]) -> DataFrame:
+    """Identities under which current windows may still be stored from before a lookup mapping changed.
+
+    Every value that a lookup key ever had gives a labelling of a series, a later lookup starting from the value taken.
+    Labellings are worked out once per series, and only series with a stale one are joined with their windows."""
+    by_name, names = {lk.name: lk for lk in lookups}, [m.name for m in metrics]
+    series = updates.select(F.col("topic_name").alias("measurement"), "series").distinct()
+    series = series.where(C.series_measurement(F.col("series")).isin(names) & F.col("measurement").isin(names))
+    series = series.withColumn("tags", C.series_tags(F.col("series"), metrics))
+
+    def keys(values: DataFrame) -> DataFrame:
+        labelled = enrich_tags(series, metrics, by_name, values).where("not lookup_miss")
+        tags = F.coalesce("tags", F.array().cast("array<struct<key:string,value:string>>"))
+        return labelled.select("measurement", "series", series_key(F.col("measurement"), tags).alias("stale_series_key"))
+
+    ever = lookup_updates.select(F.col("topic_name").alias("lookup_name"), "lookup_key", "lookup_value").distinct()
+    stale = keys(ever).subtract(keys(C.current_lookups(lookup_updates)))
+    rows = render(enriched_current(updates, lookup_updates, metrics, lookups))
+    return rows.select("measurement", "series", "window_start", "window_start_ms").join(
+        stale, ["measurement", "series"]).withColumn(
+        "stale_doc_id", document_id(F.col("stale_series_key"), F.col("window_start_ms")))
+
+
+def purge(stale: DataFrame, points: PointStore, documents: DocumentStore) -> None:
+    """Delete the points and documents that ``stale_labels`` lists."""
+    time_ns = F.col("window_start_ms") * 1_000_000
+    points.delete(stale.select(F.col("stale_series_key").alias("series_key"), time_ns.alias("time_ns")).distinct())
+    documents.delete(stale.select(F.col("stale_doc_id").alias("id")).distinct())
+
+
 def changelog_rows(rows: DataFrame) -> DataFrame:
     """Rows of an engine changelog (``read_metric_changelog``) in the shape the renderer takes.
 
@@ -151,8 +182,7 @@ def changelog_rows(rows: DataFrame) -> DataFrame:
     is the raw ``name,tag=value,...,`` identity of the row.
     """
     ms = F.unix_millis("window_start")
-    pairs = F.transform("tags", lambda t: F.concat(t["key"], F.lit("="), t["value"], F.lit(",")))
-    series = F.concat(F.col("measurement"), F.lit(","), F.array_join(pairs, ""))
+    series = C.raw_series(F.col("measurement"), F.col("tags"))
     return rows.select(
         "measurement", series.alias("series"), "tags", "window_start", ms.alias("window_start_ms"),
         F.when(F.col("action") == "count", F.col("n")).when(F.col("action") == "sum", F.col("total"))
@@ -161,12 +191,16 @@ def changelog_rows(rows: DataFrame) -> DataFrame:
 
 
 def publish_from_changelogs(spark: SparkSession, changelog_root: str, metrics: Sequence[S.Metric],
-                            lookups: Sequence[S.Lookup], lo_ms: int, hi_ms: int) -> DataFrame:
-    """Rendered rows of windows in ``[lo_ms, hi_ms]`` from the engine's own metric and lookup changelogs."""
+                            lookups: Sequence[S.Lookup], lo_ms: int | None = None, hi_ms: int | None = None) -> DataFrame:
+    """Rendered rows of all windows, or those in ``[lo_ms, hi_ms]``, from the engine's own metric and lookup changelogs.
+
+    Besides the published columns they have the values and the metric's own ``tags``, without the lookups' labels."""
     from edgetally.sinks import changelog as CL
 
-    start, end = (datetime(1970, 1, 1, tzinfo=timezone.utc) + timedelta(milliseconds=ms) for ms in (lo_ms, hi_ms))
+    start, end = (None if ms is None else datetime(1970, 1, 1, tzinfo=timezone.utc) + timedelta(milliseconds=ms)
+                  for ms in (lo_ms, hi_ms))
     rows = changelog_rows(CL.read_metric_changelog(spark, changelog_root, start, end))
     current = CL.read_lookup_changelog(spark, changelog_root)
     rendered = render(enrich_tags(rows, metrics, {lk.name: lk for lk in lookups}, current))
-    return rendered.select(*PUBLISH_COLUMNS, "window_start_ms")
+    own = F.slice("tags", F.lit(1), F.size("tags") - F.size("appended"))
+    return rendered.select(*PUBLISH_COLUMNS, "window_start_ms", own.alias("tags"), "long_value", "double_value")

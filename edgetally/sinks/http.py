@@ -129,14 +129,15 @@ def upsert_documents_http(docs: DataFrame, url: str, index: str, batch_size: int
     docs.select("id", "doc").foreachPartition(deliver)
 
 
-def write_kafka(df: DataFrame, bootstrap_servers: str, topic: str, compression: str = "gzip") -> None:
-    """Write ``value`` (and ``key`` when present) rows to a Kafka topic.
+def write_kafka(df: DataFrame, bootstrap_servers: str, topic: str | None = None, compression: str = "gzip") -> None:
+    """Write ``value`` (and ``key`` when present) rows to a Kafka topic, or each to the one its ``topic`` column names.
 
     Needs the Kafka connector on the classpath.
     """
-    cols = [c for c in ("key", "value") if c in df.columns]
-    (df.select(*cols).write.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
-     .option("topic", topic).option("kafka.compression.type", compression).save())
+    cols = [c for c in ("topic", "key", "value") if c in df.columns and (c != "topic" or topic is None)]
+    writer = (df.select(*cols).write.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
+              .option("kafka.compression.type", compression))
+    (writer if topic is None else writer.option("topic", topic)).save()
 
 
 @dataclass(frozen=True)

@@ -53,14 +53,21 @@ class PointStore:
                    lines.select("line").write.option("compression", "gzip"))
         return version
 
+    def delete(self, points: DataFrame, version: int | None = None) -> int:
+        """Delete the points at ``(series_key, time_ns)``: rows without a line, which win over earlier versions."""
+        version = next_version() if version is None else version
+        write_once(points.sparkSession, _batch_path(self.folder, version), lambda w, to: w.json(to),
+                   points.select("series_key", "time_ns").write.option("compression", "gzip"))
+        return version
+
     def read(self, spark: SparkSession) -> DataFrame:
         """Current points: ``series_key, time_ns, line``."""
-        raw = read_committed(spark, self.folder, "line string, batch bigint", "json")
+        raw = read_committed(spark, self.folder, "line string, series_key string, time_ns bigint, batch bigint", "json")
         parsed = raw.select(
-            F.regexp_extract("line", _LINE, 1).alias("series_key"),
-            F.regexp_extract("line", _LINE, 3).cast("bigint").alias("time_ns"), "line", "batch")
+            F.coalesce("series_key", F.regexp_extract("line", _LINE, 1)).alias("series_key"),
+            F.coalesce("time_ns", F.regexp_extract("line", _LINE, 3).cast("bigint")).alias("time_ns"), "line", "batch")
         return parsed.groupBy("series_key", "time_ns").agg(
-            F.max_by("line", F.struct("batch", "line")).alias("line"))
+            F.max_by("line", F.struct("batch", "line")).alias("line")).where("line is not null")
 
 
 class DocumentStore:
@@ -92,10 +99,17 @@ class DocumentStore:
         write_once(docs.sparkSession, path, lambda w, to: w.json(to), writer)
         return version
 
+    def delete(self, ids: DataFrame, version: int | None = None) -> int:
+        """Delete documents by ``id``: rows without a document, which win over earlier versions."""
+        version = next_version() if version is None else version
+        write_once(ids.sparkSession, _batch_path(self.folder, version), lambda w, to: w.json(to),
+                   ids.select("id").write.option("compression", "gzip"))
+        return version
+
     def read(self, spark: SparkSession) -> DataFrame:
         """Current documents: ``id, doc``."""
         raw = read_committed(spark, self.folder, "id string, doc string, batch bigint", "json")
-        return raw.groupBy("id").agg(F.max_by("doc", F.struct("batch", "doc")).alias("doc"))
+        return raw.groupBy("id").agg(F.max_by("doc", F.struct("batch", "doc")).alias("doc")).where("doc is not null")
 
 
 def forward_logs(messages: DataFrame, folder: str, version: int | None = None) -> str:

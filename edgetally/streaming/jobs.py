@@ -30,14 +30,14 @@ the watermark, the job fails.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgetally import specs as S
 from edgetally.functions import fields as FF
-from edgetally.functions.numeric import exact_total, sum_parts
+from edgetally.functions.numeric import exact_total
 from edgetally.operators import metrics as M
 from edgetally.operators import monitor as MON
 from edgetally.operators import parse as P
@@ -131,8 +131,9 @@ def _publish_metrics(spark: SparkSession, metrics: Sequence[S.Metric], changelog
 # -- transformations shared with batch ------------------------------------------
 
 def stateful_metrics(timed: DataFrame, metrics: Sequence[S.Metric],
-                     retention_hours: int = RETENTION_HOURS) -> DataFrame:
-    """Running count and exact-sum halves per metric, window and tags, in streaming state.
+                     retention_hours: int = RETENTION_HOURS,
+                     identity: Callable[[S.Metric], list[Column]] | None = None) -> DataFrame:
+    """Running count and exact-sum halves per metric, window and tags (or another identity), in streaming state.
 
     The watermark runs on ``clock``, the earlier of arrival and window start.  The window column carries the same
     delay, which tells Spark to drop the state of windows that the watermark has passed."""
@@ -141,18 +142,7 @@ def stateful_metrics(timed: DataFrame, metrics: Sequence[S.Metric],
     clocked = timed.withColumn("clock", F.least("broker_time", window_time)).withWatermark("clock", f"{hours} hours")
     clocked = clocked.withColumn("window_time", window_time.alias(
         "window_time", metadata={"spark.watermarkDelayMs": hours * 3_600_000}))
-    k = M.slot_count(metrics)
-
-    def payload(m):
-        slots = [(F.col(FF.column_name(m.tags[i])) if i < len(m.tags) else F.lit(None).cast("string")).alias(f"t{i}")
-                 for i in range(k)]
-        return [F.lit(m.name).alias("measurement"), F.lit(m.action).alias("action"), *slots,
-                M.measure_of(m).alias("measure")]
-
-    fanned = M.fan_out(clocked, metrics, ["window_time"], M.feeds, payload)
-    slots = [f"t{i}" for i in range(k)]
-    return fanned.groupBy("measurement", "action", "window_time", *slots).agg(
-        F.count(F.lit(1)).alias("n"), *sum_parts(F.col("measure"), "m"))
+    return M.summed(clocked, metrics, identity or M.by_slots(metrics), "window_time")
 
 
 def as_changelog_rows(batch: DataFrame, metrics: Sequence[S.Metric]) -> DataFrame:
