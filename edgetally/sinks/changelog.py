@@ -23,17 +23,17 @@ PAIR_SCHEMA = ("lookup_key string, lookup_value string, broker_time timestamp, t
                "version bigint, attempt bigint, lookup_name string")
 
 
-def _write(df: DataFrame, path: str, names: list[str], version: int) -> None:
-    write_once(df.sparkSession, f"{path}/version={int(version)}", lambda w, to: w.parquet(to), df.write.partitionBy(*names))
+def _write(df: DataFrame, path: str, names: list[str], version: int) -> bool:
+    return write_once(df.sparkSession, f"{path}/version={int(version)}", lambda w, to: w.parquet(to), df.write.partitionBy(*names))
 
 
-def write_metric_changelog(metrics: DataFrame, root: str, version: int) -> None:
-    """Write metric rows ``(measurement, action, tags, window_start, n, total, ...)`` as one version.
+def write_metric_changelog(metrics: DataFrame, root: str, version: int) -> bool:
+    """Write metric rows ``(measurement, action, tags, window_start, n, total, ...)`` as one version; True when written.
 
     Rows lie in a folder per window date and metric, so a reader of recent windows opens only theirs."""
     rows = metrics.select("measurement", "action", "tags", "window_start", "n", "total",
                           F.to_date("window_start").alias("window_date"))
-    _write(rows, f"{root.rstrip('/')}/metrics", ["window_date", "measurement"], version)
+    return _write(rows, f"{root.rstrip('/')}/metrics", ["window_date", "measurement"], version)
 
 
 def _latest(spark: SparkSession, root: str, start: datetime | None = None, end: datetime | None = None) -> DataFrame:

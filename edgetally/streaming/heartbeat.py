@@ -14,11 +14,6 @@ from edgetally.streaming import jobs as J
 AGGREGATORS = 4
 
 
-def hostnames(spark: SparkSession, aggregators: int) -> DataFrame:
-    return spark.range(aggregators).select(F.col("id").cast("int").alias("aggregator"),
-                                           F.concat(F.lit("aggregator-"), F.col("id").cast("string")).alias("hostname"))
-
-
 def start_heartbeat(logs: DataFrame, points: PointStore, checkpoint: str, aggregators: int = AGGREGATORS,
                     available_now: bool = True, processing_time: str = "10 seconds"):
     """Report each aggregator's running count of routed, timed messages as a ``messageCount`` point per micro-batch.
@@ -34,9 +29,10 @@ def start_heartbeat(logs: DataFrame, points: PointStore, checkpoint: str, aggreg
         counted = counted.unionByName(clock.select(F.lit(None).cast("int").alias("aggregator"), F.lit(0).alias("n")))
 
     def report(batch: DataFrame, batch_id: int) -> None:
-        now = F.unix_millis(F.current_timestamp())
-        counts = hostnames(spark, aggregators).join(batch, "aggregator", "left").select(
-            "hostname", F.coalesce("value", F.lit(0)).alias("value"), now.alias("tick_ms"), F.current_timestamp().alias("tick"))
+        held = {r.aggregator: r.value for r in batch.collect()}  # one row per aggregator
+        counts = spark.createDataFrame([(f"aggregator-{i}", held.get(i, 0)) for i in range(aggregators)],
+                                       "hostname string, value bigint")
+        counts = counts.withColumn("tick", F.current_timestamp()).withColumn("tick_ms", F.unix_millis("tick"))
         points.write(MON.heartbeat_lines(counts, "hostname").select("line"), version=batch_id)
 
     totals = counted.groupBy("aggregator").agg(F.sum("n").alias("value"))
@@ -49,7 +45,8 @@ def last_reports(spark: SparkSession, points: PointStore, aggregators: int = AGG
         F.regexp_extract("series_key", "hostname=(.*)$", 1).alias("hostname"), "time_ns",
         F.regexp_extract("line", r" value=(\d+) \d+$", 1).cast("bigint").alias("value"))
     last = reports.groupBy("hostname").agg(F.max_by("value", "time_ns").alias("value"))
-    return hostnames(spark, aggregators).join(last, "hostname", "left").select(
+    hostnames = spark.range(aggregators).select(F.concat(F.lit("aggregator-"), F.col("id").cast("string")).alias("hostname"))
+    return hostnames.join(last, "hostname", "left").select(
         "hostname", F.coalesce("value", F.lit(0)).alias("value"))
 
 

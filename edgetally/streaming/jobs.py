@@ -123,11 +123,17 @@ def _publish_metrics(spark: SparkSession, metrics: Sequence[S.Metric], changelog
     def publish(batch: DataFrame, batch_id: int) -> None:
         for query in spark.streams.active:
             refuse_drops(query)
-        CL.write_metric_changelog(as_changelog_rows(batch, metrics), changelog_root, batch_id)
+        if not CL.write_metric_changelog(as_changelog_rows(batch, metrics), changelog_root, batch_id):
+            commit_state(batch)
 
     return publish
 
 
+def commit_state(batch: DataFrame) -> None:
+    """Compute a micro-batch that an earlier run has written already: its state is only kept once every row is read."""
+    batch.write.format("noop").mode("append").save()
+
+
 # -- transformations shared with batch ------------------------------------------
 
 def stateful_metrics(timed: DataFrame, metrics: Sequence[S.Metric],

@@ -67,7 +67,8 @@ def start_metric_topics(logs: DataFrame, metrics: Sequence[S.Metric], folder: st
         for query in spark.streams.active:
             J.refuse_drops(query)
         messages, path = metric_messages(batch), f"{folder}/version={batch_id}"
-        write_once(spark, path, lambda w, to: w.parquet(to), messages.write)
+        if not write_once(spark, path, lambda w, to: w.parquet(to), messages.write):
+            J.commit_state(batch)
         if send is not None:
             send(read_committed(spark, folder, MESSAGE_SCHEMA).where(F.col("version") == batch_id))
 

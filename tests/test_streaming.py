@@ -232,3 +232,15 @@ def test_lagging_partition_and_far_future_windows_equal_the_batch(spark, tmp_pat
                          f"{tmp_path}/cl", f"{tmp_path}/ck")
     totals = sorted(r.total for r in SJ.CL.read_metric_changelog(spark, f"{tmp_path}/cl").collect())
     assert totals == [1, 1, 1, 1, 3]
+
+
+def test_batch_written_before_a_stop_is_replayed(spark, tmp_path):
+    """A job stopped after it wrote a batch, but before it noted so, resumes with the same totals."""
+    for i, rows in enumerate(_batches()[:2]):
+        _write_batch(spark, f"{tmp_path}/src", i, rows)
+    before = _run_windows(spark, f"{tmp_path}/src", str(tmp_path), "cl")
+    commits = tmp_path / "cl-checkpoint" / "commits"
+    last = max(int(p.name) for p in commits.iterdir() if p.name.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        (commits / name).unlink(missing_ok=True)
+    assert _run_windows(spark, f"{tmp_path}/src", str(tmp_path), "cl") == before
