@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import heapq
 import re
+from array import array
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
@@ -24,8 +25,8 @@ from edgetally.llm.stages import small_batches, stage
 K1, B = 1.2, 0.75
 TOP = 10
 QUERY_TERMS = 8
-SHARD_DOCS = 100_000
-QUERY_BLOCK = 500
+SHARD_DOCS = 50_000
+QUERY_BLOCK = 50_000
 POSTING_BLOCK = 64
 FLUSH_TERMS = 400_000
 _TERM = re.compile(r"\w+")
@@ -41,7 +42,8 @@ class Postings:
     """A term's documents in ascending order, their scores, and the highest score of each block."""
 
     def __init__(self, docs: np.ndarray, scores: np.ndarray):
-        self.docs, self.scores = docs.tolist(), scores.tolist()
+        self.docs = array("q", docs.astype(np.int64).tobytes())
+        self.scores = array("d", scores.astype(np.float64).tobytes())
         self.block_max = np.maximum.reduceat(scores, np.arange(0, len(scores), POSTING_BLOCK)).tolist()
         self.best = max(self.block_max)
 
@@ -196,14 +198,14 @@ def search(docs: DataFrame, queries: DataFrame, n_docs: int, mean_length: float,
     Returns ``query_id, rank, doc_id, score``; of equal scores the smaller id is first.  Documents without any of the
     terms are never results.  Rows that repeat an id are one document that scores by the best row for each term; rows
     without an id are left out.  Queries are worked on in blocks against each shard, which gets only the postings of
-    the block's terms."""
+    the block's terms.  A posting is sent once for each block that asks for its term, so blocks are large."""
     shards = max(1, -(-n_docs // SHARD_DOCS))
     queries = stage(queries, "queries")
     parts = max(1, -(-queries.select("query_id").distinct().count() // QUERY_BLOCK))
     queries = queries.withColumn("part", F.pmod(F.hash("query_id"), F.lit(parts)))
     index = _postings(docs, queries.select("term").distinct(), shards)
     blocks = queries.select(F.col("part").alias("block"), "term").distinct()
-    postings = index.join(blocks, "term")
+    postings = index.join(blocks.hint("merge"), "term")  # the terms asked for grow with the queries: never broadcast
     asked = queries.groupBy("part", "query_id").agg(F.array_sort(F.collect_list(F.struct("term", "weight"))).alias("terms")) \
         .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
 
@@ -220,9 +222,9 @@ def search(docs: DataFrame, queries: DataFrame, n_docs: int, mean_length: float,
         for query, terms in zip(asked["query_id"], asked["terms"]):
             lists = []
             for t in terms:
-                if t["term"] in scored:
+                if t["term"] in scored or t["term"] in ready:
                     if t["term"] not in ready:
-                        ids, value = scored[t["term"]]
+                        ids, value = scored.pop(t["term"])
                         ready[t["term"]] = Postings(ids, value * t["weight"])
                     lists.append(ready[t["term"]])
             rows += [(query, doc, score) for score, doc in top_documents(lists, k)]
