@@ -26,6 +26,7 @@ from edgetally.plans import publish as PUB
 from edgetally.session import checkpoint_root, new_folder, use_utc
 from edgetally.sinks import changelog as CL
 from edgetally.sinks.pointer import TablePointer
+from edgetally.sinks.http import DryRun, HttpDocuments, HttpPoints, Transport, sent_operations
 from edgetally.sinks.stores import DocumentStore, PointStore, forward_logs, read_forwarded, version_at
 from edgetally.sources import tables as TB
 
@@ -426,6 +427,20 @@ def backfill(spark: SparkSession, tables_dir: str, now: str = BACKFILL_NOW) -> D
                         PointStore(f"{root}/points"), DocumentStore(f"{root}/documents"), stage=f"{root}/stage")
 
 
+def publish_over_http(spark: SparkSession, tables_dir: str, now: str = BACKFILL_NOW, url: str = "http://localhost",
+                      transport: Transport | None = None) -> DataFrame:
+    """One backfill sent to both databases as HTTP requests, and what each request held.
+
+    Unless a ``transport`` is given, this is a dry run: requests are made and noted, but not sent."""
+    updates, lk_updates, metrics, lookups = _publish_inputs(spark, tables_dir)
+    root, send = new_folder(spark, "http"), transport or DryRun()
+    points = HttpPoints(url, "aTimeSeries", "autogen", send, log=f"{root}/sent-points")
+    documents = HttpDocuments(url, "snafu", send, "doc", log=f"{root}/sent-documents")
+    rows = PUB.backfill(spark, updates, lk_updates, metrics, lookups, PUB.epoch_ms(now), points, documents, stage=f"{root}/stage")
+    sent = sent_operations(spark, points.log).unionByName(sent_operations(spark, documents.log))
+    return PUB.delivered(sent, rows)
+
+
 def multi_sink(spark: SparkSession, tables_dir: str, points_on: bool = True, documents_on: bool = True,
                now: str = PUBLISH_NOW) -> DataFrame:
     """One computed publish sent to the enabled sinks, with the rows each received."""

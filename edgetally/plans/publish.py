@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from edgetally import specs as S
@@ -144,6 +144,25 @@ def multi_sink(spark: SparkSession, rows: DataFrame, points: PointStore | HttpPo
     return spark.createDataFrame(sent, "sink string, records bigint")
 
 
+def delivered(sent: DataFrame, published: DataFrame) -> DataFrame:
+    """Operations of an HTTP log (``sent_operations``) with the published window that each one carried.
+
+    Windows that render alike are told apart by number, so each stands for one operation."""
+    window = ("measurement", "series", "window_start")
+    point = published.select(
+        *window, F.lit("point").alias("operation"), F.lit("").alias("id"), F.replace("line", F.lit("\n"), F.lit("\\n")).alias("sent"),
+        F.col("series_key").alias("item"), F.col("line").alias("content"))
+    document = published.select(*window, F.lit("document").alias("operation"), F.col("doc_id").alias("id"),
+                                F.col("doc").alias("sent"), F.col("doc_id").alias("item"), F.col("doc").alias("content"))
+    alike = Window.partitionBy("operation", "id", "sent")
+    carried = point.unionByName(document).withColumn("nth", F.row_number().over(alike.orderBy(*window)))
+    found = sent.select("request", "path", "operation", "target", F.coalesce("item", F.lit("")).alias("id"),
+                        F.coalesce("content", F.lit("")).alias("sent"))
+    found = found.withColumn("nth", F.row_number().over(alike.orderBy("request")))
+    return found.join(carried, ["operation", "id", "sent", "nth"], "left").select(
+        "operation", *window, "request", "path", "target", "item", "content")
+
+
 def stale_labels(updates: DataFrame, lookup_updates: DataFrame, metrics: Sequence[S.Metric],
                  lookups: Sequence[S.Lookup]) -> DataFrame:
     """Identities under which current windows may still be stored from before a lookup mapping changed.

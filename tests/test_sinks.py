@@ -160,4 +160,5 @@ def test_publishing_over_http_creates_the_database_and_sends_every_row(spark, tm
     lines = spark.createDataFrame([("m,t=a value=1 1000",)], "line string")
     HttpPoints("http://db.invalid", "metrics", transport=recorded).write(lines)
     urls = sorted(p.read_text() for p in tmp_path.iterdir())
-    assert [u.split("/")[3].split("?")[0] for u in urls] == ["query", "write"]
+    assert [u.split("/")[3].split("&")[0] for u in urls] == [
+        "query?q=CREATE%20DATABASE%20%22metrics%22", "query?q=SHOW%20DATABASES", "write?db=metrics"]
