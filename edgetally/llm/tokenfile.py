@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from edgetally.llm.stages import small_batches
 from edgetally.llm.tokens import END_ID, encoder
 
-BLOCK_IDS = 1 << 20
-LANES = 4096
+BLOCK_IDS = 1 << 21
+LANES = 8192
 IDS = 1 << 16          # ids must be below
 SHARE_BITS, FREQUENCY_BITS = 10, 18
 _MAGIC = b"TOKB"
@@ -39,7 +39,7 @@ class _Model:
 
     def __init__(self, lanes: int):
         self.one, self.two = np.zeros(IDS, np.int32), np.zeros(IDS << 2, np.int32)
-        self.last, self.before = np.zeros(lanes, np.int32), np.zeros(lanes, np.int32)
+        self.last, self.before = np.zeros(lanes, np.intp), np.zeros(lanes, np.intp)
         self.hits = np.tile([1.0, 1.0, 6.0], (32, 1))
         self.counts, self.fresh, self.steps = np.zeros(IDS, np.int64), [], 0
         self._spread()
@@ -59,10 +59,10 @@ class _Model:
 
     def predict(self) -> None:
         self.context = (self.before * 40503 + self.last * 30011) & ((IDS << 2) - 1)
-        self.held_two, self.held_one = self.two[self.context], self.one[self.last]
+        self.held_two, self.held_one = self.two.take(self.context), self.one.take(self.last)
         self.by_two, self.by_one = self.held_two >> 2, self.held_one >> 2
-        self.state = ((self.held_two & 3) * 4 + (self.held_one & 3)) * 2 + (self.by_two == self.by_one)
-        self.share_two, self.share_one, self.share_zero = self.shares[:, self.state]
+        self.state = (((self.held_two & 3) * 4 + (self.held_one & 3)) * 2 + (self.by_two == self.by_one)).astype(np.intp)
+        self.share_two, self.share_one, self.share_zero = (share.take(self.state) for share in self.shares)
 
     def learn(self, ids: np.ndarray) -> None:
         hit_two, hit_one = ids == self.by_two, ids == self.by_one
@@ -72,7 +72,7 @@ class _Model:
         outcome = np.where(hit_two, 0, 2 - hit_one)
         self.hits = self.hits * 0.98 + np.bincount(self.state * 3 + outcome, minlength=96).reshape(32, 3)
         self._divide()
-        self.before, self.last = self.last, ids
+        self.before, self.last = self.last, ids.astype(np.intp)
         self.fresh.append(ids)
         self.steps += 1
         if self.steps & (self.steps - 1) == 0 or self.steps % 16 == 0:
@@ -87,7 +87,7 @@ class _Model:
 
 def _layout(n: int) -> tuple[int, int]:
     """Lanes and steps of a block of n ids; only the last step may leave lanes out."""
-    lanes = max(1, min(LANES, n // 32))
+    lanes = max(1, min(LANES, n // 64))
     return lanes, -(-n // lanes)
 
 
@@ -122,8 +122,8 @@ def encode_ids(ids: np.ndarray) -> bytes:
         two, one, zero = model.share_two, model.share_one, model.share_zero
         is_two, is_one = now == model.by_two, now == model.by_one
         start = np.where(is_two, 0, np.where(is_one, two << FREQUENCY_BITS,
-                                             ((two + one) << FREQUENCY_BITS) + zero * model.below[now]))
-        width = np.where(is_two, two << FREQUENCY_BITS, np.where(is_one, one << FREQUENCY_BITS, zero * model.frequency[now]))
+                                             ((two + one) << FREQUENCY_BITS) + zero * model.below.take(now)))
+        width = np.where(is_two, two << FREQUENCY_BITS, np.where(is_one, one << FREQUENCY_BITS, zero * model.frequency.take(now)))
         k = len(now)
         low[:k], size[:k], short = _narrow(low[:k], size[:k], size[:k] >> shift, start.astype(np.uint64), width.astype(np.uint64))
         at = np.flatnonzero(short)
@@ -166,8 +166,8 @@ def decode_ids(code: bytes, n: int) -> np.ndarray:
         now[coded] = symbols[np.minimum(rest[coded] // zero[coded], len(symbols) - 1)]
         start = np.where(is_two, 0, two << FREQUENCY_BITS)
         width = np.where(is_two, two, one) << FREQUENCY_BITS
-        start = np.where(coded, ((two + one) << FREQUENCY_BITS) + zero * model.below[now], start)
-        width = np.where(coded, zero * model.frequency[now], width)
+        start = np.where(coded, ((two + one) << FREQUENCY_BITS) + zero * model.below.take(now), start)
+        width = np.where(coded, zero * model.frequency.take(now), width)
         low[:k], size[:k], short = _narrow(low[:k], size[:k], part, start.astype(np.uint64), width.astype(np.uint64))
         moved = np.flatnonzero(short)
         window[moved] = ((window[moved] & _LOW) << _WORD) | words[at:at + len(moved)]
