@@ -3,7 +3,6 @@ from __future__ import annotations
 import os
 import sys
 import tempfile
-from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
 import pytest
@@ -15,9 +14,6 @@ sys.path.insert(0, str(TESTS))
 os.environ["PYTHONPATH"] = os.pathsep.join(
     p for p in (str(TESTS.parent), str(TESTS), os.environ.get("PYTHONPATH", "")) if p)
 
-LOG_SCHEMA = "topic_partition int, msg_offset bigint, broker_time timestamp, msg_key string, value string"
-T0 = datetime(2024, 1, 1, tzinfo=timezone.utc)
-
 
 def data_dir() -> Path:
     """Folder holding the sf0.001, sf0.01 and sf0.1 tables."""
@@ -48,27 +44,3 @@ def sf001() -> str:
 @pytest.fixture(scope="session")
 def odd() -> str:
     return str(data_dir() / "odd")
-
-
-def at(seconds: float = 0, ms: int = 0) -> datetime:
-    return T0 + timedelta(seconds=seconds, milliseconds=ms)
-
-
-def log_rows(values, start: datetime = T0, step_ms: int = 1000, partition: int = 0):
-    """``(partition, offset, broker_time, value)`` rows in arrival order."""
-    return [(partition, i, start + timedelta(milliseconds=i * step_ms), v) for i, v in enumerate(values)]
-
-
-def logs_df(spark, rows):
-    return spark.createDataFrame([(p, o, t, None, v) for p, o, t, v in rows], LOG_SCHEMA).drop("msg_key")
-
-
-def write_tables(spark, folder: str, rows, specs_from: str | None = None) -> str:
-    """A tables folder holding ``edge_logs`` built from rows, plus spec tables copied from ``specs_from``."""
-    spark.createDataFrame([(p, o, t, None, v) for p, o, t, v in rows], LOG_SCHEMA) \
-        .coalesce(1).write.mode("overwrite").parquet(f"{folder}/edge_logs.parquet")
-    if specs_from:
-        for name in ("metric_specs", "lookup_specs"):
-            spark.read.parquet(f"{specs_from}/{name}.parquet").write.mode("overwrite").parquet(
-                f"{folder}/{name}.parquet")
-    return folder

@@ -6,7 +6,7 @@ import json
 
 from pyspark.sql import functions as F
 
-from conftest import at
+from logs import at
 from edgetally import specs as S
 from edgetally.operators import changelog as C
 from edgetally.operators import quality as Q

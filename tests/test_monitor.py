@@ -8,7 +8,7 @@ import random
 from pyspark.sql import functions as F
 
 import brute as B
-from conftest import at, log_rows, logs_df
+from logs import at, log_rows, logs_df
 from edgetally.functions.scan import ewma
 from edgetally.operators import monitor as MON
 from edgetally.operators import parse as P

@@ -9,7 +9,7 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from conftest import LOG_SCHEMA, at
+from logs import LOG_SCHEMA, at
 from edgetally import specs as S
 from edgetally.operators import metrics as M
 from edgetally.operators import monitor as MON
