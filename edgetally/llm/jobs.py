@@ -54,7 +54,7 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The ten documents most like each document whose id is divisible by 50, by BM25 over its distinctive terms."""
+    """The ten documents most like each document whose id is divisible by 50, by BM25 over all its terms."""
     docs = documents(spark, tables_dir)
     asked = docs.where("doc_id % 50 = 0").select(F.col("doc_id").alias("query_id"), "text")
     return search.similar_documents(docs, asked)

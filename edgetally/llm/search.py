@@ -1,18 +1,16 @@
-"""Exact top-k search: BM25 over an inverted index in shards, with block-max WAND.
+"""Exact top-k search: BM25 over an inverted index in shards.
 
 Each shard holds a part of the documents and scores them with the statistics of all, so the best of the shards' best
-are the best of all.  WAND skips documents whose terms can't lift them over the k-th best score so far, first by the
-terms' highest scores and then by those of the posting blocks at hand.
+are the best of all.  Queries are whole texts of hundreds of terms, most of them common: adding up all their postings
+in one go is faster than looking for documents to skip.
 """
 
 from __future__ import annotations
 
-import heapq
 import re
-from array import array
-from bisect import bisect_left
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -24,10 +22,7 @@ from edgetally.llm.stages import small_batches, stage
 
 K1, B = 1.2, 0.75
 TOP = 10
-QUERY_TERMS = 8
-SHARD_DOCS = 50_000
-QUERY_BLOCK = 50_000
-POSTING_BLOCK = 64
+SHARD_DOCS = 20_000  # one task holds all their postings
 FLUSH_TERMS = 400_000
 _TERM = re.compile(r"\w+")
 _FILTER_BITS = 1 << 24
@@ -38,71 +33,24 @@ def terms_of(text: str | None) -> list[str]:
     return _TERM.findall(text.lower()) if text else []
 
 
-class Postings:
-    """A term's documents in ascending order, their scores, and the highest score of each block."""
+class Postings(NamedTuple):
+    """A term's documents, each once, and their scores."""
 
-    def __init__(self, docs: np.ndarray, scores: np.ndarray):
-        self.docs = array("q", docs.astype(np.int64).tobytes())
-        self.scores = array("d", scores.astype(np.float64).tobytes())
-        self.block_max = np.maximum.reduceat(scores, np.arange(0, len(scores), POSTING_BLOCK)).tolist()
-        self.best = max(self.block_max)
+    docs: np.ndarray
+    scores: np.ndarray
 
 
 def top_documents(terms: list[Postings], k: int) -> list[tuple[float, int]]:
-    """The k documents with the highest sums of scores, best first; of equals those with the smaller id."""
-    heap: list[tuple[float, int]] = []  # (score, -doc)
-    cursors = [[p.docs[0], 0, i, p] for i, p in enumerate(terms)]  # document, position, order of the term, postings
-    slack = 1 + 1e-12  # sums in another order may differ in the last bits
-
-    def advance(cursor, doc):
-        p = cursor[3]
-        cursor[1] = bisect_left(p.docs, doc, cursor[1])
-        cursor[0] = p.docs[cursor[1]] if cursor[1] < len(p.docs) else None
-
-    while cursors:
-        cursors.sort(key=lambda c: c[:1])
-        least = heap[0][0] if len(heap) == k else -1.0
-        bound, pivot = 0.0, None
-        for at, cursor in enumerate(cursors):
-            bound += cursor[3].best
-            if bound * slack > least:
-                pivot = at
-                break
-        if pivot is None:
-            break
-        doc = cursors[pivot][0]
-        while pivot + 1 < len(cursors) and cursors[pivot + 1][0] == doc:
-            pivot += 1
-        # What the blocks that would hold the document allow, and how far that bound reaches.
-        bound, reach = 0.0, cursors[pivot + 1][0] if pivot + 1 < len(cursors) else None
-        for cursor in cursors[:pivot + 1]:
-            p = cursor[3]
-            block = bisect_left(p.docs, doc, cursor[1]) // POSTING_BLOCK
-            if block < len(p.block_max):
-                bound += p.block_max[block]
-                end = (block + 1) * POSTING_BLOCK
-                if end <= len(p.docs) and (reach is None or p.docs[end - 1] + 1 < reach):
-                    reach = p.docs[end - 1] + 1
-        if bound * slack <= least:
-            if reach is None:
-                break
-            for cursor in cursors[:pivot + 1]:
-                advance(cursor, max(reach, doc + 1))
-        else:
-            hits = []
-            for cursor in cursors[:pivot + 1]:
-                if cursor[0] != doc:
-                    advance(cursor, doc)
-                if cursor[0] == doc:
-                    hits.append((cursor[2], cursor[3].scores[cursor[1]]))
-                    advance(cursor, doc + 1)
-            score = sum(s for _, s in sorted(hits))
-            if len(heap) < k:
-                heapq.heappush(heap, (score, -doc))
-            elif (score, -doc) > heap[0]:
-                heapq.heapreplace(heap, (score, -doc))
-        cursors = [c for c in cursors if c[0] is not None]
-    return [(s, -d) for s, d in sorted(heap, reverse=True)]
+    """The k documents with the highest sums of scores, best first; of equals those with the smaller number.
+
+    Documents are numbered from 0 without large gaps: sums are held for all numbers."""
+    if not terms:
+        return []
+    sums = np.bincount(np.concatenate([p.docs for p in terms]), np.concatenate([p.scores for p in terms]))
+    least = np.partition(sums, -k)[-k] if len(sums) > k else 0.0
+    docs = np.flatnonzero((sums >= least) & (sums > 0))
+    best = docs[np.lexsort((docs, -sums[docs]))[:k]]
+    return list(zip(sums[best].tolist(), best.tolist()))
 
 
 def _bit(term: str) -> int:
@@ -130,29 +78,25 @@ def document_frequencies(docs: DataFrame) -> DataFrame:
         .groupBy("term").agg(F.sum("df").alias("df"), F.sum("length").alias("length"))
 
 
-def distinctive_terms(texts: DataFrame, frequencies: DataFrame, n_docs: int, most: int = QUERY_TERMS) -> DataFrame:
-    """Queries made of whole texts: the ``most`` terms of each with the highest tf-idf, as ``(query_id, term, weight)``.
+def weighted_terms(texts: DataFrame, frequencies: DataFrame, n_docs: int) -> DataFrame:
+    """Queries made of whole texts: all terms of each, as ``(query_id, term, weight)``.
 
-    ``weight`` is the term's idf.  Terms that no other text has can't find anything and are left out.  Of terms that
-    weigh the same, the first in the alphabet are taken."""
+    ``weight`` is the term's idf.  Terms that no other text has can't find anything and are left out."""
     def listed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            rows = [(i, t, n) for i, text in zip(frame["query_id"], frame["text"]) for t, n in Counter(terms_of(text)).items()]
-            yield pd.DataFrame(rows, columns=["query_id", "term", "tf"])
+            rows = [(i, t) for i, text in zip(frame["query_id"], frame["text"]) for t in set(terms_of(text))]
+            yield pd.DataFrame(rows, columns=["query_id", "term"])
 
     idf = F.log1p((F.lit(float(n_docs)) - F.col("df") + 0.5) / (F.col("df") + 0.5))
     small_batches(texts.sparkSession)
-    terms = texts.select("query_id", "text").mapInPandas(listed, "query_id long, term string, tf long")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("value"), "term"))
-    return (terms.join(frequencies.where("df > 1").select("term", "df"), "term").withColumn("weight", idf)
-            .withColumn("value", (1 + F.log("tf")) * F.col("weight")).withColumn("rank", rank).where(F.col("rank") <= most)
-            .select("query_id", "term", "weight"))
+    terms = texts.select("query_id", "text").mapInPandas(listed, "query_id long, term string")
+    return terms.join(frequencies.where("df > 1").select("term", "df"), "term").select("query_id", "term", idf.alias("weight"))
 
 
 def _postings(docs: DataFrame, vocabulary: DataFrame, shards: int) -> DataFrame:
     """``(shard, term, docs, tfs, lengths)``: postings of the vocabulary's terms, one row per task and term.
 
-    A filter of fixed size drops most other terms where they are read; the join later drops the rest."""
+    A filter of fixed size drops most other terms where they are read."""
     bits = vocabulary.select("term").mapInPandas(
         lambda frames: (pd.DataFrame({"bit": [_bit(t) for t in f["term"]]}) for f in frames), "bit int")
     words = bits.groupBy(F.expr("bit div 32").alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, bit % 32)")).alias("bits"))
@@ -195,54 +139,59 @@ def _postings(docs: DataFrame, vocabulary: DataFrame, shards: int) -> DataFrame:
 def search(docs: DataFrame, queries: DataFrame, n_docs: int, mean_length: float, k: int = TOP) -> DataFrame:
     """The k best documents of ``docs (doc_id, text)`` for each of ``queries (query_id, term, weight)`` by BM25.
 
-    Returns ``query_id, rank, doc_id, score``; of equal scores the smaller id is first.  Documents without any of the
-    terms are never results.  Rows that repeat an id are one document that scores by the best row for each term; rows
-    without an id are left out.  Queries are worked on in blocks against each shard, which gets only the postings of
-    the block's terms.  A posting is sent once for each block that asks for its term, so blocks are large."""
+    Returns ``query_id, rank, doc_id, score``; of equal scores the smaller id is first.  A term has the same weight in
+    all queries.  Documents without any of the terms are never results.  Rows that repeat an id are one document that
+    scores by the best row for each term; rows without an id are left out.  One task holds the postings of a shard and
+    reads all queries in turn, so postings are sent once, and queries once for each shard."""
     shards = max(1, -(-n_docs // SHARD_DOCS))
-    queries = stage(queries, "queries")
-    parts = max(1, -(-queries.select("query_id").distinct().count() // QUERY_BLOCK))
-    queries = queries.withColumn("part", F.pmod(F.hash("query_id"), F.lit(parts)))
-    index = _postings(docs, queries.select("term").distinct(), shards)
-    blocks = queries.select(F.col("part").alias("block"), "term").distinct()
-    postings = index.join(blocks.hint("merge"), "term")  # the terms asked for grow with the queries: never broadcast
-    asked = queries.groupBy("part", "query_id").agg(F.array_sort(F.collect_list(F.struct("term", "weight"))).alias("terms")) \
-        .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
-
-    def best(held: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
-        scored = {}
-        for term, rows in held.groupby("term"):
-            ids, tf, length = (np.frombuffer(b"".join(rows[c]), kind).astype(np.int64)
-                               for c, kind in (("docs", "<i8"), ("tfs", "<i4"), ("lengths", "<i4")))
+    terms = F.array_sort(F.collect_set(F.struct("term", "weight")))
+    queries = stage(queries.groupBy("query_id").agg(terms.alias("terms")).select("query_id", "terms.term", "terms.weight")
+                    .toDF("query_id", "terms", "weights"), "queries")
+    index = _postings(docs, queries.select(F.explode("terms").alias("term")).distinct(), shards)
+    asked = queries.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
+    rows = index.withColumn("query_id", F.lit(0).cast("long")).unionByName(asked, allowMissingColumns=True)
+
+    def best(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held, ready, seen, ids = defaultdict(list), {}, [], None
+
+        def postings(term: str, weight: float) -> Postings:
+            doc, tf, length = (np.frombuffer(b"".join(blobs), kind)
+                               for blobs, kind in zip(zip(*held.pop(term)), ("<i8", "<i4", "<i4")))
             value = tf * (K1 + 1) / (tf + K1 * (1 - B + B * length / mean_length))
-            order = np.argsort(ids, kind="stable")
-            ids, starts = np.unique(ids[order], return_index=True)
-            scored[term] = ids, np.maximum.reduceat(value[order], starts)
-        ready, rows = {}, []
-        for query, terms in zip(asked["query_id"], asked["terms"]):
-            lists = []
-            for t in terms:
-                if t["term"] in scored or t["term"] in ready:
-                    if t["term"] not in ready:
-                        ids, value = scored.pop(t["term"])
-                        ready[t["term"]] = Postings(ids, value * t["weight"])
-                    lists.append(ready[t["term"]])
-            rows += [(query, doc, score) for score, doc in top_documents(lists, k)]
-        return pd.DataFrame(rows, columns=["query_id", "doc_id", "score"])
-
-    found = postings.groupBy("shard", "block").cogroup(asked.groupBy("shard", "part")).applyInPandas(
-        best, "query_id long, doc_id long, score double")
+            order = np.argsort(doc, kind="stable")
+            doc, starts = np.unique(doc[order], return_index=True)
+            return Postings(np.searchsorted(ids, doc).astype(np.int32), np.maximum.reduceat(value[order], starts) * weight)
+
+        for frame in frames:
+            asks = frame["terms"].notna()
+            found = frame[~asks]
+            for term, *blobs in zip(found["term"], found["docs"], found["tfs"], found["lengths"]):
+                held[term].append(blobs)
+            if len(found):
+                seen.append(pd.unique(np.frombuffer(b"".join(found["docs"]), "<i8")))
+            rows = []
+            for query, terms, weights in frame.loc[asks, ["query_id", "terms", "weights"]].itertuples(index=False):
+                if ids is None:  # all postings come before the first query
+                    ids = np.unique(np.concatenate(seen)) if seen else np.array([], np.int64)
+                for term, weight in zip(terms, weights):
+                    if term in held:
+                        ready[term] = postings(term, weight)
+                rows += [(query, ids[doc], score) for score, doc in top_documents([ready[t] for t in terms if t in ready], k)]
+            yield pd.DataFrame(rows, columns=["query_id", "doc_id", "score"])
+
+    found = rows.repartitionById(shards, F.col("shard")).sortWithinPartitions(F.col("terms").isNotNull()) \
+        .mapInPandas(best, "query_id long, doc_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "doc_id", "score")
 
 
 def similar_documents(docs: DataFrame, texts: DataFrame, k: int = TOP) -> DataFrame:
-    """The k documents most like each of ``texts (query_id, text)`` by its distinctive terms; see ``search``.
+    """The k documents most like each of ``texts (query_id, text)`` by all its terms; see ``search``.
 
     A text without terms gives no rows, as does an empty table."""
     frequencies = stage(document_frequencies(docs), "frequencies")
     totals = frequencies.where("term is null").first()
     if totals is None or not totals["length"]:
         return docs.sparkSession.createDataFrame([], "query_id long, rank int, doc_id long, score double")
-    queries = distinctive_terms(texts, frequencies, totals["df"])
+    queries = weighted_terms(texts, frequencies, totals["df"])
     return search(docs, queries, totals["df"], totals["length"] / totals["df"], k)

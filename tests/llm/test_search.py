@@ -10,7 +10,7 @@ import pytest
 from edgetally.llm import search
 
 
-def test_pruned_search_equals_scoring_everything():
+def test_best_documents_equal_sorting_all_sums():
     for seed in range(300):
         r = random.Random(seed)
         lists = []
@@ -27,7 +27,6 @@ def test_pruned_search_equals_scoring_everything():
 
 def test_similar_documents_match_brute_force(spark, monkeypatch, no_docs):
     monkeypatch.setattr(search, "SHARD_DOCS", 60)
-    monkeypatch.setattr(search, "QUERY_BLOCK", 4)
     r = random.Random(9)
     words = [f"w{i}" for i in range(300)]
     rows = [(i, " ".join(r.choice(words[:r.choice([20, 300])]) for _ in range(r.randint(0, 40))), 1) for i in range(200)]
@@ -42,14 +41,23 @@ def test_similar_documents_match_brute_force(spark, monkeypatch, no_docs):
     idf = {t: math.log1p((n - c + 0.5) / (c + 0.5)) for t, c in df.items()}
     wanted = {}
     for query in range(0, 201, 20):
-        terms = sorted((t for t in held[query] if df[t] > 1), key=lambda t: (-(1 + math.log(held[query][t])) * idf[t], t))[:search.QUERY_TERMS]
+        terms = sorted(t for t in held[query] if df[t] > 1)
         scores = []
         for doc, counts in held.items():
             length = sum(counts.values())
-            score = sum(idf[t] * counts[t] * 2.2 / (counts[t] + 1.2 * (0.25 + 0.75 * length / mean)) for t in sorted(terms) if t in counts)
+            score = sum(idf[t] * counts[t] * 2.2 / (counts[t] + 1.2 * (0.25 + 0.75 * length / mean)) for t in terms if t in counts)
             if score:
                 scores.append((-score, doc))
         wanted |= {(query, k + 1): (doc, -s) for k, (s, doc) in enumerate(sorted(scores)[:5])}
     assert {k: round(s, 9) for k, (_, s) in found.items()} == pytest.approx({k: round(s, 9) for k, (_, s) in wanted.items()})
     assert {k: d for k, (d, _) in found.items()} == {k: d for k, (d, _) in wanted.items()}
     assert search.similar_documents(no_docs, no_docs.selectExpr("doc_id query_id", "text")).count() == 0
+
+
+def test_a_shared_passage_of_common_words_is_found(spark):
+    passage = " ".join(f"common{i}" for i in range(12))
+    rows = [(0, passage + " " + " ".join(f"rare{i}" for i in range(20))), (1, passage)]
+    rows += [(2 + i, f"rare{i} common{i % 12} filler") for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = search.similar_documents(docs, docs.where("doc_id = 0").selectExpr("doc_id query_id", "text"), 2)
+    assert [x["doc_id"] for x in found.orderBy("rank").collect()] == [0, 1]
