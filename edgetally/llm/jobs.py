@@ -79,7 +79,7 @@ def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def licensed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Documents with a licence notice: which licence, in which line, and how close the line is to the notice."""
+    """Documents with a licence notice or text: which licence, from which line, and how close the match is."""
     return licenses.scan(documents(spark, tables_dir), licenses.known_notices(spark))
 
 
