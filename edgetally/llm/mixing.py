@@ -59,17 +59,17 @@ def leaf_budgets(leaves: DataFrame, weights: Mapping[tuple[str, ...], float], bu
 
     A leaf supplies its tokens ``max_epochs`` times at most.  Budgets go from the root down, each node's share capped
     by what all leaves below it supply, so a shortage is made up by siblings first and by siblings of ancestors only
-    when those are exhausted.  A node of weight 0 gets nothing.  Without a ``budget``, the mix has as many tokens as
+    when those are exhausted.  A node of weight 0 gets nothing, nor does any leaf below it.  Without a ``budget``, the mix has as many tokens as
     the leaves have."""
-    leaves = leaves.withColumn("supply", F.col("tokens") * F.lit(float(max_epochs)))
+    wanted = F.least(F.lit(1.0), *[_weight(weights, levels[:depth]) for depth in range(1, len(levels) + 1)]) > 0
+    leaves = leaves.withColumn("supply", F.when(wanted, F.col("tokens") * F.lit(float(max_epochs))).otherwise(0.0))
     total = F.lit(float(budget)) if budget is not None else F.sum("tokens").cast("double")
     leaves = leaves.withColumn("_root", F.lit(0))
     given = leaves.groupBy("_root").agg(total.alias("budget"))
     for depth in range(1, len(levels) + 1):
         path, parent = list(levels[:depth]), list(levels[:depth - 1]) or ["_root"]
         weight = _weight(weights, path)
-        supply = F.sum(F.when(weight > 0, F.col("supply")).otherwise(0.0)).alias("supply")
-        nodes = leaves.groupBy(*dict.fromkeys(parent + path)).agg(supply).withColumn("weight", weight) \
+        nodes = leaves.groupBy(*dict.fromkeys(parent + path)).agg(F.sum("supply").alias("supply")).withColumn("weight", weight) \
             .withColumn("name", F.col(path[-1]))
         given = _share(nodes.join(given, parent), parent, "supply").select(*path, "budget")
     return leaves.drop("supply", "_root").join(given, list(levels))

@@ -44,6 +44,13 @@ def test_budgets_match_step_by_step_filling(spark):
         assert got == pytest.approx(split(tree, budget, weights), abs=1e-6)
 
 
+def test_budget_of_a_domain_whose_only_source_has_weight_0_goes_to_the_others(spark):
+    weights = {("b", "p", "x"): 0.0}
+    leaves = spark.createDataFrame([("a", "p", "x", 100), ("b", "p", "x", 100)], "domain string, lang string, source string, tokens long")
+    got = {x["domain"]: x["budget"] for x in mixing.leaf_budgets(leaves, weights, 200).collect()}
+    assert got == pytest.approx({"a": 200.0, "b": 0.0})
+
+
 def test_leaves_read_whole_epochs_then_a_prefix(spark, monkeypatch):
     monkeypatch.setattr(mixing, "BUCKET_DOCS", 7)
     r = random.Random(1)
