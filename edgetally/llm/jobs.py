@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgetally.llm import chat, language, licenses, mixing, packing, search, simhash, tokenfile
+from edgetally.llm import (chat, language, licenses, merkle, mixing, packing, quality, resampling, search, simhash,
+                           tokenfile)
+from edgetally.llm.stages import stage
 from edgetally.session import new_folder
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -86,3 +88,21 @@ def licensed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, then sum up per conversation what the formatted windows hold."""
     return chat.read_back(chat.format_conversations(turns, tokenizer_path()))
+
+
+def benchmark_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and a random tenth drawn by it."""
+    return resampling.resample(documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
+
+
+def judged_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's quality measures, and whether it is kept by them and by those of its source."""
+    return quality.judge(documents(spark, tables_dir)).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def verified_documents(written: DataFrame, found: DataFrame) -> DataFrame:
+    """Take a manifest of the documents as ``written``, then check them as ``found`` later against it."""
+    held = stage(merkle.manifest(written), "manifest")
+    return merkle.verify(held, found).select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(F.concat_ws("", "proof"), 256).alias("proof_sha256"), "folded_root", "verified")
