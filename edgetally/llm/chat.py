@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from urllib.parse import quote, unquote
 
 import pandas as pd
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from edgetally.llm.stages import small_batches, stage
-from edgetally.llm.tokens import encoder
+from edgetally.llm.tokens import with_encoder
 
 WINDOW_TOKENS = 2048
 HISTORY_TOKENS = 256
@@ -59,15 +59,14 @@ def parse_turns(text: str) -> list[tuple[str, str]]:
 
 def _placed(turns: DataFrame, tokenizer: str) -> DataFrame:
     """The turns with their token count and ``before``, the tokens of all earlier turns of the conversation."""
-    def counted(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = encoder(tokenizer).encode
+    def counted(encode: Callable[[str | None], bytes], frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             yield frame.assign(tokens=[len(encode(t)) // 4 + 4 for t in frame["text"]])  # and the turn's marks
 
     small_batches(turns.sparkSession)
     turns = turns.select(F.col("conv_id").cast("long"), F.col("turn").cast("long"), F.col("role").cast("string"),
                          F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    turns = stage(turns.mapInPandas(counted, "conv_id long, turn long, role string, text string, tokens long"), "turns")
+    turns = stage(turns.mapInPandas(with_encoder(tokenizer, counted), "conv_id long, turn long, role string, text string, tokens long"), "turns")
     chunk = F.coalesce(F.floor(F.col("turn") / TURNS_A_CHUNK), F.lit(-(1 << 62)))
     turns = turns.withColumn("chunk", chunk).withColumn("conv_key", F.coalesce("conv_id", F.lit(-(1 << 62))))
     earlier = Window.partitionBy("conv_key").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from edgetally.llm.stages import small_batches
@@ -21,7 +21,7 @@ from edgetally.llm.stages import small_batches
 FEATURES = 1 << 15
 SAMPLE_PER_LANGUAGE = 400
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
+_WORDLIKE = re.compile(r"[^\W\d_]")
 _MIX = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], np.uint32)
 _PART = 1 << 20  # characters hashed at a time
 
@@ -42,7 +42,8 @@ def ngram_counts(text: str) -> np.ndarray:
 
 
 def has_letters(text: str | None) -> bool:
-    return isinstance(text, str) and _LETTER.search(text) is not None
+    """Whether a text has a letter; numbers like ½ are word characters, but no letters."""
+    return isinstance(text, str) and any(found[0].isalpha() for found in _WORDLIKE.finditer(text))
 
 
 def _softmax(scores: np.ndarray) -> np.ndarray:
@@ -114,26 +115,33 @@ def _document_frequencies(labelled: DataFrame) -> tuple[int, np.ndarray]:
 
 
 def _sample(labelled: DataFrame, per_language: int) -> pd.DataFrame:
-    """N-gram counts of about ``per_language`` texts of each language, dealt by a hash of the text."""
+    """N-gram counts of ``per_language`` different texts of each language, those with the lowest hashes.
+
+    Copies of a text count once, so the sample has that many rows at most however often texts repeat."""
     def counted(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen = set()
         for frame in frames:
+            new = [key not in seen and not seen.add(key) for key in zip(frame["lang"], frame["place"])]
+            frame = frame.loc[np.array(new, bool)]
             counts = [ngram_counts(t) for t in frame["text"]]
             yield pd.DataFrame({"lang": frame["lang"], "place": frame["place"],
                                 "at": [np.flatnonzero(c).astype("<i4").tobytes() for c in counts],
                                 "n": [c[c > 0].astype("<f4").tobytes() for c in counts]})
 
-    sizes = labelled.groupBy("lang").count().withColumnRenamed("lang", "known")
-    place = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30)
-    return (labelled.join(F.broadcast(sizes), labelled["lang"].eqNullSafe(sizes["known"])).withColumn("place", place)
-            .where(F.col("place") * F.col("count") < per_language).select("text", "lang", "place")
-            .mapInPandas(counted, "lang string, place double, at binary, n binary").toPandas())
+    place = F.xxhash64("text")
+    lowest = F.row_number().over(Window.partitionBy("lang").orderBy("place"))
+    texts = labelled.select("lang", place.alias("place")).distinct().withColumn("nth", lowest).where(F.col("nth") <= per_language)
+    limits = texts.groupBy(F.col("lang").alias("known")).agg(F.max("place").alias("limit"))  # one row per language
+    return (labelled.withColumn("place", place).join(F.broadcast(limits), labelled["lang"] == limits["known"])
+            .where("place <= limit").select("text", "lang", "place")
+            .mapInPandas(counted, "lang string, place long, at binary, n binary").dropDuplicates(["lang", "place"]).toPandas())
 
 
 def fit(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
     """Learn from ``labelled (text, lang)``; rows with a null label or a text without letters teach nothing.
 
-    Document frequencies come from all rows; the weights from about ``per_language`` rows of each language, a
-    fifth of which only set the temperature.  Without any usable row, the model knows no language."""
+    Document frequencies come from all rows; the weights from up to ``per_language`` different texts of each language,
+    every fifth of which only sets the temperature.  Without any usable row, the model knows no language."""
     small_batches(labelled.sparkSession)
     labelled = labelled.select("text", "lang").where("lang is not null and text rlike '\\\\p{L}'")
     texts, held = _document_frequencies(labelled)
@@ -142,13 +150,12 @@ def fit(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> Languag
     if sample.empty:
         return LanguageModel((), idf, np.zeros((FEATURES, 0)), 1.0)
     languages = tuple(sorted(sample["lang"].unique()))
-    rows = []
-    for lang, at, n in zip(sample["lang"], sample["at"], sample["n"]):
+    rows, aside = [], []
+    for lang, nth, at, n in zip(sample["lang"], sample.groupby("lang").cumcount(), sample["at"], sample["n"]):
         at = np.frombuffer(at, "<i4")
         value = np.frombuffer(n, "<f4") * idf[at]
-        rows.append((at, value / np.linalg.norm(value), languages.index(lang)))
-    aside = rows[::5] if len(rows) >= 50 else []
-    weights = fit_ftrl([r for i, r in enumerate(rows) if i % 5 or not aside], len(languages))
+        (aside if nth % 5 == 4 else rows).append((at, value / np.linalg.norm(value), languages.index(lang)))
+    weights = fit_ftrl(rows, len(languages))
     scores = np.array([value @ weights[at] for at, value, _ in aside]).reshape(-1, len(languages))
     return LanguageModel(languages, idf, weights, fit_temperature(scores, np.array([k for *_, k in aside], int)))
 
@@ -156,7 +163,8 @@ def fit(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> Languag
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``docs`` with ``lang_pred`` and ``score`` (0 to 1) of every whole text; columns of these names are replaced.
 
-    A null text, or one without letters, gets ``und`` and 0.  The model is sent to each task; its size depends on
+    A null text, or one without letters, gets ``und`` and 0.  Repeated rows come back as often as they came, an empty
+    table stays empty.  The model is sent to each task; its size depends on
     the number of languages only."""
     small_batches(docs.sparkSession)
     kept = docs.drop("lang_pred", "score")

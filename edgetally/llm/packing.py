@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import zlib
 from bisect import bisect_left, insort
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark import TaskContext
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from edgetally.llm.stages import small_batches, stage
-from edgetally.llm.tokens import END_ID, encoder
+from edgetally.llm.tokens import END_ID, with_encoder
 
 SEQUENCE_TOKENS = 1024
 RUN = "length long, first long, past long, sequence long, per_sequence long, offset long"
@@ -77,8 +77,8 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKEN
     is the end id alone; repeated rows are packed as often as they come; a row without an id is packed as well."""
     end = END_ID.to_bytes(4, "little")
 
-    def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode, part, seen = encoder(tokenizer).encode, TaskContext.get().partitionId(), {}
+    def cut(encode: Callable[[str | None], bytes], frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        part, seen = TaskContext.get().partitionId(), {}
         for frame in frames:
             rows = []
             for doc_id, text in zip(frame["doc_id"], frame["text"]):
@@ -94,7 +94,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKEN
 
     small_batches(docs.sparkSession)
     return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(
-        cut, "doc_id long, piece int, start long, length long, ids_crc32 long, part int, place long")
+        with_encoder(tokenizer, cut), "doc_id long, piece int, start long, length long, ids_crc32 long, part int, place long")
 
 
 def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:

@@ -39,10 +39,9 @@ def bound(value: Column, use: Callable[[Column], Column]) -> Column:
 def repeated_words(words: Column, window: int = REPEAT_WORDS) -> Column:
     """Words that lie in a run of ``window`` words found at least twice, the first time included.
 
-    Runs are compared by a 64-bit hash.  Sorting the runs by it puts equal ones side by side, so the work grows with
-    n log n of the text's length."""
-    runs = F.transform(F.sequence(F.lit(1), F.size(words) - (window - 1)),
-                       lambda i: F.struct(F.xxhash64(F.slice(words, i, F.lit(window))).alias("hash"), i.alias("at")))
+    Runs are compared by a 64-bit hash.  If some occur again, sorting them by it puts equal ones side by side, so the
+    work grows with n log n of the text's length."""
+    hashes = F.transform(F.sequence(F.lit(1), F.size(words) - (window - 1)), lambda i: F.xxhash64(F.slice(words, i, F.lit(window))))
 
     def places(ordered: Column) -> Column:
         same = lambda run, i: (run["hash"] == F.get(ordered, i - 1)["hash"]) | (run["hash"] == F.get(ordered, i + 1)["hash"])
@@ -52,14 +51,18 @@ def repeated_words(words: Column, window: int = REPEAT_WORDS) -> Column:
         lengths = F.transform(at, lambda x, i: F.least(F.coalesce(F.get(at, i + 1) - x, F.lit(window)), F.lit(window)))
         return F.aggregate(lengths, F.lit(0), lambda a, b: a + b)
 
-    return F.when(F.size(words) > window, bound(bound(F.array_sort(runs), places), covered)).otherwise(0)
+    def counted(runs: Column) -> Column:
+        ordered = F.array_sort(F.transform(runs, lambda run, i: F.struct(run.alias("hash"), i.alias("at"))))
+        return F.when(F.size(F.array_distinct(runs)) == F.size(runs), 0).otherwise(bound(bound(ordered, places), covered))
+
+    return F.when(F.size(words) > window, bound(hashes, counted)).otherwise(0)
 
 
 def measured(docs: DataFrame, host: str = "source") -> DataFrame:
     """``doc_id, host`` and the measures of every text; one row in, one out."""
     text = F.coalesce("text", F.lit(""))
     spaced = F.translate(text, SPACES, " " * len(SPACES))
-    lines = F.filter(F.split(text, "\n"), lambda line: F.length(F.translate(line, SPACES, "")) > 0)
+    lines = F.filter(F.split(text, "\n"), lambda line: F.trim(line, F.lit(SPACES)) != "")
     words = F.filter(F.split(spaced, " "), lambda word: word != "")
     counted = docs.select(
         F.col("doc_id").cast("long"), F.col(host).cast("string").alias("host"),

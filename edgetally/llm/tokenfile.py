@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import struct
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from edgetally.llm.stages import small_batches
-from edgetally.llm.tokens import END_ID, encoder
+from edgetally.llm.tokens import END_ID, with_encoder
 
 BLOCK_IDS = 1 << 21
 LANES = 8192
@@ -205,8 +205,8 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, block_ids: int
     refused with an error, as files name documents by id.  An empty table gives files without blocks."""
     end = END_ID.to_bytes(4, "little")
 
-    def blocks(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode, names, texts, size, start = encoder(tokenizer).encode, [], [], 0, 0
+    def blocks(encode: Callable[[str | None], bytes], frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        names, texts, size, start = [], [], 0, 0
 
         def closed() -> pd.DataFrame:
             ids = np.frombuffer(b"".join(texts), "<u4")
@@ -230,7 +230,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, block_ids: int
     docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.raise_error(F.lit("a document without an id")).cast("long"))
                        .alias("doc_id"), "text")
     (docs.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-     .mapInPandas(blocks, "first_doc long, start long, n_ids long, block binary")
+     .mapInPandas(with_encoder(tokenizer, blocks), "first_doc long, start long, n_ids long, block binary")
      .select(part.alias("part"), "*").write.parquet(path))
 
 

@@ -2,18 +2,22 @@
 
 Encoding a text in one call costs about a CPU second per megabyte.  Byte-level
 BPE never merges across the boundary before a space that a non-space follows,
-so a text is cut there, and each distinct piece is encoded once per Python
-worker.  The ids equal those of the whole text encoded in one call.
+so a text is cut there, and each distinct piece is encoded once per task, as
+far as a memo of bounded size holds them.  The ids equal those of the whole
+text encoded in one call.
 """
 
 from __future__ import annotations
 
 import re
 from array import array
+from collections.abc import Callable, Iterator
 
+import pandas as pd
 import regex
 
 END_ID = 2
+MEMO_PIECES = 500_000  # of up to 64 characters each: 75 MB of common words, 125 MB at most
 _CUT = re.compile(r" (?=\S)")
 # The split pattern of byte-level BPE; below this code point all versions of Unicode agree on letters and numbers.
 _PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -53,11 +57,15 @@ class _Memo(dict):
             self[piece] = ids
         return ids
 
+    def forget(self) -> None:
+        self.clear()
+        self.old = {}
+
 
 class TextEncoder:
     """Encodes texts with the tokenizer in ``path``; special token strings in a text are ordinary text."""
 
-    def __init__(self, path: str, memo_pieces: int = 700_000):
+    def __init__(self, path: str, memo_pieces: int = MEMO_PIECES):
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_file(path)
@@ -99,11 +107,26 @@ class TextEncoder:
             return self._encode(first) + b"".join(map(self._spaced.__getitem__, rest))
 
 
+    def forget(self) -> None:
+        """Free the memos."""
+        self._words.forget()
+        self._spaced.forget()
+
+
 _ENCODERS: dict[str, TextEncoder] = {}
 
 
-def encoder(path: str) -> TextEncoder:
-    """The encoder of this Python worker for a tokenizer file; its memo lives as long as the worker."""
-    if path not in _ENCODERS:
-        _ENCODERS[path] = TextEncoder(path)
-    return _ENCODERS[path]
+def with_encoder(path: str, work: Callable[[Callable[[str | None], bytes], Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]
+                 ) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """``work(encode, frames)`` as a function of ``frames``, to run in tasks.
+
+    A Python worker loads the tokenizer once and frees the memo after each task, so idle workers stay small."""
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        if path not in _ENCODERS:
+            _ENCODERS[path] = TextEncoder(path)
+        try:
+            yield from work(_ENCODERS[path].encode, frames)
+        finally:
+            _ENCODERS[path].forget()
+
+    return run

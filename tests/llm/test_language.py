@@ -43,3 +43,16 @@ def test_penalty_keeps_weights_sparse():
     rows = [(np.array([k % 2, 2 + k]), np.array([1.0, 0.001]), k % 2) for k in range(200)]
     weights = language.fit_ftrl(rows, 2)
     assert weights[0].argmax() == 0 and weights[1].argmax() == 1 and (weights[2:] == 0).all()
+
+
+def test_copies_count_once_in_the_sample(spark):
+    """A language with one text is learnt, however often another's copies come."""
+    copies = spark.range(100_000).selectExpr("'the same words' text", "'aa' lang")
+    rows = copies.union(spark.createDataFrame([("schung eiach ung", "bb"), ("ei ach", "cc")], "text string, lang string"))
+    assert len(language._sample(rows, 1)) == 3
+    model = language.fit(rows)
+    assert [model.predict(t)[0] for t in ("the same words", "schung eiach ung", "ei ach")] == ["aa", "bb", "cc"]
+
+
+def test_numbers_are_no_letters():
+    assert [language.has_letters(t) for t in ("½ ² 3 _", "½ x", "é", "", None)] == [False, True, True, False, False]
