@@ -7,6 +7,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from edgetally.llm import jobs, language, mixing, packing, simhash
 from edgetally.llm.stages import stage
@@ -14,6 +15,11 @@ from edgetally.llm.stages import stage
 MIN_LANGUAGE_SCORE = 0.5
 
 
+def whole_rows(docs: DataFrame, *columns: str) -> DataFrame:
+    """Each row as one column beside those a stage reads, so that the stage's own columns replace none of the row's."""
+    return docs.select(F.struct("*").alias("_row"), *columns)
+
+
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep documents in one of the languages the labels name: those that no language gets half the odds for go.
 
@@ -21,7 +27,7 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
     model = language.fit(docs)
     if not model.languages:
         return docs.where(r"text rlike '\\p{L}'")
-    return language.identify(docs, model).where(f"score >= {MIN_LANGUAGE_SCORE}").select(*docs.columns)
+    return language.identify(whole_rows(docs, "text"), model).where(f"score >= {MIN_LANGUAGE_SCORE}").select("_row.*")
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -31,7 +37,8 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: st
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Read documents by source to the target weights; one that is read in several epochs comes as often."""
-    return mixing.mix(docs, jobs.MIX_WEIGHTS, jobs.mix_levels()).select(*docs.columns)
+    rows = whole_rows(docs, "doc_id", "text", "lang", "source")
+    return mixing.mix(rows, jobs.MIX_WEIGHTS, jobs.mix_levels()).select("_row.*")
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
