@@ -58,19 +58,28 @@ def is_object(parsed: Column) -> Column:
     return F.coalesce((F.size(parsed) == 2) & parsed[0].isNotNull() & parsed[1][END_FIELD].isNotNull(), F.lit(False))
 
 
+def _depth(text: Column) -> Column:
+    """Objects and arrays that a piece of JSON opens and doesn't close, brackets inside strings aside."""
+    bare = F.regexp_replace(text, F.lit(r'"(?:[^"\\]|\\.)*+"'), F.lit(""))
+    return F.regexp_count(bare, F.lit(r"[{\[]")) - F.regexp_count(bare, F.lit(r"[}\]]"))
+
+
 def field_text(parsed: Column, value: Column, field: str) -> Column:
     """A field's text, numbers as the message writes them.
 
-    The JSON reader prints fractional numbers anew (``1.50`` as 1.5, ``1e3`` as 1000.0).  For text of that form only,
-    the last value of the field in the message that equals it is looked up: a string stays as it is, a number gets
-    the text it has there."""
+    The JSON reader prints fractional numbers anew (``1.50`` as 1.5, ``1e3`` as 1000.0, ``-0`` as 0).  For text of that
+    form only, the last value of the field at the message's top level is looked up: a string stays as it is, a number
+    gets the text it has there."""
     text = parsed[0][field]
-    pattern = '"' + re.escape(field) + r'"\s*:\s*("(?:[^"\\]|\\.)*"|-?[0-9][0-9.eE+-]*)'
-    written = F.filter(F.regexp_extract_all(value, F.lit(pattern), F.lit(1)), lambda found: F.when(
+    key = '"' + re.escape(field) + r'"\s*:\s*'
+    pattern = key + r'("(?:[^"\\]|\\.)*+"|-?[0-9][0-9.eE+-]*)'
+    between = F.transform(F.split(value, pattern), _depth)  # the message around the values found
+    level = lambda i: F.aggregate(F.slice(between, F.lit(1), i + 1), F.lit(0), lambda total, depth: total + depth)
+    written = F.filter(F.regexp_extract_all(value, F.lit(pattern), F.lit(1)), lambda found, i: F.when(
         found.startswith('"'), found == F.concat(F.lit('"'), text, F.lit('"'))).otherwise(
-        found.try_cast("double") == text.try_cast("double")))
+        found.try_cast("double") == text.try_cast("double")) & (level(i) == 1))
     last = F.try_element_at(written, F.lit(-1))
-    printed = text.rlike(r"^-?[0-9]+(\.[0-9]+)?(E-?[0-9]+)?$") & text.rlike("[.E]")
+    printed = text.rlike(r"^-?[0-9]+(\.[0-9]+)?(E-?[0-9]+)?$") & text.rlike("[.E]") | (text == "0") & value.contains("-0")
     return F.when(printed & ~F.coalesce(last.startswith('"'), F.lit(True)), last).otherwise(text)
 
 

@@ -223,21 +223,28 @@ def windowed_ratio(timed: DataFrame, tags: Sequence[str], field: str) -> DataFra
     )
 
 
-def latest_pairs(pairs: DataFrame) -> DataFrame:
-    """Per ``(lookup_name, lookup_key)``, the last pair by arrival order with its position.
+def newest_pairs(pairs: DataFrame) -> DataFrame:
+    """The newest pair per lookup, key, value and partition, with its first arrival.
 
-    Order is ``(broker_time, topic_partition, msg_offset)`` of a message's first arrival, so a repeated delivery
-    changes nothing.  Inside a partition the highest offset is the newest message.  So a hash aggregation first keeps,
-    for each key, value and partition, the highest offset and its earliest arrival, both in one number: the offset
-    in the high digits, less the arrival.  The last pair is then chosen among those few rows.  The name is returned
-    from an aggregate output: a filter on it (one lookup per enrichment hop) stays above the aggregation, and every
-    hop reuses the same exchange."""
+    Inside a partition the highest offset is the newest message.  One number holds both, the offset in the high digits,
+    less the arrival, so pairs are hash-aggregated.  Nothing else can be the last pair of a key, now or once more pairs
+    are added."""
     scale = F.lit(10**17).cast("decimal(18,0)")
     place = F.col("msg_offset").cast("decimal(19,0)") * scale - F.unix_micros("broker_time").cast("decimal(19,0)")
     newest = pairs.groupBy("lookup_name", "lookup_key", "lookup_value", "topic_partition").agg(
         F.max("msg_offset").alias("msg_offset"), F.max(place).alias("place"))
     arrival = (F.col("msg_offset").cast("decimal(19,0)") * scale - F.col("place")).cast("bigint")
-    newest = newest.withColumn("broker_time", F.timestamp_micros(arrival))
+    return newest.withColumn("broker_time", F.timestamp_micros(arrival)).drop("place")
+
+
+def latest_pairs(pairs: DataFrame) -> DataFrame:
+    """Per ``(lookup_name, lookup_key)``, the last pair by arrival order with its position.
+
+    Order is ``(broker_time, topic_partition, msg_offset)`` of a message's first arrival, so a repeated delivery
+    changes nothing.  The last pair is chosen among the few rows of ``newest_pairs``.  The name is returned from an
+    aggregate output: a filter on it (one lookup per enrichment hop) stays above the aggregation, and every hop reuses
+    the same exchange."""
+    newest = newest_pairs(pairs)
     order = F.struct("broker_time", "topic_partition", "msg_offset")
     latest = newest.groupBy("lookup_name", "lookup_key").agg(
         F.max_by(F.struct("lookup_value", "broker_time", "topic_partition", "msg_offset"), order).alias("p"),

@@ -47,8 +47,12 @@ def floor_minute(ms: int) -> int:
 def current_with_tags(updates: DataFrame, metrics: Sequence[S.Metric],
                       lo_ms: int | None = None, hi_ms: int | None = None) -> DataFrame:
     """Current metric rows of known metrics in a window range, with their tag pairs."""
+    return with_series_tags(C.changelog_read(updates, lo_ms, hi_ms), metrics)
+
+
+def with_series_tags(cur: DataFrame, metrics: Sequence[S.Metric]) -> DataFrame:
+    """Rows ``(measurement, series, ...)`` of known metrics with the tag pairs of their series."""
     names = [m.name for m in metrics]
-    cur = C.changelog_read(updates, lo_ms, hi_ms)
     cur = cur.filter(C.series_measurement(F.col("series")).isin(names) & F.col("measurement").isin(names))
     return cur.withColumn("tags", C.series_tags(F.col("series"), metrics))
 

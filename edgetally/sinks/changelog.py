@@ -1,9 +1,9 @@
 """Versioned metric and lookup changelogs on Parquet.
 
-One changelog per metric and per lookup: every version is its own folder,
-partitioned by name inside, so a reader can prune to one metric and a version
-is written once (a micro-batch replayed after a restart finds it complete and
-skips it; see ``sinks.files``).  Readers keep the highest version per key.
+Every version is its own folder and written once: a micro-batch replayed after
+a restart finds it complete and skips it (see ``sinks.files``).  Metrics lie in
+a folder per name inside, so a reader can prune to one metric, and readers keep
+the highest version per key.  Lookups come with snapshots (see ``sinks.keyed``).
 """
 
 from __future__ import annotations
@@ -13,14 +13,16 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgetally.operators.metrics import latest_pairs
+from edgetally.operators.metrics import latest_pairs, newest_pairs
 from edgetally.sinks.files import read_committed, write_once
+from edgetally.sinks.keyed import KeyedTable
 
 METRIC_COLUMNS = ("measurement", "action", "tags", "window_start", "n", "total", "value")
 METRIC_SCHEMA = ("action string, tags array<struct<key:string,value:string>>, window_start timestamp, n bigint, "
                  "total bigint, version bigint, attempt bigint, window_date date, measurement string")
-PAIR_SCHEMA = ("lookup_key string, lookup_value string, broker_time timestamp, topic_partition int, msg_offset bigint, "
-               "version bigint, attempt bigint, lookup_name string")
+PAIR_COLUMNS = ("lookup_name", "lookup_key", "lookup_value", "broker_time", "topic_partition", "msg_offset")
+PAIR_SCHEMA = ("lookup_name string, lookup_key string, lookup_value string, broker_time timestamp, topic_partition int, "
+               "msg_offset bigint")
 
 
 def _write(df: DataFrame, path: str, names: list[str], version: int) -> bool:
@@ -57,16 +59,19 @@ def read_metric_changelog(spark: SparkSession, root: str, start: datetime | None
     return latest.select("measurement", "action", "tags", "window_start", "n", total.alias("total"), value.alias("value"))
 
 
+def lookup_changelog(root: str) -> KeyedTable:
+    """The changelog of all lookups: every pair as written, and snapshots of the few that can still be the last of a key."""
+    return KeyedTable(f"{root.rstrip('/')}/lookups", PAIR_SCHEMA, lambda pairs: newest_pairs(pairs).select(*PAIR_COLUMNS))
+
+
 def write_lookup_changelog(pairs: DataFrame, root: str, version: int) -> None:
     """Write lookup pairs ``(lookup_name, lookup_key, lookup_value, broker_time, topic_partition, msg_offset)``."""
-    cols = ["lookup_name", "lookup_key", "lookup_value", "broker_time", "topic_partition", "msg_offset"]
-    _write(pairs.select(*cols), f"{root.rstrip('/')}/lookups", ["lookup_name"], version)
+    lookup_changelog(root).write(pairs.select(*PAIR_COLUMNS), version)
 
 
 def read_lookup_changelog(spark: SparkSession, root: str) -> DataFrame:
-    """Current lookups: the last pair per key by arrival order."""
-    pairs = read_committed(spark, f"{root.rstrip('/')}/lookups", PAIR_SCHEMA)
-    return latest_pairs(pairs).select("lookup_name", "lookup_key", "lookup_value")
+    """Current lookups: the last pair per key by arrival order, from the last snapshot and the versions after it."""
+    return latest_pairs(lookup_changelog(root).read(spark)).select("lookup_name", "lookup_key", "lookup_value")
 
 
 def compact_metric_changelog(spark: SparkSession, root: str, target_root: str) -> int:

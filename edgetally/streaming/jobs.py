@@ -118,11 +118,28 @@ def refuse_drops(query) -> None:
         raise RuntimeError(f"{dropped} records came later than the watermark allows; raise the retention")
 
 
+def refuse_own_drops(spark: SparkSession) -> None:
+    """``refuse_drops`` for the query whose micro-batch calls this; other queries of the session are not looked at.
+
+    ``spark`` is the session that started it: a micro-batch's own session knows no queries."""
+    own = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+    for query in spark.streams.active:
+        if query.id == own:
+            refuse_drops(query)
+
+
+def stop_checked(query) -> None:
+    """Stop a continuous query; raises the error that ended it, if it had failed."""
+    failure = query.exception()
+    query.stop()
+    if failure is not None:
+        raise failure
+
+
 def _publish_metrics(spark: SparkSession, metrics: Sequence[S.Metric], changelog_root: str):
     """Write each micro-batch's running totals as one version; a batch after dropped rows fails the job."""
     def publish(batch: DataFrame, batch_id: int) -> None:
-        for query in spark.streams.active:
-            refuse_drops(query)
+        refuse_own_drops(spark)
         if not CL.write_metric_changelog(as_changelog_rows(batch, metrics), changelog_root, batch_id):
             commit_state(batch)
 
@@ -300,40 +317,47 @@ def stream_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # -- periodic publication -----------------------------------------------------------
 
-def start_publisher(spark: SparkSession, tables_dir: str, points_folder: str, documents_folder: str,
-                    checkpoint: str, every: str = "60 seconds", lookback_ms: int = 10 * 60_000,
-                    changelog_root: str | None = None):
-    """Every ``every``, republish the recent windows with ``now`` the trigger time.
+def start_publishing(spark: SparkSession, rendered: Callable[[int, int], DataFrame], points, documents, checkpoint: str,
+                     every: str = "60 seconds", lookback_ms: int = 10 * 60_000):
+    """Every ``every``, send what ``rendered(lo_ms, hi_ms)`` gives for the recent windows, ``now`` being the trigger time.
 
-    A rate source provides the ticks; each micro-batch re-reads both
-    changelogs, so corrections and new lookup values are picked up.  A tick
-    with nothing new still fires, which ``foreachBatch`` over the changelog
-    files alone would not.  The changelogs are the tables in ``tables_dir``,
-    or with ``changelog_root`` the ones this package's stream jobs write.
-    """
+    A rate source provides the ticks, so a tick with nothing new still fires.  ``points`` and ``documents`` are stores
+    or databases behind HTTP, or None."""
     from edgetally.plans import publish as PUB
-    from edgetally.sinks.stores import DocumentStore, PointStore, next_version
+    from edgetally.sinks.stores import next_version
 
     use_utc(spark)
     checkpoint_root(spark)
-    metrics, lookups = TB.metric_specs(spark, tables_dir), TB.lookup_specs(spark, tables_dir)
-    points, documents = PointStore(points_folder), DocumentStore(documents_folder)
     ticks = spark.readStream.format("rate").option("rowsPerSecond", 1).load()
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         row = batch.agg(F.max(F.unix_millis("timestamp")).alias("now")).first()
         if row is None or row.now is None:
             return
-        if changelog_root is None:
-            PUB.publish_recent(spark, TB.metric_updates(spark, tables_dir), TB.lookup_updates(spark, tables_dir),
-                               metrics, lookups, row.now, points, documents, lookback_ms)
-            return
-        lo, hi = PUB.recent_range(row.now, lookback_ms)
-        rows = PUB.publish_from_changelogs(spark, changelog_root, metrics, lookups, lo, hi).checkpoint()
+        rows = rendered(*PUB.recent_range(row.now, lookback_ms)).checkpoint()
         PUB.write_sinks(rows, points, documents, version=next_version())
 
-    writer = ticks.writeStream.foreachBatch(publish)
-    return _run(writer, checkpoint, available_now=False, processing_time=every)
+    return _run(ticks.writeStream.foreachBatch(publish), checkpoint, available_now=False, processing_time=every)
+
+
+def start_publisher(spark: SparkSession, tables_dir: str, points_folder: str, documents_folder: str,
+                    checkpoint: str, every: str = "60 seconds", lookback_ms: int = 10 * 60_000,
+                    changelog_root: str | None = None):
+    """Every ``every``, republish the recent windows into file stores.
+
+    Each micro-batch reads both changelogs again, so corrections and new lookup values are picked up.  The changelogs
+    are the tables in ``tables_dir``, or with ``changelog_root`` the ones this package's stream jobs write."""
+    from edgetally.plans import publish as PUB
+    from edgetally.sinks.stores import DocumentStore, PointStore
+
+    metrics, lookups = TB.metric_specs(spark, tables_dir), TB.lookup_specs(spark, tables_dir)
+
+    def rendered(lo: int, hi: int) -> DataFrame:
+        if changelog_root is not None:
+            return PUB.publish_from_changelogs(spark, changelog_root, metrics, lookups, lo, hi)
+        return PUB.publish_rows(TB.metric_updates(spark, tables_dir), TB.lookup_updates(spark, tables_dir), metrics, lookups, lo, hi)
+
+    return start_publishing(spark, rendered, PointStore(points_folder), DocumentStore(documents_folder), checkpoint, every, lookback_ms)
 
 
 # -- live heartbeat ---------------------------------------------------------------

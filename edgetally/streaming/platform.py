@@ -44,7 +44,7 @@ def run(spark: SparkSession, tables_dir: str, root: str) -> DataFrame:
         J.start_quarantine(logs, metrics, lookups, f"{root}/quarantine", f"{root}/checkpoint-quarantine")
         J.start_lookup_learner(logs, lookups, f"{root}/changelogs", f"{root}/checkpoint-lookups")
     finally:
-        publisher.stop()
+        J.stop_checked(publisher)
     rows = PUB.publish_from_changelogs(spark, f"{root}/changelogs", metrics, lookups).checkpoint()
     PUB.write_sinks(rows, PointStore(points), DocumentStore(documents), version=next_version())
     return rows

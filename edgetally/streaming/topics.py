@@ -64,8 +64,7 @@ def start_metric_topics(logs: DataFrame, metrics: Sequence[S.Metric], folder: st
     totals = J.stateful_metrics(timed, metrics, identity=M.by_series)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        for query in spark.streams.active:
-            J.refuse_drops(query)
+        J.refuse_own_drops(spark)
         messages, path = metric_messages(batch), f"{folder}/version={batch_id}"
         if not write_once(spark, path, lambda w, to: w.parquet(to), messages.write):
             J.commit_state(batch)

@@ -96,6 +96,24 @@ def test_stream_equals_batch_on_odd_rows(spark, tmp_path, odd):
     assert got == exp and len(exp) > 1000
 
 
+def test_drops_concern_their_own_query_only(spark, tmp_path, monkeypatch):
+    """While another stream of the session drops rows, a batch asks about its own query alone."""
+    asked = []
+    monkeypatch.setattr(SJ, "refuse_drops", lambda query: asked.append(query.id))
+    other = spark.readStream.format("rate").load().writeStream.format("noop").start()
+    try:
+        own = spark.readStream.format("rate").load().writeStream.option("checkpointLocation", str(tmp_path)).foreachBatch(
+            lambda batch, _: SJ.refuse_own_drops(spark)).trigger(processingTime="1 second").start()
+        own_id = own.id
+        for _ in range(100):
+            if asked or own.awaitTermination(0.3):
+                break
+        own.stop()
+    finally:
+        other.stop()
+    assert set(asked) == {own_id}
+
+
 def test_publisher_fires_on_its_schedule(spark, tmp_path, sf001):
     import time
 
