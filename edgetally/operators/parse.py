@@ -87,8 +87,12 @@ def routed_timed_records(logs: DataFrame, fields: Iterable[str] = ()) -> DataFra
     wanted = list(dict.fromkeys([*TIME_FIELDS, "type", "cachegroup", *fields]))
     parsed = with_fields(logs, wanted).filter(F.col("_is_object"))
     routed = parsed.filter(route_column(F.col("type"), F.col("cachegroup")) == "include")
-    timed = with_event_time(routed).filter(F.col("event_ms").isNotNull())
-    return timed.withColumn("window_ms", FF.floor_ms(F.col("event_ms"), 60_000))
+    return timed_only(with_event_time(routed))
+
+
+def timed_only(parsed: DataFrame) -> DataFrame:
+    """Parsed messages that have a valid event time, with ``window_ms``."""
+    return parsed.filter(F.col("event_ms").isNotNull()).withColumn("window_ms", FF.floor_ms(F.col("event_ms"), 60_000))
 
 
 def event_time(logs: DataFrame) -> DataFrame:

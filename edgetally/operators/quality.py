@@ -85,6 +85,18 @@ def failures_of(parsed: DataFrame, metrics: Sequence[S.Metric], lookups: Sequenc
     return out.select(*REJECT_COLUMNS, "broker_time")
 
 
+def parsed_records(logs: DataFrame, metrics: Sequence[S.Metric], lookups: Sequence[S.Lookup]) -> DataFrame:
+    """Messages the prefilter includes, parsed once for every later use: field texts and times.
+
+    The raw message, in ``value``, is kept only for records that fail a check; ``failures_of`` lists why."""
+    own = [*P.TIME_FIELDS, *M.metric_fields(metrics), *M.lookup_fields(lookups)]
+    parsed = P.with_fields(logs, [*own, "type", "cachegroup"]).filter(F.col("_is_object"))
+    routed = P.with_event_time(parsed.filter(P.route_column(F.col("type"), F.col("cachegroup")) == "include"))
+    failing = F.size(F.filter(failure_checks(metrics, lookups), lambda x: x.isNotNull())) > 0
+    return routed.select("topic_partition", "msg_offset", "broker_time", "_is_object", "event_ms", "time_source",
+                         *[FF.column_name(f) for f in dict.fromkeys(own)], F.when(failing, F.col("value")).alias("value"))
+
+
 def reject_summary(rejects: DataFrame) -> DataFrame:
     """Rejects per arrival hour, stage and metric or lookup name."""
     hour = F.date_trunc("hour", F.col("broker_time"))

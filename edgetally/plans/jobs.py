@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgetally import specs as S
-from edgetally.functions import fields as FF
 from edgetally.operators import changelog as C
 from edgetally.operators import metrics as M
 from edgetally.operators import monitor as MON
@@ -505,18 +504,9 @@ def recompute(spark: SparkSession, logs: DataFrame, metrics, lookups, root: str)
     ``root/metrics`` and ``root/lookups`` (changelogs, version 1) and
     ``root/quarantine``.
     """
-    fields = [*P.TIME_FIELDS, "type", "cachegroup", *M.metric_fields(metrics), *M.lookup_fields(lookups)]
-    parsed = P.with_fields(logs, fields).filter(F.col("_is_object"))
-    routed = P.with_event_time(parsed.filter(P.route_column(F.col("type"), F.col("cachegroup")) == "include"))
-    failing = F.size(F.filter(Q.failure_checks(metrics, lookups), lambda x: x.isNotNull())) > 0
-    kept = [*P.TIME_FIELDS, *M.metric_fields(metrics), *M.lookup_fields(lookups)]
-    field_cols = [FF.column_name(f) for f in dict.fromkeys(kept)]
-    stage = routed.select("topic_partition", "msg_offset", "broker_time", "_is_object", "event_ms", "time_source",
-                          *field_cols, F.when(failing, F.col("value")).alias("value"))
-    stage.write.parquet(f"{root}/stage")
+    Q.parsed_records(logs, metrics, lookups).write.parquet(f"{root}/stage")
     staged = spark.read.parquet(f"{root}/stage")
-    timed = staged.filter(F.col("event_ms").isNotNull()).withColumn(
-        "window_ms", FF.floor_ms(F.col("event_ms"), 60_000))
+    timed = P.timed_only(staged)
     version = 1
     table = M.multi_metric(timed, metrics).checkpoint()
     pairs = M.latest_pairs(M.lookup_pairs(timed, lookups)).checkpoint()

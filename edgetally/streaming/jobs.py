@@ -5,6 +5,8 @@ for it).  Jobs that run on it:
 
 * the prefilter forwards included messages to the aggregation topic and
   meters both routes;
+* the parser reads the topic once into a narrow table of records for the
+  jobs below;
 * the aggregator keeps one-minute windows of every metric open in state and
   writes each micro-batch's updated running totals to the metric changelog,
   with a quarantine query beside it for rejected records;
@@ -176,34 +178,54 @@ def as_changelog_rows(batch: DataFrame, metrics: Sequence[S.Metric]) -> DataFram
 
 # -- jobs -----------------------------------------------------------------------
 
+def start_parsing(logs: DataFrame, metrics: Sequence[S.Metric], lookups: Sequence[S.Lookup], folder: str, checkpoint: str,
+                  available_now: bool = True, processing_time: str = "10 seconds") -> DataFrame:
+    """Read, route and parse the log stream once, into a narrow table of records; returns that table as a stream.
+
+    The aggregator, the lookup learner and the quarantine all read the records, not the topic."""
+    records = Q.parsed_records(logs, metrics, lookups)
+    _run(records.writeStream.format("parquet").option("path", folder).outputMode("append"), checkpoint, available_now, processing_time)
+    return logs.sparkSession.readStream.schema(records.schema).option("maxFilesPerTrigger", FILES_PER_BATCH).parquet(folder)
+
+
 def start_aggregator(logs: DataFrame, metrics: Sequence[S.Metric], changelog_root: str, checkpoint: str,
                      available_now: bool = True, processing_time: str = "10 seconds"):
     """Aggregate the routed log stream into the metric changelog, one version per micro-batch."""
-    spark = logs.sparkSession
+    timed = P.routed_timed_records(logs, M.metric_fields(metrics))
+    return aggregate_records(timed, metrics, changelog_root, checkpoint, available_now, processing_time)
+
+
+def aggregate_records(timed: DataFrame, metrics: Sequence[S.Metric], changelog_root: str, checkpoint: str,
+                      available_now: bool = True, processing_time: str = "10 seconds"):
+    """Aggregate a stream of timed records into the metric changelog, one version per micro-batch."""
+    spark = timed.sparkSession
     use_rocksdb(spark)
-    timed = observe_messages(MON.accepted_records(P.routed_timed_records(logs, M.metric_fields(metrics))))
-    state = stateful_metrics(timed, metrics)
+    state = stateful_metrics(observe_messages(MON.accepted_records(timed)), metrics)
     writer = state.writeStream.outputMode("update").foreachBatch(_publish_metrics(spark, metrics, changelog_root))
     return _run(writer, checkpoint, available_now, processing_time)
 
 
-def start_quarantine(logs: DataFrame, metrics: Sequence[S.Metric], lookups: Sequence[S.Lookup], folder: str,
-                     checkpoint: str, available_now: bool = True, processing_time: str = "10 seconds"):
-    """Append every rejected routed record to the quarantine table (exactly once)."""
-    rejects = Q.rejected_records(logs, metrics, lookups, routed_only=True)
-    writer = rejects.writeStream.format("parquet").option("path", folder).outputMode("append")
+def quarantine_records(records: DataFrame, metrics: Sequence[S.Metric], lookups: Sequence[S.Lookup], folder: str,
+                       checkpoint: str, available_now: bool = True, processing_time: str = "10 seconds"):
+    """Append every failure of a stream of parsed records to the quarantine table (exactly once)."""
+    writer = Q.failures_of(records, metrics, lookups).writeStream.format("parquet").option("path", folder).outputMode("append")
     return _run(writer, checkpoint, available_now, processing_time)
 
 
 def start_lookup_learner(logs: DataFrame, lookups: Sequence[S.Lookup], changelog_root: str, checkpoint: str,
                          available_now: bool = True, processing_time: str = "10 seconds"):
     """Write every lookup pair of the routed log stream to the lookup changelog; readers take the last per key."""
-    pairs = M.lookup_pairs(P.routed_timed_records(logs, M.lookup_fields(lookups)), lookups)
+    timed = P.routed_timed_records(logs, M.lookup_fields(lookups))
+    return learn_from_records(timed, lookups, changelog_root, checkpoint, available_now, processing_time)
+
 
+def learn_from_records(timed: DataFrame, lookups: Sequence[S.Lookup], changelog_root: str, checkpoint: str,
+                       available_now: bool = True, processing_time: str = "10 seconds"):
+    """Write every lookup pair of a stream of timed records to the lookup changelog."""
     def publish(batch: DataFrame, batch_id: int) -> None:
         CL.write_lookup_changelog(batch, changelog_root, batch_id)
 
-    writer = pairs.writeStream.outputMode("append").foreachBatch(publish)
+    writer = M.lookup_pairs(timed, lookups).writeStream.outputMode("append").foreachBatch(publish)
     return _run(writer, checkpoint, available_now, processing_time)
 
 
@@ -290,9 +312,9 @@ def aggregate_logs_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     metrics, lookups = TB.metric_specs(spark, tables_dir), TB.lookup_specs(spark, tables_dir)
     root = new_folder(spark, "aggregate")
-    logs = table_stream(spark, tables_dir)
-    start_aggregator(logs, metrics, f"{root}/changelogs", f"{root}/checkpoint-metrics")
-    start_quarantine(logs, metrics, lookups, f"{root}/quarantine", f"{root}/checkpoint-quarantine")
+    records = start_parsing(table_stream(spark, tables_dir), metrics, lookups, f"{root}/records", f"{root}/checkpoint-records")
+    aggregate_records(P.timed_only(records), metrics, f"{root}/changelogs", f"{root}/checkpoint-metrics")
+    quarantine_records(records, metrics, lookups, f"{root}/quarantine", f"{root}/checkpoint-quarantine")
     return CL.read_metric_changelog(spark, f"{root}/changelogs").select(*CL.METRIC_COLUMNS)
 
 

@@ -39,10 +39,11 @@ def run(spark: SparkSession, tables_dir: str, root: str) -> DataFrame:
                                   changelog_root=f"{root}/changelogs")
     try:
         start_forwarding(J.table_stream(spark, tables_dir), f"{root}/forwarded", f"{root}/checkpoint-forwarding")
-        logs = forwarded_stream(spark, f"{root}/forwarded")
-        J.start_aggregator(logs, metrics, f"{root}/changelogs", f"{root}/checkpoint-metrics")
-        J.start_quarantine(logs, metrics, lookups, f"{root}/quarantine", f"{root}/checkpoint-quarantine")
-        J.start_lookup_learner(logs, lookups, f"{root}/changelogs", f"{root}/checkpoint-lookups")
+        records = J.start_parsing(forwarded_stream(spark, f"{root}/forwarded"), metrics, lookups, f"{root}/records",
+                                  f"{root}/checkpoint-records")
+        J.aggregate_records(P.timed_only(records), metrics, f"{root}/changelogs", f"{root}/checkpoint-metrics")
+        J.quarantine_records(records, metrics, lookups, f"{root}/quarantine", f"{root}/checkpoint-quarantine")
+        J.learn_from_records(P.timed_only(records), lookups, f"{root}/changelogs", f"{root}/checkpoint-lookups")
     finally:
         J.stop_checked(publisher)
     rows = PUB.publish_from_changelogs(spark, f"{root}/changelogs", metrics, lookups).checkpoint()

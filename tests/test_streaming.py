@@ -262,3 +262,23 @@ def test_batch_written_before_a_stop_is_replayed(spark, tmp_path):
     for name in (str(last), f".{last}.crc"):
         (commits / name).unlink(missing_ok=True)
     assert _run_windows(spark, f"{tmp_path}/src", str(tmp_path), "cl") == before
+
+
+def test_topic_is_parsed_once_for_metrics_and_quarantine(spark, odd, tmp_path):
+    """One read of the topic feeds both, with the results that separate reads give."""
+    from edgetally.operators import quality as Q
+    from edgetally.sources import tables as TB
+
+    metrics, lookups = TB.metric_specs(spark, odd), TB.lookup_specs(spark, odd)
+    records = SJ.start_parsing(SJ.table_stream(spark, odd), metrics, lookups, f"{tmp_path}/records", f"{tmp_path}/c0")
+    SJ.aggregate_records(P.timed_only(records), metrics, f"{tmp_path}/cl", f"{tmp_path}/c1")
+    SJ.quarantine_records(records, metrics, lookups, f"{tmp_path}/quarantine", f"{tmp_path}/c2")
+    assert "from_json" not in records._jdf.queryExecution().logical().toString()
+    logs = TB.edge_logs(spark, odd)
+    rejected = Q.rejected_records(logs, metrics, lookups, routed_only=True)
+    found = spark.read.parquet(f"{tmp_path}/quarantine").select(*rejected.columns)
+    assert found.exceptAll(rejected).count() == rejected.exceptAll(found).count() == 0 < found.count()
+    columns = ["measurement", "tags", "window_start", "n", "total"]
+    batch = M.multi_metric(MON.accepted_records(P.routed_timed_records(logs, M.metric_fields(metrics))), metrics).select(*columns)
+    table = CL.read_metric_changelog(spark, f"{tmp_path}/cl").select(*columns)
+    assert table.exceptAll(batch).count() == batch.exceptAll(table).count() == 0 < table.count()
