@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from edgetally.llm.stages import small_batches
 from edgetally.llm.tokens import END_ID, with_encoder
 
+MEMO_PIECES = 700_000  # distinct pieces of text whose ids a worker remembers
 BLOCK_IDS = 1 << 21
 LANES = 8192
 IDS = 1 << 16          # ids must be below
@@ -230,7 +231,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, block_ids: int
     docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.raise_error(F.lit("a document without an id")).cast("long"))
                        .alias("doc_id"), "text")
     (docs.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-     .mapInPandas(with_encoder(tokenizer, blocks), "first_doc long, start long, n_ids long, block binary")
+     .mapInPandas(with_encoder(tokenizer, blocks, MEMO_PIECES, keep=True), "first_doc long, start long, n_ids long, block binary")
      .select(part.alias("part"), "*").write.parquet(path))
 
 

@@ -113,20 +113,23 @@ class TextEncoder:
         self._spaced.forget()
 
 
-_ENCODERS: dict[str, TextEncoder] = {}
+_ENCODERS: dict[tuple[str, int], TextEncoder] = {}
 
 
-def with_encoder(path: str, work: Callable[[Callable[[str | None], bytes], Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]
-                 ) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+def with_encoder(path: str, work: Callable[[Callable[[str | None], bytes], Iterator[pd.DataFrame]], Iterator[pd.DataFrame]],
+                 memo_pieces: int = MEMO_PIECES, keep: bool = False) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     """``work(encode, frames)`` as a function of ``frames``, to run in tasks.
 
-    A Python worker loads the tokenizer once and frees the memo after each task, so idle workers stay small."""
+    A Python worker loads the tokenizer once and frees the memo after each task, so idle workers stay small.  ``keep``
+    leaves it for the worker's next task, which pays for many small tasks on the same texts."""
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        if path not in _ENCODERS:
-            _ENCODERS[path] = TextEncoder(path)
+        if (path, memo_pieces) not in _ENCODERS:
+            _ENCODERS[path, memo_pieces] = TextEncoder(path, memo_pieces)
+        held = _ENCODERS[path, memo_pieces]
         try:
-            yield from work(_ENCODERS[path].encode, frames)
+            yield from work(held.encode, frames)
         finally:
-            _ENCODERS[path].forget()
+            if not keep:
+                held.forget()
 
     return run
