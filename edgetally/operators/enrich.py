@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgetally import specs as S
@@ -52,7 +52,7 @@ def enrich_columns(df: DataFrame, metric: S.Metric, lookups: Mapping[str, S.Look
 
 
 def enrich_tags(df: DataFrame, metrics: Sequence[S.Metric], lookups: Mapping[str, S.Lookup],
-                current: DataFrame) -> DataFrame:
+                current: DataFrame, at: Column | None = None) -> DataFrame:
     """Long form: append ``(value_field, value)`` pairs to the ``tags`` array.
 
     All metrics are enriched together: hop ``h`` applies, per measurement,
@@ -60,7 +60,11 @@ def enrich_tags(df: DataFrame, metrics: Sequence[S.Metric], lookups: Mapping[str
     chain, not the number of metrics.  Adds ``appended`` (the pairs added),
     ``lookups_used`` (lookup name and key text per hop) and ``lookup_miss``
     (an appended value is null).
+
+    With ``at``, a row takes the value whose period holds that number: ``current`` then has several values per key,
+    with periods ``(since, until]`` that don't overlap.
     """
+    period = [] if at is None else [F.col("since").alias("_lk_since"), F.col("until").alias("_lk_until")]
     plans = {m.name: lookup_plan(m, lookups) for m in metrics}
     hops = max((len(p) for p in plans.values()), default=0)
     df = (df.withColumn("appended", F.array().cast("array<struct<key:string,value:string>>"))
@@ -90,8 +94,11 @@ def enrich_tags(df: DataFrame, metrics: Sequence[S.Metric], lookups: Mapping[str
               .withColumn("_hop_value_field", value_field_expr)
               .withColumn("_hop_key", F.when(F.col("_hop_lookup").isNotNull(), key_value)))
         side = current.select(F.col("lookup_name").alias("_lk_name"), F.col("lookup_key").alias("_lk_key"),
-                              F.col("lookup_value").alias("_lk_value"))
-        df = df.join(side, (df["_hop_lookup"] == side["_lk_name"]) & (df["_hop_key"] == side["_lk_key"]), "left")
+                              F.col("lookup_value").alias("_lk_value"), *period)
+        match = (df["_hop_lookup"] == side["_lk_name"]) & (df["_hop_key"] == side["_lk_key"])
+        if at is not None:
+            match = match & (at > side["_lk_since"]) & (at <= side["_lk_until"])
+        df = df.join(side, match, "left")
         pair = F.struct(F.col("_hop_value_field").alias("key"), F.col("_lk_value").alias("value"))
         used = F.struct(F.col("_hop_lookup").alias("lookup"), F.col("_hop_key").alias("key"))
         applies = F.col("_hop_lookup").isNotNull()
@@ -100,6 +107,7 @@ def enrich_tags(df: DataFrame, metrics: Sequence[S.Metric], lookups: Mapping[str
                           .otherwise(F.col("appended")))
             .withColumn("lookups_used", F.when(applies, F.concat(F.col("lookups_used"), F.array(used)))
                         .otherwise(F.col("lookups_used")))
-        ).drop("_hop_lookup", "_hop_key_field", "_hop_value_field", "_hop_key", "_lk_name", "_lk_key", "_lk_value")
+        ).drop("_hop_lookup", "_hop_key_field", "_hop_value_field", "_hop_key", "_lk_name", "_lk_key", "_lk_value",
+               "_lk_since", "_lk_until")
     return (df.withColumn("lookup_miss", F.exists("appended", lambda t: t["value"].isNull()))
             .withColumn("tags", F.concat(F.col("tags"), F.col("appended"))))

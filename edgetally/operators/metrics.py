@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from edgetally import specs as S
@@ -70,6 +70,10 @@ def slot_count(metrics: Sequence[S.Metric]) -> int:
     return max(len(m.tags) for m in metrics)
 
 
+# Log fields that the service report reads.
+REPORT_FIELDS = ("cachegroup", "cdn", "pssc", "crc", "b", "ttms")
+
+
 def fan_out(timed: DataFrame, metrics: Sequence[S.Metric], keep: Sequence[str], cond, payload) -> DataFrame:
     """One output row per record and metric for which ``cond(metric)`` holds."""
     elems = [F.when(cond(m), F.struct(*payload(m))) for m in metrics]
@@ -223,6 +227,32 @@ def windowed_ratio(timed: DataFrame, tags: Sequence[str], field: str) -> DataFra
     )
 
 
+def service_report(timed: DataFrame) -> DataFrame:
+    """Requests, errors, cache hits, bytes and response times per hour, cachegroup and cdn.
+
+    ``timed`` has the fields of ``REPORT_FIELDS``.  Each message counts once, however often it was delivered.  Response
+    times are exact percentiles: the records are counted per time first, and only those counts are put in order, so
+    a group's size doesn't matter."""
+    pssc, error = FF.to_long(F.col("pssc")), F.lit(False)
+    once = timed.select(
+        "topic_partition", "msg_offset", FF.floor_ms(F.col("event_ms"), 3_600_000).alias("hour_ms"), "cachegroup", "cdn",
+        F.coalesce(pssc.between(500, 599), error).alias("error"), F.coalesce(F.col("crc").rlike("(?i)hit"), error).alias("hit"),
+        FF.to_long(F.col("b")).alias("b"), FF.to_long(F.col("ttms")).alias("ttms")).distinct()
+    group = ["hour_ms", "cachegroup", "cdn"]
+    counts = once.groupBy(*group, "ttms").agg(
+        F.count(F.lit(1)).alias("requests"), F.count_if("error").alias("errors"), F.count_if("hit").alias("hits"),
+        *sum_parts(F.col("b"), "b"))
+    timings = F.when(F.col("ttms").isNotNull(), F.col("requests"))
+    whole = Window.partitionBy(*group)
+    upto = whole.orderBy("ttms").rowsBetween(Window.unboundedPreceding, 0)
+    counts = counts.withColumn("upto", F.sum(timings).over(upto)).withColumn("all", F.sum(timings).over(whole))
+    percentile = lambda p: F.min(F.when(F.col("upto") * 100 >= F.col("all") * p, F.col("ttms"))).alias(f"ttms_p{p}")
+    report = counts.groupBy(*group).agg(
+        *[F.sum(c).alias(c) for c in ("requests", "errors", "hits", "b_hi", "b_lo")], *map(percentile, (50, 95, 99)))
+    return report.select(F.timestamp_millis("hour_ms").alias("hour"), "cachegroup", "cdn", "requests", "errors", "hits",
+                         exact_total(F.col("b_hi"), F.col("b_lo")).alias("bytes"), "ttms_p50", "ttms_p95", "ttms_p99")
+
+
 def newest_pairs(pairs: DataFrame) -> DataFrame:
     """The newest pair per lookup, key, value and partition, with its first arrival.
 

@@ -133,6 +133,26 @@ def lookup_history(updates: DataFrame) -> DataFrame:
                           F.col("broker_time").alias("changed_at"), "msg_offset")
 
 
+def lookup_periods(updates: DataFrame) -> DataFrame:
+    """When each lookup value was in force: ``lookup_name, lookup_key, lookup_value``, ``since`` and ``until`` in epoch microseconds.
+
+    A value is in force after its message's arrival, up to and including the arrival of the next one with another
+    value.  The first message's value also holds for all time before it.  Of messages that arrive together, the one
+    with the highest offset counts."""
+    key = ["topic_name", "lookup_key"]
+    order = F.struct("broker_time", "msg_offset")
+    ever = F.lit(1 << 62)
+    first = updates.groupBy(*key).agg(F.min_by("lookup_value", order).alias("lookup_value")).withColumn("since", -ever)
+    values = updates.groupBy(*key, F.unix_micros("broker_time").alias("since")).agg(
+        F.max_by("lookup_value", "msg_offset").alias("lookup_value"))
+    changes = with_previous(values, key, "since", "lookup_value", bucket_width=3_600_000_000).where(
+        "prev_value is null or prev_value != lookup_value")
+    periods = first.unionByName(changes.select(first.columns))
+    until = F.lead("since").over(Window.partitionBy(*key).orderBy("since"))
+    return periods.select(F.col("topic_name").alias("lookup_name"), "lookup_key", "lookup_value", "since",
+                          F.coalesce(until, ever).alias("until"))
+
+
 def lookup_misses(enriched: DataFrame) -> DataFrame:
     """Series whose appended lookup tags are null, with the number of such windows."""
     missing = enriched.select("measurement", "series", F.explode(

@@ -193,6 +193,11 @@ def downsample_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(hourly.schema).parquet(folder)
 
 
+def service_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly service quality per cachegroup and cdn: requests, errors, cache hits, bytes and slow response times."""
+    return M.service_report(P.timed_records(_logs(spark, tables_dir), M.REPORT_FIELDS))
+
+
 # -- monitors ---------------------------------------------------------------
 
 def message_count(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -383,6 +388,17 @@ def publish_recent(spark: SparkSession, tables_dir: str, now: str = PUBLISH_NOW)
                               PointStore(f"{root}/points"), DocumentStore(f"{root}/documents"))
 
 
+def publish_historical_labels(spark: SparkSession, tables_dir: str, points: PointStore | None = None,
+                              documents: DocumentStore | None = None) -> DataFrame:
+    """Publish all windows under the labels in force at their time, to stores of their own.
+
+    Traffic from before a host moved stays with its old cachegroup and cdn."""
+    inputs, root = _publish_inputs(spark, tables_dir), new_folder(spark, "publish-history")
+    rows = PUB.rows_with_past_labels(*inputs).checkpoint()
+    PUB.write_sinks(rows, points or PointStore(f"{root}/points"), documents or DocumentStore(f"{root}/documents"))
+    return rows.select("measurement", "series", "window_start", "series_key", "doc_id", "long_value", "double_value")
+
+
 def _held(spark: SparkSession, points: PointStore, documents: DocumentStore) -> DataFrame:
     """What both stores hold: ``store, item, window_start, value, content``."""
     time_us = (F.col("time_ns") / 1000).cast("bigint")

@@ -20,6 +20,7 @@ from edgetally import specs as S
 from edgetally.operators import changelog as C
 from edgetally.operators.enrich import enrich_tags
 from edgetally.operators.export import document_id, render, series_key
+from edgetally.operators.quality import lookup_periods
 from edgetally.session import checkpoint_root
 from edgetally.sinks.http import HttpDocuments, HttpPoints
 from edgetally.sinks.stores import DocumentStore, PointStore, next_version
@@ -70,6 +71,17 @@ def publish_rows(updates: DataFrame, lookup_updates: DataFrame, metrics: Sequenc
     return rendered.select(*PUBLISH_COLUMNS, "window_start_ms")
 
 
+def rows_with_past_labels(updates: DataFrame, lookup_updates: DataFrame, metrics: Sequence[S.Metric],
+                          lookups: Sequence[S.Lookup]) -> DataFrame:
+    """Rendered rows of all windows, each with the lookup values in force when it ended."""
+    rows = current_with_tags(updates, metrics)
+    periods = lookup_periods(lookup_updates)
+    # Periods move back by a window's length, so that they compare with its start.
+    moved = periods.withColumn("since", F.col("since") - MINUTE_MS * 1000).withColumn("until", F.col("until") - MINUTE_MS * 1000)
+    labelled = enrich_tags(rows, metrics, {lk.name: lk for lk in lookups}, moved, F.unix_micros("window_start"))
+    return render(labelled).select(*PUBLISH_COLUMNS, "long_value", "double_value")
+
+
 def recent_range(now_ms: int, lookback_ms: int = 10 * MINUTE_MS) -> tuple[int, int]:
     """``[floor(now - lookback), floor(now)]``: with 10 minutes, 11 windows including the open one."""
     return floor_minute(now_ms - lookback_ms), floor_minute(now_ms)

@@ -70,15 +70,16 @@ def use_rocksdb(spark: SparkSession) -> None:
 
 # -- sources ------------------------------------------------------------------
 
-def file_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
+def file_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int = FILES_PER_BATCH,
+                    columns: Sequence[str] = TB.LOG_COLUMNS) -> DataFrame:
     """Log messages from Parquet files appearing under ``path`` (a folder or glob), so many files a micro-batch."""
     reader = spark.readStream.schema(LOG_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path).select(*TB.LOG_COLUMNS)
+    return reader.parquet(path).select(*columns)
 
 
 def kafka_log_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
                      starting_offsets: str = "latest", max_offsets_per_trigger: int | None = None,
-                     min_partitions: int | None = None) -> DataFrame:
+                     min_partitions: int | None = None, columns: Sequence[str] = TB.LOG_COLUMNS) -> DataFrame:
     """Log messages from a Kafka topic; a new job starts at the latest offset.
 
     ``min_partitions`` splits large topic partitions into more tasks without
@@ -92,15 +93,16 @@ def kafka_log_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
         reader = reader.option("minPartitions", min_partitions)
     return reader.load().select(
         F.col("partition").alias("topic_partition"), F.col("offset").alias("msg_offset"),
-        F.col("timestamp").alias("broker_time"), F.col("value").cast("string").alias("value"))
+        F.col("timestamp").alias("broker_time"), F.col("key").cast("string").alias("msg_key"),
+        F.col("value").cast("string").alias("value")).select(*columns)
 
 
-def table_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def table_stream(spark: SparkSession, tables_dir: str, columns: Sequence[str] = TB.LOG_COLUMNS) -> DataFrame:
     """The stored ``edge_logs`` table read as a stream, in file order."""
     path = TB.table_path(tables_dir, "edge_logs")
     # A glob rather than the file itself: a file stream source wants a
     # folder or a pattern as its base.
-    return file_log_stream(spark, path[:-1] + "[" + path[-1] + "]")
+    return file_log_stream(spark, path[:-1] + "[" + path[-1] + "]", columns=columns)
 
 
 def _run(writer, checkpoint: str, available_now: bool = True, processing_time: str | None = None):
