@@ -60,5 +60,21 @@ def test_later_windows_keep_the_system_turn_and_some_history(spark, tokenizer):
         assert held[now["repeated"] - 1] == chat.parse_turns(before["text"])[-1]
 
 
+def test_windows_are_filled_and_repeat_the_prompt_of_their_first_answer(spark, tokenizer):
+    # Made up: a conversation that just fits, and one whose long prompt ends a window.
+    rows = [(1, t, ("user", "assistant")[t % 2], "word " * 90, 1) for t in range(20)]
+    rows += [(2, 0, "user", "word " * 600, 1), (2, 1, "assistant", "word " * 600, 1), (2, 2, "user", "long prompt " * 200, 1),
+             (2, 3, "assistant", "word " * 1000, 1)]
+    rows += [(3, t, "system" if t == 0 else ("assistant", "user")[t % 2], f"turn {t}", 1) for t in range(3000)]
+    windows = chat.format_conversations(spark.createDataFrame(rows, SCHEMA), tokenizer).orderBy("conv_id", "window").collect()
+    held = {c: [w for w in windows if w["conv_id"] == c] for c in (1, 2, 3)}
+    assert len(held[1]) == 1 and 1800 < held[1][0]["tokens"] <= 2048
+    last = chat.parse_turns(held[2][-1]["text"])
+    assert [role for role, _ in last] == ["user", "assistant"] and held[2][-1]["repeated"] == 1 and len(held[2]) == 2
+    assert all(chat.parse_turns(w["text"])[0] == ("system", "turn 0") and w["tokens"] <= 2048 for w in held[3])
+    for before, now in zip(held[3], held[3][1:]):  # also where a new part begins
+        assert chat.parse_turns(now["text"])[now["repeated"] - 1] == chat.parse_turns(before["text"])[-1]
+
+
 def test_no_turns(spark, tokenizer):
     assert chat.read_back(chat.format_conversations(spark.createDataFrame([], SCHEMA), tokenizer)).count() == 0
