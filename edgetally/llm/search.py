@@ -1,20 +1,21 @@
-"""Exact top-k search: BM25 over an inverted index in shards.
+"""Exact top-k search: BM25 over an inverted index in shards, with block-max WAND.
 
 Each shard holds a part of the documents and scores them with the statistics of all, so the best of the shards' best
-are the best of all.  Queries are whole texts of hundreds of terms, most of them common: adding up all their postings
-in one go is faster than looking for documents to skip.
+are the best of all.  A shard knows each term's highest score in every block of neighbouring documents.  Where the
+sum of a query's highest scores can't reach the k-th best document found so far, the block's postings are never read.
 """
 
 from __future__ import annotations
 
+import math
 import re
-from collections import Counter, defaultdict
-from collections.abc import Iterator
-from typing import NamedTuple
+from array import array
+from collections import Counter
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark import TaskContext
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,7 +23,10 @@ from edgetally.llm.stages import small_batches, stage
 
 K1, B = 1.2, 0.75
 TOP = 10
-SHARD_DOCS = 20_000  # one task holds all their postings
+SHARD_TERMS = 10_000_000  # words of a shard's texts; one task holds all their postings
+QUERY_BLOCK = 50_000
+BLOCK_DOCS = 8
+FIRST_BLOCKS = 32  # scored before any is skipped; each further step takes eight times as many
 FLUSH_TERMS = 400_000
 _TERM = re.compile(r"\w+")
 _FILTER_BITS = 1 << 24
@@ -33,24 +37,58 @@ def terms_of(text: str | None) -> list[str]:
     return _TERM.findall(text.lower()) if text else []
 
 
-class Postings(NamedTuple):
-    """A term's documents, each once, and their scores."""
-
-    docs: np.ndarray
-    scores: np.ndarray
-
-
-def top_documents(terms: list[Postings], k: int) -> list[tuple[float, int]]:
-    """The k documents with the highest sums of scores, best first; of equals those with the smaller number.
-
-    Documents are numbered from 0 without large gaps: sums are held for all numbers."""
-    if not terms:
-        return []
-    sums = np.bincount(np.concatenate([p.docs for p in terms]), np.concatenate([p.scores for p in terms]))
-    least = np.partition(sums, -k)[-k] if len(sums) > k else 0.0
-    docs = np.flatnonzero((sums >= least) & (sums > 0))
-    best = docs[np.lexsort((docs, -sums[docs]))[:k]]
-    return list(zip(sums[best].tolist(), best.tolist()))
+def _ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """All numbers of the ranges ``[start, end)``, one range after the other."""
+    sizes = ends - starts
+    return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+
+
+class Index:
+    """Postings of numbered terms in numbered documents, with each term's highest score by block of documents."""
+
+    def __init__(self, terms: np.ndarray, docs: np.ndarray, scores: np.ndarray, n_terms: int):
+        """One posting per row; of several for the same term and document the highest score counts."""
+        n_docs = int(docs.max()) + 1 if len(docs) else 1
+        place = terms.astype(np.int64) * n_docs + docs
+        order = np.argsort(place, kind="stable")
+        place = place[order]
+        first = np.flatnonzero(np.diff(place, prepend=-1))
+        self.scores = np.maximum.reduceat(scores[order], first) if len(first) else np.zeros(0)
+        term, doc = np.divmod(place[first], n_docs)
+        self.docs = doc.astype(np.int32)
+        # Entries: a term's postings in one block begin at `starts` and end where the next entry begins.
+        block = doc // BLOCK_DOCS
+        entry = np.flatnonzero((np.diff(term, prepend=-1) != 0) | (np.diff(block, prepend=-1) != 0))
+        self.blocks, self.starts = block[entry].astype(np.int32), np.append(entry, len(doc))
+        self.highest = np.maximum.reduceat(self.scores, entry) if len(entry) else np.zeros(0)
+        self.entries = np.searchsorted(term[entry], np.arange(n_terms + 1))  # where each term's entries begin
+
+    def best(self, terms: np.ndarray, weights: np.ndarray, k: int) -> list[tuple[float, int]]:
+        """``(score, document)`` of the k documents with the highest weighted sums, best first; of equals the smaller number."""
+        entries = _ranges(self.entries[terms], self.entries[terms + 1])
+        if not len(entries):
+            return []
+        weight = np.repeat(weights, self.entries[terms + 1] - self.entries[terms])
+        blocks = self.blocks[entries]
+        bounds = np.bincount(blocks, self.highest[entries] * weight) * (1 + 1e-9)  # sums in another order may round up
+        ranked = np.argsort(-bounds, kind="stable")
+        docs, sums, least, done, size = np.zeros(0, np.int64), np.zeros(0), 0.0, 0, FIRST_BLOCKS
+        # Most promising blocks first, so that the k-th best score soon rules out the others.
+        while done < len(ranked) and bounds[ranked[done]] >= least and bounds[ranked[done]] > 0:
+            now = ranked[done:done + size]
+            chosen = np.zeros(len(bounds), bool)
+            chosen[now[bounds[now] >= least]] = True
+            held = np.flatnonzero(chosen[blocks])
+            starts, ends = self.starts[entries[held]], self.starts[entries[held] + 1]
+            postings = _ranges(starts, ends)
+            found = np.bincount(self.docs[postings], self.scores[postings] * np.repeat(weight[held], ends - starts))
+            hits = np.flatnonzero(found)
+            docs, sums = np.append(docs, hits), np.append(sums, found[hits])
+            best = np.lexsort((docs, -sums))[:k]
+            docs, sums = docs[best], sums[best]
+            least = sums[-1] if len(sums) == k else 0.0
+            done, size = done + size, size * 8
+        return list(zip(sums.tolist(), docs.tolist()))
 
 
 def _bit(term: str) -> int:
@@ -93,94 +131,90 @@ def weighted_terms(texts: DataFrame, frequencies: DataFrame, n_docs: int) -> Dat
     return terms.join(frequencies.where("df > 1").select("term", "df"), "term").select("query_id", "term", idf.alias("weight"))
 
 
-def _postings(docs: DataFrame, vocabulary: DataFrame, shards: int) -> DataFrame:
-    """``(shard, term, docs, tfs, lengths)``: postings of the vocabulary's terms, one row per task and term.
-
-    A filter of fixed size drops most other terms where they are read."""
+def _known_terms(vocabulary: DataFrame) -> Broadcast:
+    """A filter of fixed size for the terms of a vocabulary; it lets few others through."""
     bits = vocabulary.select("term").mapInPandas(
         lambda frames: (pd.DataFrame({"bit": [_bit(t) for t in f["term"]]}) for f in frames), "bit int")
     words = bits.groupBy(F.expr("bit div 32").alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, bit % 32)")).alias("bits"))
     held = np.zeros(_FILTER_BITS // 32, np.uint32)
     for word, value in words.toLocalIterator():
         held[word] = value
-    known = docs.sparkSession.sparkContext.broadcast(np.unpackbits(held.view(np.uint8), bitorder="little").tobytes())
-
-    def indexed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        shard, wanted, memo = TaskContext.get().partitionId() % shards, known.value, {}
-        lists: dict[str, list[int]] = {}
-        size = 0
-
-        def rows():
-            held = [np.array(v, np.int64).reshape(-1, 3) for v in lists.values()]
-            return pd.DataFrame({"shard": shard, "term": list(lists), "docs": [h[:, 0].tobytes() for h in held],
-                                 "tfs": [h[:, 1].astype("<i4").tobytes() for h in held],
-                                 "lengths": [h[:, 2].astype("<i4").tobytes() for h in held]})
-
-        for frame in frames:
-            for doc_id, text in zip(frame["doc_id"].tolist(), frame["text"]):
-                terms = terms_of(text)
-                for term, n in Counter(terms).items():
-                    if (ok := memo.get(term)) is None:
-                        ok = memo[term] = wanted[_bit(term)]
-                    if ok:
-                        lists.setdefault(term, []).extend((doc_id, n, len(terms)))
-                        size += 1
-            if len(memo) > FLUSH_TERMS:
-                memo.clear()
-            if size > 2_000_000:
-                yield rows()
-                lists, size = {}, 0
-        yield rows()
-
-    return docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text").mapInPandas(
-        indexed, "shard int, term string, docs binary, tfs binary, lengths binary")
+    return vocabulary.sparkSession.sparkContext.broadcast(np.unpackbits(held.view(np.uint8), bitorder="little").tobytes())
+
+
+class _Shard:
+    """Takes a shard's documents, then answers queries."""
+
+    def __init__(self, wanted: bytes, mean_length: float):
+        self.wanted, self.mean_length = wanted, mean_length
+        self.numbers: dict[str, int] = {}
+        self.ids, self.sizes, self.lengths = array("q"), array("i"), array("i")  # by document
+        self.terms, self.counts = array("i"), array("i")  # by posting
+        self.index: Index | None = None
+
+    def add(self, doc_id: int, text: str | None) -> None:
+        terms, before = terms_of(text), len(self.terms)
+        for term, count in Counter(terms).items():
+            number = self.numbers.get(term)
+            if number is None:
+                if not self.wanted[_bit(term)]:
+                    continue
+                number = self.numbers[term] = len(self.numbers)
+            self.terms.append(number)
+            self.counts.append(count)
+        self.ids.append(doc_id)
+        self.sizes.append(len(self.terms) - before)
+        self.lengths.append(len(terms))
+
+    def _build(self) -> None:
+        ids, docs = np.unique(np.array(self.ids, np.int64), return_inverse=True)
+        tf, sizes = np.array(self.counts, np.float64), np.array(self.sizes, np.int64)
+        damping = K1 * (1 - B + B * np.array(self.lengths, np.float64) / self.mean_length)
+        scores = tf * (K1 + 1) / (tf + np.repeat(damping, sizes))
+        self.index = Index(np.array(self.terms, np.int32), np.repeat(docs, sizes), scores, len(self.numbers))
+        self.ids, self.terms, self.counts = ids, None, None
+
+    def best(self, terms: Iterable[str], weights: Iterable[float], k: int) -> list[tuple[int, float]]:
+        if self.index is None:
+            self._build()
+        known = [(n, w) for t, w in zip(terms, weights) if (n := self.numbers.get(t)) is not None]
+        if not known:
+            return []
+        numbers, weights = zip(*known)
+        return [(int(self.ids[doc]), score) for score, doc in self.index.best(np.array(numbers), np.array(weights), k)]
 
 
 def search(docs: DataFrame, queries: DataFrame, n_docs: int, mean_length: float, k: int = TOP) -> DataFrame:
     """The k best documents of ``docs (doc_id, text)`` for each of ``queries (query_id, term, weight)`` by BM25.
 
-    Returns ``query_id, rank, doc_id, score``; of equal scores the smaller id is first.  A term has the same weight in
-    all queries.  Documents without any of the terms are never results.  Rows that repeat an id are one document that
-    scores by the best row for each term; rows without an id are left out.  One task holds the postings of a shard and
-    reads all queries in turn, so postings are sent once, and queries once for each shard."""
-    shards = max(1, -(-n_docs // SHARD_DOCS))
+    Returns ``query_id, rank, doc_id, score``; of equal scores the smaller id is first.  Documents without any of the
+    terms are never results.  Rows that repeat an id are one document that scores by the best row for each term; rows
+    without an id are left out.  Documents are dealt to shards by their id, about ``SHARD_TERMS`` words to each, and
+    queries to blocks of about ``QUERY_BLOCK``; a task answers one block from one shard."""
     terms = F.array_sort(F.collect_set(F.struct("term", "weight")))
     queries = stage(queries.groupBy("query_id").agg(terms.alias("terms")).select("query_id", "terms.term", "terms.weight")
                     .toDF("query_id", "terms", "weights"), "queries")
-    index = _postings(docs, queries.select(F.explode("terms").alias("term")).distinct(), shards)
-    asked = queries.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
-    rows = index.withColumn("query_id", F.lit(0).cast("long")).unionByName(asked, allowMissingColumns=True)
-
-    def best(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held, ready, seen, ids = defaultdict(list), {}, [], None
-
-        def postings(term: str, weight: float) -> Postings:
-            doc, tf, length = (np.frombuffer(b"".join(blobs), kind)
-                               for blobs, kind in zip(zip(*held.pop(term)), ("<i8", "<i4", "<i4")))
-            value = tf * (K1 + 1) / (tf + K1 * (1 - B + B * length / mean_length))
-            order = np.argsort(doc, kind="stable")
-            doc, starts = np.unique(doc[order], return_index=True)
-            return Postings(np.searchsorted(ids, doc).astype(np.int32), np.maximum.reduceat(value[order], starts) * weight)
-
+    shards, blocks = max(1, math.ceil(n_docs * mean_length / SHARD_TERMS)), max(1, math.ceil(queries.count() / QUERY_BLOCK))
+    known = _known_terms(queries.select(F.explode("terms").alias("term")).distinct())
+    all_of = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    held = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text") \
+        .withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int")).withColumn("block", all_of(blocks))
+    asked = queries.withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(blocks)).cast("int")).withColumn("shard", all_of(shards))
+    rows = held.withColumn("asks", F.lit(False)).unionByName(asked.withColumn("asks", F.lit(True)), allowMissingColumns=True)
+
+    def answered(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        shard = _Shard(known.value, mean_length)
         for frame in frames:
-            asks = frame["terms"].notna()
-            found = frame[~asks]
-            for term, *blobs in zip(found["term"], found["docs"], found["tfs"], found["lengths"]):
-                held[term].append(blobs)
-            if len(found):
-                seen.append(pd.unique(np.frombuffer(b"".join(found["docs"]), "<i8")))
-            rows = []
-            for query, terms, weights in frame.loc[asks, ["query_id", "terms", "weights"]].itertuples(index=False):
-                if ids is None:  # all postings come before the first query
-                    ids = np.unique(np.concatenate(seen)) if seen else np.array([], np.int64)
-                for term, weight in zip(terms, weights):
-                    if term in held:
-                        ready[term] = postings(term, weight)
-                rows += [(query, ids[doc], score) for score, doc in top_documents([ready[t] for t in terms if t in ready], k)]
-            yield pd.DataFrame(rows, columns=["query_id", "doc_id", "score"])
-
-    found = rows.repartitionById(shards, F.col("shard")).sortWithinPartitions(F.col("terms").isNotNull()) \
-        .mapInPandas(best, "query_id long, doc_id long, score double")
+            found = frame[~frame["asks"]]  # all documents come before the first query
+            for doc_id, text in zip(found["doc_id"].tolist(), found["text"]):
+                shard.add(int(doc_id), text)
+            asks = frame.loc[frame["asks"], ["query_id", "terms", "weights"]]
+            best = [(int(query), *hit) for query, terms, weights in asks.itertuples(index=False) for hit in shard.best(terms, weights, k)]
+            yield pd.DataFrame(best, columns=["query_id", "doc_id", "score"])
+
+    small_batches(docs.sparkSession)
+    found = rows.repartitionById(shards * blocks, F.col("shard") * blocks + F.col("block")).sortWithinPartitions("asks") \
+        .select("asks", "doc_id", "text", "query_id", "terms", "weights").mapInPandas(answered, "query_id long, doc_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "doc_id", "score")
 

@@ -13,20 +13,37 @@ from edgetally.llm import search
 def test_best_documents_equal_sorting_all_sums():
     for seed in range(300):
         r = random.Random(seed)
-        lists = []
-        for _ in range(r.randint(1, 6)):
-            docs = sorted(r.sample(range(3000), r.choice([1, 5, 200, 1500])))
-            lists.append(search.Postings(np.array(docs), np.array([r.choice([0.5, 1.0, r.random()]) for _ in docs])))
-        k, parts = r.choice([1, 3, 10]), {}
-        for postings in lists:
-            for doc, score in zip(postings.docs, postings.scores):
-                parts.setdefault(doc, []).append(score)
+        terms, docs, scores = [], [], []
+        for term in range(r.randint(1, 6)):
+            held = r.sample(range(3000), r.choice([1, 5, 200, 1500]))
+            terms += [term] * len(held)
+            docs += held
+            scores += [r.choice([0.5, 1.0, r.random()]) for _ in held]
+        index = search.Index(np.array(terms), np.array(docs), np.array(scores), 7)
+        asked = r.sample(range(7), r.randint(1, 7))
+        weights, k, parts = [r.choice([1.0, 2.0, r.random()]) for _ in asked], r.choice([1, 3, 10]), {}
+        for term, weight in zip(asked, weights):
+            for t, doc, score in zip(terms, docs, scores):
+                if t == term:
+                    parts.setdefault(doc, []).append(score * weight)
         wanted = sorted(((sum(s), d) for d, s in parts.items()), key=lambda x: (-x[0], x[1]))[:k]
-        assert search.top_documents(lists, k) == wanted
+        found = index.best(np.array(asked), np.array(weights), k)
+        assert [d for _, d in found] == [d for _, d in wanted] and [s for s, _ in found] == pytest.approx([s for s, _ in wanted])
+
+
+def test_blocks_that_cannot_reach_the_best_are_skipped(monkeypatch):
+    docs = np.arange(80_000)
+    index = search.Index(np.zeros(80_000, int), docs, np.where(docs < 20, 9.0, 1.0), 1)
+    read = []
+    ranges = search._ranges
+    monkeypatch.setattr(search, "_ranges", lambda *a: read.append(len(ranges(*a))) or ranges(*a))
+    assert index.best(np.array([0]), np.array([1.0]), 10) == [(9.0, d) for d in range(10)]
+    assert read[1:] == [search.FIRST_BLOCKS * search.BLOCK_DOCS]
 
 
 def test_similar_documents_match_brute_force(spark, monkeypatch, no_docs):
-    monkeypatch.setattr(search, "SHARD_DOCS", 60)
+    monkeypatch.setattr(search, "SHARD_TERMS", 900)
+    monkeypatch.setattr(search, "QUERY_BLOCK", 4)
     r = random.Random(9)
     words = [f"w{i}" for i in range(300)]
     rows = [(i, " ".join(r.choice(words[:r.choice([20, 300])]) for _ in range(r.randint(0, 40))), 1) for i in range(200)]
