@@ -26,7 +26,7 @@ TOP = 10
 SHARD_TERMS = 10_000_000  # words of a shard's texts; one task holds all their postings
 QUERY_BLOCK = 50_000
 BLOCK_DOCS = 8
-FIRST_BLOCKS = 32  # scored before any is skipped; each further step takes eight times as many
+FIRST_BLOCKS = 32  # scored before any is skipped
 FLUSH_TERMS = 400_000
 _TERM = re.compile(r"\w+")
 _FILTER_BITS = 1 << 24
@@ -65,30 +65,35 @@ class Index:
 
     def best(self, terms: np.ndarray, weights: np.ndarray, k: int) -> list[tuple[float, int]]:
         """``(score, document)`` of the k documents with the highest weighted sums, best first; of equals the smaller number."""
-        entries = _ranges(self.entries[terms], self.entries[terms + 1])
-        if not len(entries):
+        parts = [(a, b, w) for a, b, w in zip(self.entries[terms].tolist(), self.entries[terms + 1].tolist(), weights.tolist()) if b > a]
+        if not parts:
             return []
-        weight = np.repeat(weights, self.entries[terms + 1] - self.entries[terms])
-        blocks = self.blocks[entries]
-        bounds = np.bincount(blocks, self.highest[entries] * weight) * (1 + 1e-9)  # sums in another order may round up
-        ranked = np.argsort(-bounds, kind="stable")
-        docs, sums, least, done, size = np.zeros(0, np.int64), np.zeros(0), 0.0, 0, FIRST_BLOCKS
-        # Most promising blocks first, so that the k-th best score soon rules out the others.
-        while done < len(ranked) and bounds[ranked[done]] >= least and bounds[ranked[done]] > 0:
-            now = ranked[done:done + size]
-            chosen = np.zeros(len(bounds), bool)
-            chosen[now[bounds[now] >= least]] = True
-            held = np.flatnonzero(chosen[blocks])
-            starts, ends = self.starts[entries[held]], self.starts[entries[held] + 1]
+        blocks = np.concatenate([self.blocks[a:b] for a, b, _ in parts])
+        bounds = np.bincount(blocks, np.concatenate([self.highest[a:b] * w for a, b, w in parts]))
+        bounds *= 1 + 1e-9  # sums in another order may round up
+
+        def sums(wanted: np.ndarray) -> np.ndarray:
+            """Sums of the documents in the wanted blocks; the others' may be there too."""
+            held = np.flatnonzero(wanted[blocks])
+            if 4 * len(held) > len(blocks):  # most postings are needed: read the lists as they lie
+                spans = [(self.starts[a], self.starts[b], w) for a, b, w in parts]
+                return np.bincount(np.concatenate([self.docs[a:b] for a, b, _ in spans]),
+                                   np.concatenate([self.scores[a:b] * w for a, b, w in spans]))
+            first, last, weight = (np.array(x) for x in zip(*parts))
+            entry = _ranges(first, last)[held]
+            starts, ends = self.starts[entry], self.starts[entry + 1]
             postings = _ranges(starts, ends)
-            found = np.bincount(self.docs[postings], self.scores[postings] * np.repeat(weight[held], ends - starts))
-            hits = np.flatnonzero(found)
-            docs, sums = np.append(docs, hits), np.append(sums, found[hits])
-            best = np.lexsort((docs, -sums))[:k]
-            docs, sums = docs[best], sums[best]
-            least = sums[-1] if len(sums) == k else 0.0
-            done, size = done + size, size * 8
-        return list(zip(sums.tolist(), docs.tolist()))
+            return np.bincount(self.docs[postings], self.scores[postings] * np.repeat(np.repeat(weight, last - first)[held], ends - starts))
+
+        def kth(found: np.ndarray) -> float:
+            return np.partition(found, -k)[-k] if len(found) > k else 0.0
+
+        # The most promising blocks give a k-th best score, which rules out most of the others.
+        found = sums(bounds >= np.partition(bounds, -FIRST_BLOCKS)[-FIRST_BLOCKS]) if len(bounds) > FIRST_BLOCKS else np.zeros(0)
+        found = sums((bounds >= kth(found)) & (bounds > 0))
+        docs = np.flatnonzero((found >= kth(found)) & (found > 0))
+        best = docs[np.lexsort((docs, -found[docs]))[:k]]
+        return list(zip(found[best].tolist(), best.tolist()))
 
 
 def _bit(term: str) -> int:

@@ -33,12 +33,11 @@ def test_best_documents_equal_sorting_all_sums():
 
 def test_blocks_that_cannot_reach_the_best_are_skipped(monkeypatch):
     docs = np.arange(80_000)
-    index = search.Index(np.zeros(80_000, int), docs, np.where(docs < 20, 9.0, 1.0), 1)
-    read = []
-    ranges = search._ranges
-    monkeypatch.setattr(search, "_ranges", lambda *a: read.append(len(ranges(*a))) or ranges(*a))
+    index = search.Index(np.zeros(80_000, int), docs, np.where(docs < 400, 9.0, 1.0), 1)
+    most, ranges = [], search._ranges
+    monkeypatch.setattr(search, "_ranges", lambda a, b: most.append(len(a)) or ranges(a, b))
     assert index.best(np.array([0]), np.array([1.0]), 10) == [(9.0, d) for d in range(10)]
-    assert read[1:] == [search.FIRST_BLOCKS * search.BLOCK_DOCS]
+    assert max(most) == 400 / search.BLOCK_DOCS
 
 
 def test_similar_documents_match_brute_force(spark, monkeypatch, no_docs):
