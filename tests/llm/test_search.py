@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import math
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -77,3 +78,14 @@ def test_a_shared_passage_of_common_words_is_found(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     found = search.similar_documents(docs, docs.where("doc_id = 0").selectExpr("doc_id query_id", "text"), 2)
     assert [x["doc_id"] for x in found.orderBy("rank").collect()] == [0, 1]
+
+
+def test_queries_are_sent_to_tasks_and_not_to_every_shard(spark, monkeypatch, capsys):
+    monkeypatch.setattr(search, "SHARD_TERMS", 20)
+    docs = spark.createDataFrame([(i, f"some words and number {i % 50}") for i in range(600)], "doc_id long, text string")
+    found = search.similar_documents(docs, docs.where("doc_id < 3").selectExpr("doc_id query_id", "text"), 3)
+    found.explain()
+    copies = max(int(n) for n in re.findall(r"Exchange .*, (\d+)\), REPARTITION_BY_NUM", capsys.readouterr().out))
+    assert copies <= 3 * spark.sparkContext.defaultParallelism  # of 150 shards
+    assert [(x["query_id"], x["doc_id"]) for x in found.orderBy("query_id", "rank").collect()] == [
+        (query, query + 50 * i) for query in range(3) for i in range(3)]
