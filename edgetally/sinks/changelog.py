@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from edgetally.operators.metrics import latest_pairs, newest_pairs
 from edgetally.sinks.files import read_committed, write_once
 from edgetally.sinks.keyed import KeyedTable
+from edgetally.specs import ACTIONS
 
 METRIC_COLUMNS = ("measurement", "action", "tags", "window_start", "n", "total", "value")
 METRIC_SCHEMA = ("action string, tags array<struct<key:string,value:string>>, window_start timestamp, n bigint, "
@@ -44,14 +45,18 @@ def _latest(spark: SparkSession, root: str, start: datetime | None = None, end:
         rows = rows.where((F.col("window_date") >= F.to_date(F.lit(start))) & (F.col("window_start") >= F.lit(start)))
     if end is not None:
         rows = rows.where((F.col("window_date") <= F.to_date(F.lit(end))) & (F.col("window_start") <= F.lit(end)))
-    return rows.groupBy("measurement", "tags", "window_start").agg(
-        F.max_by(F.struct("action", "n", "total"), "version").alias("u"), F.max("version").alias("version"))
+    # Numbers only, so that Spark aggregates by hash; with a text or struct among them it would sort all rows.
+    actions = F.array(*map(F.lit, ACTIONS))
+    latest = rows.withColumn("action", F.array_position(actions, F.col("action")).cast("int")) \
+        .groupBy("measurement", "tags", "window_start").agg(
+            *[F.max_by(c, "version").alias(c) for c in ("action", "n", "total")], F.max("version").alias("version"))
+    return latest.withColumn("action", F.get(actions, F.col("action") - 1))
 
 
 def read_metric_changelog(spark: SparkSession, root: str, start: datetime | None = None,
                           end: datetime | None = None) -> DataFrame:
     """Current metric table, the ``multi_metric`` columns, of all windows or those that start in ``[start, end]``."""
-    latest = _latest(spark, root, start, end).select("measurement", "u.action", "tags", "window_start", "u.n", "u.total")
+    latest = _latest(spark, root, start, end)
     total = F.when(F.col("action") != "count", F.col("total"))
     value = (F.when(F.col("action") == "count", F.col("n").cast("double"))
              .when(F.col("action") == "sum", total.cast("double"))
@@ -84,6 +89,5 @@ def compact_metric_changelog(spark: SparkSession, root: str, target_root: str) -
     top = latest.agg(F.max("version")).first()[0]
     if top is None:
         raise ValueError(f"no versions under {root}")
-    rows = latest.select("measurement", "u.action", "tags", "window_start", "u.n", "u.total")
-    write_metric_changelog(rows, target_root, top)
+    write_metric_changelog(latest, target_root, top)
     return int(top)

@@ -12,6 +12,8 @@ from edgetally.operators import changelog as C
 from edgetally.operators import quality as Q
 from edgetally.operators.export import escape_measurement, series_key
 from edgetally.plans import publish as PUB
+from edgetally.session import new_folder
+from edgetally.sinks import changelog as CL
 
 UPDATES = ("topic_name string, topic_partition int, msg_offset bigint, broker_time timestamp, series string, "
            "window_start_ms bigint, long_value bigint, double_value double")
@@ -188,3 +190,16 @@ def test_series_string_round_trip(spark):
         assert got == [list(zip(metric.tags, c)) for c in cases]
 
     check()
+
+
+def test_reading_the_metric_changelog_sorts_no_rows(spark, capsys):
+    root = new_folder(spark, "changelog-test")
+    schema = "measurement string, action string, tags array<struct<key:string,value:string>>, window_start timestamp, n long, total long"
+    for version, (n, total) in enumerate([(1, 5), (3, None)]):
+        rows = [("mean_b", "mean", [("phn", "a")], at(1), n, total), ("count_b", "count", [("phn", "a")], at(1), n, None)]
+        CL.write_metric_changelog(spark.createDataFrame(rows, schema), root, version)
+    current = CL.read_metric_changelog(spark, root)
+    assert {(r.measurement, r.action, r.n, r.total, r.value) for r in current.collect()} == {
+        ("mean_b", "mean", 3, None, None), ("count_b", "count", 3, None, 3.0)}
+    current.explain()
+    assert "SortAggregate" not in capsys.readouterr().out
