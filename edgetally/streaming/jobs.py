@@ -242,14 +242,11 @@ def start_prefilter(logs: DataFrame, forward_folder: str, meter_folder: str, che
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         forward, meters = f"{forward_folder}/batch={batch_id}", f"{meter_folder}/batch={batch_id}"
-        batch = batch.persist()
-        try:
-            write_once(spark, forward, lambda w, to: w.json(to),
-                       batch.filter(F.col("route") == "include").select(*TB.LOG_COLUMNS)
-                       .write.options(compression="gzip", timestampFormat=MICROS))
-            write_once(spark, meters, lambda w, to: w.parquet(to), MON.meter_counts(batch).write)
-        finally:
-            batch.unpersist()
+        # Both read the topic: kept messages would take many times the room that they have there.
+        write_once(spark, forward, lambda w, to: w.json(to),
+                   batch.filter(F.col("route") == "include").select(*TB.LOG_COLUMNS)
+                   .write.options(compression="gzip", timestampFormat=MICROS))
+        write_once(spark, meters, lambda w, to: w.parquet(to), MON.meter_counts(batch).write)
 
     writer = routed.writeStream.outputMode("append").foreachBatch(publish)
     return _run(writer, checkpoint, available_now, processing_time)

@@ -209,6 +209,18 @@ def test_prefilter_forwards_and_meters_like_batch(spark, tmp_path, odd):
                for k in exp)
 
 
+def test_prefilter_keeps_no_messages_in_memory(spark, tmp_path, monkeypatch):
+    kept = []
+    monkeypatch.setattr(type(spark.range(1)), "persist", lambda df, *level: kept.append(df) or df)
+    # Messages made up for the test.
+    wanted = '{"type":"custom_ats_2","cachegroup":"us-ga-atlanta"}'
+    spark.range(4).selectExpr("0 topic_partition", "id msg_offset", "timestamp_millis(id) broker_time", "'' msg_key",
+                              f"if(id < 3, '{wanted}', '{{}}') value").write.parquet(f"{tmp_path}/src")
+    SJ.start_prefilter(SJ.file_log_stream(spark, f"{tmp_path}/src"), f"{tmp_path}/fwd", f"{tmp_path}/meters", f"{tmp_path}/checkpoint")
+    assert [r.value for r in SJ.read_forwarded_records(spark, f"{tmp_path}/fwd").collect()] == [wanted] * 3
+    assert not kept
+
+
 def test_publish_from_stream_changelogs(spark, tmp_path, odd):
     from edgetally.operators.enrich import enrich_tags
     from edgetally.operators.export import render
