@@ -16,7 +16,7 @@ from edgetally.streaming import jobs as J
 def start_forwarding(logs: DataFrame, folder: str, checkpoint: str, available_now: bool = True,
                      processing_time: str = "10 seconds"):
     """Forward included messages, each exactly once, to a folder that ``forwarded_stream`` reads as the next topic."""
-    parsed = P.with_fields(logs, ["type", "cachegroup"])
+    parsed = P.with_fields(logs.where(P.may_be_included(F.col("value"))), ["type", "cachegroup"])
     included = parsed.where(F.col("_is_object") & (P.route_column(F.col("type"), F.col("cachegroup")) == "include"))
     writer = included.select(*TB.LOG_COLUMNS).writeStream.format("json").outputMode("append").options(
         path=folder, compression="gzip", timestampFormat=J.MICROS)

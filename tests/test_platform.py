@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 from pyspark.sql import functions as F
 
 import brute as B
+from logs import log_rows, logs_df
 from edgetally.operators import metrics as M
 from edgetally.operators import monitor as MON
 from edgetally.operators import parse as P
@@ -75,6 +76,21 @@ def test_idle_aggregators_keep_reporting(spark, tmp_path):
         ("aggregator-0", 0), ("aggregator-1", 0)}
 
 
+def test_forwarding_keeps_included_messages_however_written(spark, tmp_path):
+    # Made-up messages: the rule's texts as they are, escaped, in a list, in the wrong field and missing.
+    included = ['{"type":"custom_ats_2","cachegroup":"us-ga-atlanta"}', '{"type":"\\u0063ustom_ats_2","cachegroup":"us-ga-\\u0061tlanta"}',
+                '{"type":["x","custom_ats_2"],"cachegroup":"us-ga-atlanta-2"}']
+    excluded = ['{"type":"us-ga-atlanta","cachegroup":"custom_ats_2"}', '{"type":"other","cachegroup":"us-ga-atlanta"}',
+                'custom_ats_2 us-ga-atlanta', '{"type":"\\u0078"}', None]
+    logs_df(spark, log_rows(included + excluded)).select(*TB.LOG_COLUMNS).write.parquet(f"{tmp_path}/logs")
+    platform.start_forwarding(SJ.file_log_stream(spark, f"{tmp_path}/logs"), f"{tmp_path}/forwarded", f"{tmp_path}/ck")
+    forwarded = spark.read.schema(SJ.LOG_SCHEMA).json(f"{tmp_path}/forwarded")
+    assert sorted(r.value for r in forwarded.collect()) == sorted(included)
+    # Most of the others are ruled out by their raw text, before any is parsed.
+    kept = logs_df(spark, log_rows(included + excluded)).where(P.may_be_included(F.col("value")))
+    assert {r.value for r in kept.collect()} == {*included, excluded[0], excluded[2], excluded[3]}
+
+
 def test_platform_publishes_the_batch_result_and_resumes(spark, odd, tmp_path):
     metrics, lookups, table, current = _batch(spark, odd)
     exported = render(enrich_tags(PUB.changelog_rows(table), metrics, {lk.name: lk for lk in lookups}, current))
