@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import struct
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -19,9 +19,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from edgetally.llm.stages import small_batches
-from edgetally.llm.tokens import END_ID, with_encoder
+from edgetally.llm.tokens import END_ID, bulk_encoder
 
-MEMO_PIECES = 700_000  # distinct pieces of text whose ids a worker remembers
+TEXT_AT_ONCE = 20_000_000  # characters to encode together: the more, the fewer pieces are new
 BLOCK_IDS = 1 << 21
 LANES = 8192
 IDS = 1 << 16          # ids must be below
@@ -55,24 +55,25 @@ class _Model:
 
     def _divide(self) -> None:
         share = self.hits / self.hits.sum(1, keepdims=True)
-        two, one = (1 + (share[:, k] * ((1 << SHARE_BITS) - 3)).astype(np.int32) for k in (0, 1))  # none may be empty
-        self.shares = np.stack([two, one, (1 << SHARE_BITS) - two - one])
+        self.shares = 1 + (share[:, :2].T * ((1 << SHARE_BITS) - 3)).astype(np.int32)  # none may be empty
 
     def predict(self) -> None:
         self.context = (self.before * 40503 + self.last * 30011) & ((IDS << 2) - 1)
         self.held_two, self.held_one = self.two.take(self.context), self.one.take(self.last)
         self.by_two, self.by_one = self.held_two >> 2, self.held_one >> 2
         self.state = (((self.held_two & 3) * 4 + (self.held_one & 3)) * 2 + (self.by_two == self.by_one)).astype(np.intp)
-        self.share_two, self.share_one, self.share_zero = (share.take(self.state) for share in self.shares)
+        self.share_two, self.share_one = (share.take(self.state) for share in self.shares)
+        self.share_zero = (1 << SHARE_BITS) - self.share_two - self.share_one
 
     def learn(self, ids: np.ndarray) -> None:
         hit_two, hit_one = ids == self.by_two, ids == self.by_one
         fresh = ids << 2
         self.two[self.context] = np.where(hit_two, np.minimum(self.held_two + 1, fresh | 3), fresh)
         self.one[self.last] = np.where(hit_one, np.minimum(self.held_one + 1, fresh | 3), fresh)
-        outcome = np.where(hit_two, 0, 2 - hit_one)
-        self.hits = self.hits * 0.98 + np.bincount(self.state * 3 + outcome, minlength=96).reshape(32, 3)
-        self._divide()
+        if self.steps < 16 or self.steps % 4 == 0:  # later on, one step in four tells enough
+            outcome = np.where(hit_two, 0, 2 - hit_one)
+            self.hits = self.hits * 0.95 + np.bincount(self.state * 3 + outcome, minlength=96).reshape(32, 3)
+            self._divide()
         self.before, self.last = self.last, ids.astype(np.intp)
         self.fresh.append(ids)
         self.steps += 1
@@ -157,14 +158,13 @@ def decode_ids(code: bytes, n: int) -> np.ndarray:
         k = len(model.last)
         model.predict()
         if known is not model.frequency:
-            known, symbols = model.frequency, np.repeat(np.arange(IDS, dtype=np.int32), model.frequency)
+            known, symbols = model.frequency, np.repeat(np.arange(IDS, dtype=np.uint16), model.frequency)
         two, one, zero = model.share_two, model.share_one, model.share_zero
         part = size[:k] >> shift
         value = ((window[:k] - low[:k]) // part).astype(np.int32)
         rest = value - ((two + one) << FREQUENCY_BITS)
         is_two, coded = value < two << FREQUENCY_BITS, rest >= 0
-        now = np.where(is_two, model.by_two, model.by_one)
-        now[coded] = symbols[np.minimum(rest[coded] // zero[coded], len(symbols) - 1)]
+        now = np.where(coded, symbols.take(rest // zero, mode="clip"), np.where(is_two, model.by_two, model.by_one))
         start = np.where(is_two, 0, two << FREQUENCY_BITS)
         width = np.where(is_two, two, one) << FREQUENCY_BITS
         start = np.where(coded, ((two + one) << FREQUENCY_BITS) + zero * model.below.take(now), start)
@@ -199,39 +199,50 @@ def read_block(block: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.frombuffer(index, "<i8", docs), np.frombuffer(index, "<u4", docs, 8 * docs), ids
 
 
+def _gathered(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Frames put together until they hold enough text to encode at once."""
+    held, size = [], 0
+    for frame in frames:
+        held.append(frame)
+        size += sum(map(len, filter(None, frame["text"])))
+        if size >= TEXT_AT_ONCE:
+            yield pd.concat(held)
+            held, size = [], 0
+    if held:
+        yield pd.concat(held)
+
+
 def write_token_files(docs: DataFrame, tokenizer: str, path: str, block_ids: int = BLOCK_IDS) -> None:
     """Write the ids of every text of ``docs (doc_id, text)``, each with an end id, in ascending order of ids.
 
     A null or empty text is the end id alone.  Rows that repeat an id follow each other; rows without an id are
     refused with an error, as files name documents by id.  An empty table gives files without blocks."""
-    end = END_ID.to_bytes(4, "little")
-
-    def blocks(encode: Callable[[str | None], bytes], frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        names, texts, size, start = [], [], 0, 0
-
-        def closed() -> pd.DataFrame:
-            ids = np.frombuffer(b"".join(texts), "<u4")
-            lengths = np.array([len(t) // 4 for t in texts])
-            return pd.DataFrame({"first_doc": [names[0]], "start": start, "n_ids": len(ids),
-                                 "block": write_block(np.array(names, np.int64), lengths, ids)})
-
-        for frame in frames:
-            for doc_id, text in zip(frame["doc_id"], frame["text"]):
-                names.append(int(doc_id))
-                texts.append(encode(text) + end)
-                size += len(texts[-1]) // 4
-                if size >= block_ids:
-                    yield closed()
-                    names, texts, size, start = [], [], 0, start + size
-        if names:
-            yield closed()
+    def blocks(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        encoder, start = bulk_encoder(tokenizer), 0
+        names, lengths, ids = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, "<u4")
+
+        def closed(docs: int, size: int) -> pd.DataFrame:
+            return pd.DataFrame({"first_doc": names[:1], "start": start, "n_ids": size,
+                                 "block": [write_block(names[:docs], lengths[:docs], ids[:size])]})
+
+        for frame in _gathered(frames):
+            more, sizes = encoder.encode(frame["text"])
+            ids = np.concatenate([ids, np.insert(more, np.cumsum(sizes), END_ID)])
+            names, lengths = np.concatenate([names, frame["doc_id"]]), np.concatenate([lengths, sizes + 1])
+            while len(ids) >= block_ids:
+                docs = int(np.searchsorted(np.cumsum(lengths), block_ids)) + 1
+                size = int(lengths[:docs].sum())
+                yield closed(docs, size)
+                names, lengths, ids, start = names[docs:], lengths[docs:], ids[size:], start + size
+        if len(names):
+            yield closed(len(names), len(ids))
 
     small_batches(docs.sparkSession)
     part = F.spark_partition_id()
     docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.raise_error(F.lit("a document without an id")).cast("long"))
                        .alias("doc_id"), "text")
     (docs.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-     .mapInPandas(with_encoder(tokenizer, blocks, MEMO_PIECES, keep=True), "first_doc long, start long, n_ids long, block binary")
+     .mapInPandas(blocks, "first_doc long, start long, n_ids long, block binary")
      .select(part.alias("part"), "*").write.parquet(path))
 
 
